@@ -50,7 +50,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
