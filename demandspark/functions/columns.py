@@ -73,7 +73,7 @@ def parse_int_text(col: Column) -> Column:
 
 def parse_date_text(col: Column) -> Column:
     """Exactly YYYY-MM-DD naming a real calendar day; anything else is NULL."""
-    return F.when(col.rlike(_DATE_TEXT), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def title_label(col: Column) -> Column:
