@@ -54,9 +54,9 @@ def iso_week(d: Column) -> Column:
     return F.weekofyear(d)
 
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_decimal_text(col: Column) -> Column:

@@ -45,7 +45,8 @@ def ring_position(ring: Column, px: Column, py: Column) -> Column:
         cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
         on_edge = ((F.abs(cross) <= EDGE_TOLERANCE) & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
                    & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2)))
-        crosses = ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
+        straddles = (y1 > py) != (y2 > py)
+        crosses = F.when(straddles, px < (x2 - x1) * (py - y1) / (y2 - y1) + x1).otherwise(F.lit(False))
         return F.struct((acc["edge"] | on_edge).alias("edge"),
                         (acc["odd"] != crosses).alias("odd"))
 

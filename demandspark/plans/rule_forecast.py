@@ -354,3 +354,238 @@ def parameter_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_dated_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth rules expanded to one value per warehouse, SKU and day."""
     return overrides.expand_dated_rules(parameter_load_job(spark, tables_dir), ["wh_code", "sku"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return, for the comparison tests.  ``_r`` is the same
+# half-away-from-zero rounding the jobs use.
+
+def _r(expr: str, digits: int) -> str:
+    scale = 10 ** digits
+    return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5 + 1e-9) / {scale})"
+
+
+_ASOF = "DATE '2025-01-01'"
+_RUN_TS = "TIMESTAMP '2025-01-01 00:00:00'"
+
+
+def _title(col: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower(replace({col}, '_', ' ')), ' '), "
+            f"lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')")
+
+
+def _zoned_sql(first_day: str, markets: str = "'ae', 'sa'") -> str:
+    """CTEs ending in ``zoned(order_id, order_nr, country_code, local_ts, wh_code)``."""
+    return f"""o AS (
+  SELECT DISTINCT order_id, order_nr, country_code,
+         created_at + CASE country_code WHEN 'ae' THEN INTERVAL 4 HOUR WHEN 'sa' THEN INTERVAL 3 HOUR END AS local_ts,
+         CASE WHEN strpos(address_key, '-') > 0 THEN split_part(address_key, '-', 1) ELSE address_key END AS address_code,
+         CASE WHEN strpos(address_key, '-') > 0
+                   AND regexp_full_match(substr(address_key, strpos(address_key, '-') + 1), '[0-9]+')
+              THEN TRY_CAST(substr(address_key, strpos(address_key, '-') + 1) AS BIGINT) END AS address_version
+  FROM order_headers WHERE status = 'delivered' AND country_code IN ({markets})),
+o2 AS (SELECT * FROM o WHERE CAST(local_ts AS DATE) BETWEEN {first_day} AND {_ASOF} - 1),
+pts AS (SELECT DISTINCT o2.order_id, o2.order_nr, o2.country_code, o2.local_ts, a.lat, a.lng
+        FROM o2 JOIN addresses a ON a.address_code = o2.address_code AND a.address_version = o2.address_version
+        WHERE a.lat IS NOT NULL AND a.lng IS NOT NULL),
+zp AS (SELECT DISTINCT wh_code, polygon FROM delivery_polygons WHERE is_beta = 0),
+zj AS (SELECT wh_code, upper(trim(polygon)) LIKE 'MULTIPOLYGON%' AS multi,
+              regexp_replace(regexp_replace(regexp_replace(
+                regexp_replace(trim(polygon), '^[A-Za-z]+\\s*', ''),
+                '(-?[0-9.]+)\\s+(-?[0-9.]+)', '[\\1,\\2]', 'g'), '\\(', '[', 'g'), '\\)', ']', 'g') AS j
+       FROM zp),
+zpc AS (SELECT wh_code, CASE WHEN multi THEN CAST(j AS DOUBLE[][][][]) ELSE [CAST(j AS DOUBLE[][][])] END AS pcs FROM zj),
+zpi AS (SELECT wh_code, generate_subscripts(pcs, 1) AS piece_id, unnest(pcs) AS piece FROM zpc),
+zri AS (SELECT wh_code, piece_id, generate_subscripts(piece, 1) AS ring_id, unnest(piece) AS ring FROM zpi),
+zei AS (SELECT wh_code, piece_id, ring_id, ring, unnest(range(1, len(ring))) AS i FROM zri),
+ze AS (SELECT wh_code, piece_id, ring_id, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+       FROM zei),
+pe AS (SELECT p.order_id, p.order_nr, p.country_code, p.local_ts, e.wh_code, e.piece_id, e.ring_id,
+              bool_or(abs((x2 - x1) * (lat - y1) - (y2 - y1) * (lng - x1)) <= 1e-12
+                      AND lng BETWEEN least(x1, x2) AND greatest(x1, x2)
+                      AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+              sum(CASE WHEN (y1 > lat) <> (y2 > lat)
+                       THEN CASE WHEN lng < (x2 - x1) * (lat - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END
+                       ELSE 0 END) % 2 = 1 AS odd
+       FROM pts p CROSS JOIN ze e
+       GROUP BY p.order_id, p.order_nr, p.country_code, p.local_ts, e.wh_code, e.piece_id, e.ring_id),
+zoned AS (SELECT DISTINCT order_id, order_nr, country_code, local_ts, wh_code FROM pe
+          GROUP BY order_id, order_nr, country_code, local_ts, wh_code, piece_id
+          HAVING bool_and(CASE WHEN ring_id = 1 THEN odd AND NOT on_edge ELSE NOT odd AND NOT on_edge END))"""
+
+
+_UNITS = f"""{_zoned_sql(f"{_ASOF} - 125")},
+u AS (SELECT order_id, sku, item_nr, price,
+             CASE WHEN json_valid(misc) THEN lower(json_extract_string(misc, '$.promo_code')) END AS promo_code,
+             CASE WHEN json_valid(misc) THEN TRY_CAST(trim(json_extract_string(misc, '$.promo_support')) AS DOUBLE) END
+               AS promo_support
+      FROM order_items WHERE cancel_reason_code IS NULL),
+lines AS (SELECT DISTINCT z.country_code, z.wh_code, CAST(z.local_ts AS DATE) AS date_,
+                 CAST(hour(z.local_ts) AS INTEGER) AS hour_, z.order_nr, u.sku, u.item_nr, u.price, u.promo_code,
+                 u.promo_support
+          FROM zoned z JOIN u ON u.order_id = z.order_id),
+vf AS (SELECT country_code, lower(promo_code) AS promo_code, max(is_vendor_funded) AS f FROM promotions GROUP BY ALL),
+us0 AS (SELECT l.*, CAST(coalesce(vf.f, 0) AS INTEGER) AS is_vendor_funded,
+               CASE WHEN coalesce(contains(l.promo_code, 'liq'), false) THEN 1 ELSE 0 END AS is_liq,
+               CASE WHEN coalesce(vf.f, 0) = 1 AND coalesce(l.promo_support > 0, false) THEN 1 ELSE 0 END AS is_promo
+        FROM lines l LEFT JOIN vf ON vf.country_code = l.country_code AND vf.promo_code = l.promo_code),
+us AS (SELECT *, greatest(is_liq, is_promo) AS is_event FROM us0)"""
+
+_HOUR_WEIGHTS = f"""hwc AS (SELECT wh_code, hour_, count(DISTINCT order_nr) AS orders FROM us
+        WHERE date_ BETWEEN {_ASOF} - 30 AND {_ASOF} - 1 GROUP BY wh_code, hour_),
+hw AS (SELECT wh_code, hour_, orders, {_r("orders / sum(orders) OVER (PARTITION BY wh_code)", 5)} AS hw FROM hwc)"""
+
+
+def _avail_ratio(cond: str) -> str:
+    return _r(f"sum(CASE WHEN {cond} THEN a * hw END) / nullif(sum(CASE WHEN {cond} THEN hw END), 0)", 4)
+
+
+_WEIGHTED = f"""{_HOUR_WEIGHTS},
+sn AS (SELECT country_code, wh_code, sku, stock_net,
+              recorded_at + CASE country_code WHEN 'ae' THEN INTERVAL 0 HOUR WHEN 'sa' THEN INTERVAL (-1) HOUR END AS lt
+       FROM stock_snapshots WHERE country_code IN ('ae', 'sa')),
+sn2 AS (SELECT country_code, wh_code, sku, CAST(lt AS DATE) AS date_, CAST(hour(lt) AS INTEGER) AS hour_,
+               CASE WHEN stock_net > 0 THEN 1 ELSE 0 END AS a
+        FROM sn WHERE CAST(lt AS DATE) BETWEEN {_ASOF} - 120 AND {_ASOF} - 1
+          AND NOT CAST(lt AS DATE) BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'),
+sn3 AS (SELECT * FROM sn2 QUALIFY dense_rank() OVER (PARTITION BY sku, wh_code, hour_ ORDER BY date_ DESC) <= 90),
+wa AS (SELECT sn3.country_code, sn3.wh_code, sn3.date_, sn3.sku, {_avail_ratio("true")} AS wt_o_avail,
+              {_avail_ratio("sn3.hour_ BETWEEN 6 AND 23")} AS wt_b_avail,
+              {_avail_ratio("sn3.hour_ BETWEEN 6 AND 20")} AS wt_e_avail
+       FROM sn3 LEFT JOIN hw ON hw.wh_code = sn3.wh_code AND hw.hour_ = sn3.hour_
+       GROUP BY sn3.country_code, sn3.wh_code, sn3.date_, sn3.sku)"""
+
+
+def _price(rev: str, n: str) -> str:
+    return _r(f"{rev} / nullif({n}, 0)", 2)
+
+
+_BY_PROMO = f"""po AS (SELECT wh_code, date_, sku, order_nr, count(DISTINCT item_nr) AS u, sum(is_liq) AS ul,
+              sum(is_promo) AS up, sum(is_event) AS ue, sum(price) AS r,
+              sum(CASE WHEN is_liq = 1 THEN price END) AS rl, sum(CASE WHEN is_promo = 1 THEN price END) AS rp,
+              sum(CASE WHEN is_event = 1 THEN price END) AS re
+       FROM us GROUP BY wh_code, date_, sku, order_nr),
+pd AS (SELECT wh_code, date_, sku, sum(u) AS units_sold, sum(ul) AS units_liq, sum(up) AS units_promo,
+              sum(ue) AS units_event, sum(r) AS r, sum(rl) AS rl, sum(rp) AS rp, sum(re) AS re
+       FROM po GROUP BY wh_code, date_, sku),
+dsp AS (SELECT wh_code, date_, sku, units_sold, {_price("r", "units_sold")} AS asp, units_liq,
+               {_price("rl", "units_liq")} AS liq_asp, units_promo, {_price("rp", "units_promo")} AS promo_asp,
+               units_event, {_price("re", "units_event")} AS event_asp FROM pd),
+dor AS (SELECT wh_code, date_, count(DISTINCT order_nr) AS tot_orders FROM us GROUP BY wh_code, date_)"""
+
+_FORECAST_BASE = f"""{_WEIGHTED}, {_BY_PROMO},
+fb AS (SELECT wa.date_, wa.country_code, wa.wh_code, wa.sku, wt_o_avail, wt_b_avail, wt_e_avail,
+              coalesce(units_sold, 0) AS units_sold, asp, coalesce(units_liq, 0) AS units_liq, liq_asp,
+              coalesce(units_promo, 0) AS units_promo, promo_asp, coalesce(units_event, 0) AS units_event, event_asp,
+              coalesce(tot_orders, 0) AS tot_orders, {_RUN_TS} AS updated_at
+       FROM wa LEFT JOIN dsp ON dsp.wh_code = wa.wh_code AND dsp.date_ = wa.date_ AND dsp.sku = wa.sku
+       LEFT JOIN dor ON dor.wh_code = wa.wh_code AND dor.date_ = wa.date_)"""
+
+_LABELS = f"""lab AS (SELECT DISTINCT lower(country_code) AS country_code, sku, {_title("category")} AS category
+        FROM category_mapping)"""
+
+_BASE_ROWS = f"""{_LABELS},
+cs AS (SELECT DISTINCT country_code, sku FROM lab WHERE category = 'Fruit & Vegetables'),
+br AS (SELECT fb.country_code, fb.date_, fb.wh_code, fb.sku, 'Fruit & Vegetables' AS category, units_sold, units_liq,
+              units_event, coalesce(asp, 0) AS asp, coalesce(liq_asp, 0) AS liq_asp,
+              coalesce(event_asp, 0) AS event_asp, wt_b_avail AS wt_avail, tot_orders
+       FROM fb WHERE fb.country_code IN ('ae', 'sa') AND fb.date_ BETWEEN {_ASOF} - 90 AND {_ASOF} - 1
+         AND fb.date_ NOT IN (DATE '2025-03-29', DATE '2025-03-30', DATE '2025-03-31')
+         AND (fb.country_code, fb.sku) IN (SELECT (country_code, sku) FROM cs))"""
+
+ORDER_ZONE_ASSIGNMENT_SQL = f"WITH {_zoned_sql(f'{_ASOF} - 125')} SELECT DISTINCT order_nr, wh_code FROM zoned"
+
+UNIT_SALES_SQL = f"WITH {_UNITS} SELECT * FROM us"
+
+WAREHOUSE_HOUR_WEIGHTS_SQL = f"WITH {_UNITS}, {_HOUR_WEIGHTS} SELECT * FROM hw"
+
+WEIGHTED_AVAILABILITY_SQL = f"WITH {_UNITS}, {_WEIGHTED} SELECT * FROM wa"
+
+DAILY_SALES_BY_PROMO_SQL = f"WITH {_UNITS}, {_BY_PROMO} SELECT * FROM dsp"
+
+DAILY_ORDERS_SQL = f"WITH {_UNITS}, {_BY_PROMO} SELECT * FROM dor"
+
+FORECAST_BASE_SQL = f"WITH {_UNITS}, {_FORECAST_BASE} SELECT * FROM fb"
+
+_DAILY_STOCK = f"""st AS (
+  SELECT country_code, wh_code, sku, offer_price, stock_net,
+         CAST(recorded_at + CASE country_code WHEN 'ae' THEN INTERVAL 0 HOUR WHEN 'sa' THEN INTERVAL (-1) HOUR END
+              AS DATE) AS date_
+  FROM stock_snapshots WHERE country_code IN ('ae', 'sa') AND partner_id = 1),
+ds AS (SELECT country_code, wh_code, date_, sku, {_r("avg(offer_price)", 2)} AS asp,
+              count(*) FILTER (WHERE stock_net > 0) AS is_available, count(*) AS tot_available
+       FROM st WHERE date_ BETWEEN DATE '2024-01-01' AND {_ASOF} - 1 GROUP BY country_code, wh_code, date_, sku)"""
+
+DAILY_STOCK_SQL = f"WITH {_DAILY_STOCK} SELECT * FROM ds"
+
+_DAILY_UNITS = f"""{_zoned_sql("DATE '2024-01-01'")},
+dl AS (SELECT DISTINCT z.country_code, z.wh_code, CAST(z.local_ts AS DATE) AS date_, z.order_nr, i.sku, i.item_nr, i.price
+       FROM zoned z JOIN order_items i ON i.order_id = z.order_id WHERE i.cancel_reason_code IS NULL),
+dup AS (SELECT country_code, wh_code, date_, sku, count(DISTINCT item_nr) AS units_sold,
+               {_r("sum(price) / count(DISTINCT item_nr)", 2)} AS asp
+        FROM dl GROUP BY country_code, wh_code, date_, sku)"""
+
+DAILY_UNITS_PRICE_SQL = f"WITH {_DAILY_UNITS} SELECT * FROM dup"
+
+DAILY_MODEL_BASE_SQL = f"""WITH {_DAILY_STOCK}, {_DAILY_UNITS}, {_LABELS}
+SELECT ds.country_code, ds.wh_code, ds.sku, coalesce(lab.category, 'Not Defined') AS category, ds.date_,
+       ds.is_available, ds.tot_available, coalesce(dup.units_sold, 0) AS units_sold,
+       coalesce(dup.asp, ds.asp) AS avg_selling_price, {_RUN_TS} AS last_updated_at
+FROM ds LEFT JOIN dup ON dup.country_code = ds.country_code AND dup.wh_code = ds.wh_code AND dup.sku = ds.sku
+  AND dup.date_ = ds.date_
+LEFT JOIN lab ON lab.country_code = ds.country_code AND lab.sku = ds.sku"""
+
+SKU_TIERS_SQL = f"""WITH {_UNITS}, {_FORECAST_BASE}, {_BASE_ROWS},
+sl AS (SELECT country_code, sku, sum(units_sold) AS sales FROM br
+       WHERE date_ NOT BETWEEN DATE '2024-11-01' AND DATE '2024-11-30' GROUP BY country_code, sku),
+sh AS (SELECT *, sum(sales) OVER (PARTITION BY country_code ORDER BY sales DESC)
+                 / nullif(sum(sales) OVER (PARTITION BY country_code), 0) AS share FROM sl)
+SELECT country_code, sku, sales, CASE WHEN share <= 0.8 THEN 'top' WHEN share <= 0.9 THEN 'mid' ELSE 'bottom' END
+  AS sku_tier FROM sh"""
+
+CATEGORY_ORDERS_SQL = f"""WITH {_zoned_sql(f"{_ASOF} - 80")}, {_LABELS},
+cs AS (SELECT DISTINCT country_code, sku FROM lab WHERE category = 'Fruit & Vegetables'),
+cl AS (SELECT DISTINCT z.country_code, z.wh_code, CAST(z.local_ts AS DATE) AS date_, z.order_nr
+       FROM zoned z JOIN order_items i ON i.order_id = z.order_id
+       WHERE i.cancel_reason_code IS NULL AND (z.country_code, i.sku) IN (SELECT (country_code, sku) FROM cs)),
+dsc AS (SELECT country_code, wh_code, date_, count(DISTINCT order_nr) AS cat_ds_orders FROM cl GROUP BY ALL),
+ccc AS (SELECT country_code, date_, count(DISTINCT order_nr) AS cc_orders FROM cl GROUP BY ALL)
+SELECT dsc.country_code, 'Fruit & Vegetables' AS category, dsc.wh_code, dsc.date_, dayofweek(dsc.date_) + 1 AS dow,
+       ccc.cc_orders, dsc.cat_ds_orders
+FROM dsc JOIN ccc ON ccc.country_code = dsc.country_code AND ccc.date_ = dsc.date_"""
+
+RECENCY_WEIGHTS_SQL = f"""WITH {_UNITS}, {_FORECAST_BASE}, {_BASE_ROWS},
+hi AS (SELECT *, rank() OVER (PARTITION BY wh_code, sku ORDER BY date_ DESC) AS rnk FROM br
+       WHERE wt_avail > 0 AND date_ NOT BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'
+         AND date_ NOT IN (DATE '2025-05-10', DATE '2025-05-11', DATE '2025-06-05', DATE '2025-06-06', DATE '2025-06-07')),
+hz AS (SELECT hi.*, f.fdate_ FROM hi, (VALUES (DATE '2025-01-02'), (DATE '2025-01-03')) f(fdate_) WHERE rnk <= 7),
+r2 AS (SELECT *, CASE WHEN dayofweek(date_) = dayofweek(fdate_) THEN rnk ELSE rnk + 30 END AS rnk2 FROM hz),
+cr AS (SELECT *, rank() OVER (PARTITION BY wh_code, sku, fdate_ ORDER BY rnk2) AS corr_rnk FROM r2)
+SELECT wh_code, sku, fdate_, date_, CAST(corr_rnk AS INTEGER) AS corr_rnk,
+       {_r("(max(corr_rnk) OVER (PARTITION BY wh_code, sku, fdate_) - corr_rnk + 1) / sum(corr_rnk) OVER (PARTITION BY wh_code, sku, fdate_)", 4)} AS wt
+FROM cr"""
+
+
+def _num(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN TRY_CAST(trim({col}) AS DOUBLE) END")
+
+
+def _day(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
+
+
+def _int(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN TRY_CAST(trim({col}) AS INTEGER) END"
+
+
+PARAMETER_LOAD_SQL = f"""SELECT wh_code, sku, {_day("start_date")} AS start_date, {_day("end_date")} AS end_date,
+       {_num("growth_factor")} AS growth_factor, {_int("rule_seq")} AS rule_seq FROM sku_growth"""
+
+EXPAND_DATED_RULES_SQL = f"""WITH r AS ({PARAMETER_LOAD_SQL}),
+v AS (SELECT * FROM r WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND rule_seq IS NOT NULL
+        AND end_date >= start_date),
+d AS (SELECT wh_code, sku, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS fdate_,
+             growth_factor, rule_seq FROM v)
+SELECT wh_code, sku, fdate_, growth_factor, rule_seq FROM d
+QUALIFY row_number() OVER (PARTITION BY wh_code, sku, fdate_ ORDER BY rule_seq DESC, growth_factor DESC NULLS LAST) = 1"""
