@@ -163,9 +163,9 @@ STEP_COLUMNS = ["country_code", "category", "sub_category", "wh_code", "sku", "s
                 "elastic_factor", "els_fps", "lb_els", "ub_els", "corr_els_fps"]
 
 
-def forecast_steps(base: DataFrame, factors: DataFrame, params: dict[str, DataFrame], as_of: dt.date,
-                   horizon_days: int = 2) -> DataFrame:
-    """All steps of the rule-based forecast for one run (without ``updated_at``).
+def step_rows(base: DataFrame, factors: DataFrame, params: dict[str, DataFrame], as_of: dt.date,
+              horizon_days: int = 2) -> DataFrame:
+    """Every intermediate column of the forecast steps for one run.
 
     ``params`` holds the typed tables equations, cappings, promo_prices,
     regular_prices, elasticity and conversion.
@@ -176,5 +176,10 @@ def forecast_steps(base: DataFrame, factors: DataFrame, params: dict[str, DataFr
     rows = price_signals(rows, params["promo_prices"], params["regular_prices"], params["elasticity"],
                          params["conversion"])
     rows = quantile_capping(price_elasticity(rows), params["cappings"])
-    rows = recency_weights(rows)
-    return rows.select(*STEP_COLUMNS)
+    return recency_weights(rows)
+
+
+def forecast_steps(base: DataFrame, factors: DataFrame, params: dict[str, DataFrame], as_of: dt.date,
+                   horizon_days: int = 2) -> DataFrame:
+    """The audit rows of one run (without ``updated_at``)."""
+    return step_rows(base, factors, params, as_of, horizon_days).select(*STEP_COLUMNS)
