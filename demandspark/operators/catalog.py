@@ -44,13 +44,18 @@ def primary_subcategory(product_categories: DataFrame, categories: DataFrame, ma
 def sku_tiers(base: DataFrame, top: float = 0.8, mid: float = 0.9) -> DataFrame:
     """Label SKUs top, mid or bottom by their cumulative share of units per country.
 
-    SKUs are first summed (partial aggregation); the cumulative sum then runs
-    over one row per SKU with the default range frame, so tied SKUs share a
-    value.
+    The cumulative share of a SKU is the sum over all SKUs selling at least as
+    much, so tied SKUs share one value.  It depends only on the SKU's sales
+    value: SKUs are summed first, then grouped by (country, sales) so the
+    ordered window runs over distinct sales values rather than over every
+    SKU of a country, and the result is joined back by value.
     """
     sales = base.groupBy("country_code", "sku").agg(F.sum("units_sold").alias("sales"))
+    levels = sales.groupBy("country_code", "sales").agg(F.sum("sales").alias("_level"))
     w_cum = Window.partitionBy("country_code").orderBy(F.col("sales").desc())
     w_all = Window.partitionBy("country_code")
-    share = safe_div(F.sum("sales").over(w_cum), F.sum("sales").over(w_all))
-    tier = F.when(share <= top, "top").when(share <= mid, "mid").otherwise("bottom")
-    return sales.select("country_code", "sku", F.col("sales").cast("bigint").alias("sales"), tier.alias("sku_tier"))
+    share = levels.select("country_code", "sales", safe_div(F.sum("_level").over(w_cum),
+                                                           F.sum("_level").over(w_all)).alias("_share"))
+    tier = F.when(F.col("_share") <= top, "top").when(F.col("_share") <= mid, "mid").otherwise("bottom")
+    return sales.join(share, ["country_code", "sales"], "left").select(
+        "country_code", "sku", F.col("sales").cast("bigint").alias("sales"), tier.alias("sku_tier"))

@@ -53,6 +53,7 @@ def availability_uplift(history: DataFrame, equations: DataFrame) -> DataFrame:
     """Adds ``init_fc`` (degree-6 polynomial of wt_avail for the market and tier)
     and the stepped uplift ``fc``."""
     eq = equations.select("country_code", "sku_tier", "x6", "x5", "x4", "x3", "x2", "x", "a")
+    # one row per market and tier
     j = history.join(F.broadcast(eq), ["country_code", "sku_tier"], "left")
     v = F.col("wt_avail")
     poly = (F.col("x6") * F.pow(v, 6) + F.col("x5") * F.pow(v, 5) + F.col("x4") * F.pow(v, 4)
@@ -133,6 +134,7 @@ def quantile_capping(rows: DataFrame, cappings: DataFrame) -> DataFrame:
     """Per (wh_code, sku, fdate_): tier percentile bounds of nor_fps and els_fps,
     and each value clamped into them."""
     caps = cappings.select("country_code", "sku_tier", F.col("lb").alias("_lb"), F.col("ub").alias("_ub"))
+    # one row per market and tier
     j = rows.join(F.broadcast(caps), ["country_code", "sku_tier"], "left")
     lbp = round_half_away(F.coalesce(F.col("_lb"), F.lit(DEFAULT_CAPS[0])) * 100, 0).cast("int")
     ubp = round_half_away(F.coalesce(F.col("_ub"), F.lit(DEFAULT_CAPS[1])) * 100, 0).cast("int")

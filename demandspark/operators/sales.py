@@ -107,7 +107,7 @@ def unit_sales(zoned: DataFrame, items: DataFrame, promotions: DataFrame) -> Dat
                      F.hour("local_ts").cast("int").alias("hour_"), "order_nr", "sku", "item_nr", "price",
                      "promo_code", "promo_support")
              .distinct())
-    flagged = lines.join(F.broadcast(vendor_funding(promotions)), ["country_code", "promo_code"], "left")
+    flagged = lines.join(vendor_funding(promotions), ["country_code", "promo_code"], "left")
     vf = F.coalesce(F.col("is_vendor_funded"), F.lit(0)).cast("int")
     is_liq = F.coalesce(F.col("promo_code").contains("liq"), F.lit(False)).cast("int")
     is_promo = ((vf == 1) & F.coalesce(F.col("promo_support") > 0, F.lit(False))).cast("int")

@@ -17,7 +17,7 @@ def category_orders(units: DataFrame, category_skus: DataFrame, category: str) -
     """Distinct orders with the category per (country, wh, date) beside the
     country-wide distinct count for that category and date (an order in two
     warehouses counts once).  dow has Sunday 1 … Saturday 7."""
-    u = units.join(F.broadcast(category_skus), ["country_code", "sku"], "left_semi") \
+    u = units.join(category_skus, ["country_code", "sku"], "left_semi") \
         .select("country_code", "wh_code", "date_", "order_nr")
     ds = (u.distinct().groupBy("country_code", "wh_code", "date_").agg(F.count(F.lit(1)).alias("cat_ds_orders")))
     cc = (u.select("country_code", "date_", "order_nr").distinct()

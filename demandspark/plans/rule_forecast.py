@@ -140,7 +140,7 @@ def category_base_rows(fb: DataFrame, mapping: DataFrame, category: str = CATEGO
     rows = fb.where(F.col("country_code").isin(*markets)
                     & F.col("date_").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of - dt.timedelta(days=1)))
                     & ~F.col("date_").isin(*[F.lit(d) for d in blackout_dates]))
-    rows = rows.join(F.broadcast(skus), ["country_code", "sku"], "left_semi")
+    rows = rows.join(skus, ["country_code", "sku"], "left_semi")
     zero = F.lit(0.0)
     return rows.select("country_code", "date_", "wh_code", "sku", F.lit(category).alias("category"),
                        "units_sold", "units_liq", "units_event", F.coalesce("asp", zero).alias("asp"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,18 +40,25 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written stage tables.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set on the SparkContext).  Jobs never pick a machine-local folder on their
-    own; callers that run without a configured folder must set one first.
+    set on the SparkContext), without the per-application subfolder Spark
+    adds to it.  Only a local-mode session without one gets a
+    fresh folder of its own; on a cluster a missing setting is an error, since
+    a machine-local folder would not be shared by the executors.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("no shared work folder: set spark.checkpoint.dir on the session")
-    return path.rstrip("/")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        else:
+            raise RuntimeError("no shared work folder: set spark.checkpoint.dir on the session")
+        path = sc.getCheckpointDir()
+    # Spark adds a per-application subfolder to the checkpoint folder; stage
+    # tables live beside it so later applications find them.
+    return path.rstrip("/").rsplit("/", 1)[0]
 
 
 def stage_path(spark: SparkSession, *parts: str) -> str:

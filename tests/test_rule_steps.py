@@ -120,3 +120,14 @@ def test_parameter_casts(spark):
     assert got[0][2:] == (None, None, None, 7)
     assert got[1][2:] == (dt.date(2025, 1, 2), dt.date(2025, 1, 3), 1.3, None)
     assert got[2][2:] == (None, dt.date(2024, 2, 29), None, None)
+
+
+def test_sku_tier_examples(spark):
+    from demandspark.operators import catalog
+    rows = [("ae", f"S{i}", v) for i, v in enumerate([50, 30, 10, 6, 4])] + \
+           [("sa", f"T{i}", v) for i, v in enumerate([70, 10, 10, 10])] + [("qa", "Z", 0)]
+    base = spark.createDataFrame(rows, "country_code string, sku string, units_sold int")
+    got = {(r.country_code, r.sku): r.sku_tier for r in catalog.sku_tiers(base).collect()}
+    assert [got[("ae", f"S{i}")] for i in range(5)] == ["top", "top", "mid", "bottom", "bottom"]
+    assert [got[("sa", f"T{i}")] for i in range(4)] == ["top", "bottom", "bottom", "bottom"]
+    assert got[("qa", "Z")] == "bottom"
