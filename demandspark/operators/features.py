@@ -38,7 +38,7 @@ def load_daily_sales(raw: DataFrame) -> DataFrame:
     later per-series window run without another shuffle.
     """
     require_columns(raw.columns)
-    typed = raw.select(F.to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("date"),
+    typed = raw.select(F.try_to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("date"),
                        F.col("store").cast("int").alias("store"), F.col("item").cast("int").alias("item"),
                        F.col("sales").cast("double").alias("sales"))
     return typed.repartition(*SERIES).dropDuplicates(["date", "store", "item", "sales"])
