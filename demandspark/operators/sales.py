@@ -38,7 +38,8 @@ def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets
     """Delivered orders of ``markets`` whose local date lies in [first_day, as_of − 1].
 
     A loose filter on the stored UTC time (one day of slack each side) lets
-    Parquet skip row groups; the exact filter is on the local date.
+    Parquet skip row groups; the exact filter is on the local date.  Header
+    rows with one order id are copies, so one row per order id is kept.
     """
     created = F.col("created_at")
     start = dt.datetime.combine(first_day - dt.timedelta(days=1), dt.time())
@@ -50,15 +51,20 @@ def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets
                    & (created >= F.lit(start).cast("timestamp_ntz")) & (created < F.lit(end).cast("timestamp_ntz")))
             .select("order_id", "order_nr", "country_code", local.alias("local_ts"), code, version)
             .where((F.to_date("local_ts") >= F.lit(first_day)) & (F.to_date("local_ts") <= F.lit(as_of - dt.timedelta(days=1))))
-            .dropDuplicates(["order_id", "order_nr", "country_code", "local_ts", "address_code", "address_version"]))
+            .dropDuplicates(["order_id"]))
 
 
 def geocode_orders(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Distinct (order, lat, lng) by address code and version."""
-    pts = addresses.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()) \
-        .select("address_code", "address_version", "lat", "lng").distinct()
+    """(order, lat, lng) by address code and version.
+
+    Address rows with one (code, version) are copies, so de-duplicating on
+    the key leaves one point per order without a distinct after the join.
+    """
+    pts = addresses.dropDuplicates(["address_code", "address_version"]) \
+        .where(F.col("lat").isNotNull() & F.col("lng").isNotNull()) \
+        .select("address_code", "address_version", "lat", "lng")
     return orders.join(pts, ["address_code", "address_version"], "inner") \
-        .select("order_id", "order_nr", "country_code", "local_ts", "lat", "lng").distinct()
+        .select("order_id", "order_nr", "country_code", "local_ts", "lat", "lng")
 
 
 def active_zones(polygons: DataFrame) -> DataFrame:
@@ -68,10 +74,15 @@ def active_zones(polygons: DataFrame) -> DataFrame:
 
 def zone_orders(orders: DataFrame, addresses: DataFrame, polygons: DataFrame) -> DataFrame:
     """Orders with every warehouse whose zone contains their address:
-    (order_id, order_nr, country_code, local_ts, wh_code), distinct."""
+    (order_id, order_nr, country_code, local_ts, wh_code), one row per order and warehouse.
+
+    The result is hash-partitioned by order_id, which the join to the order
+    items and the unit de-duplication after it reuse.
+    """
     pts = geocode_orders(orders, addresses)
-    return assign_points(pts, active_zones(polygons)) \
-        .select("order_id", "order_nr", "country_code", "local_ts", "wh_code").distinct()
+    return (assign_points(pts, active_zones(polygons))
+            .select("order_id", "order_nr", "country_code", "local_ts", "wh_code")
+            .repartition("order_id").dropDuplicates(["order_id", "wh_code"]))
 
 
 def order_zone_assignment(zoned: DataFrame) -> DataFrame:
@@ -102,11 +113,14 @@ def unit_sales(zoned: DataFrame, items: DataFrame, promotions: DataFrame) -> Dat
     code, support = parse_misc()
     units = items.where(F.col("cancel_reason_code").isNull()) \
         .select("order_id", "sku", "item_nr", "price", code, support)
+    # Item rows with one item_nr are copies (and so share the order id):
+    # one row per (order, warehouse, item) is one row per unit and warehouse,
+    # and de-duplicating within the order-id partitioning needs no shuffle.
     lines = (zoned.join(units, "order_id", "inner")
+             .dropDuplicates(["order_id", "wh_code", "item_nr"])
              .select("country_code", "wh_code", F.to_date("local_ts").alias("date_"),
                      F.hour("local_ts").cast("int").alias("hour_"), "order_nr", "sku", "item_nr", "price",
-                     "promo_code", "promo_support")
-             .distinct())
+                     "promo_code", "promo_support"))
     flagged = lines.join(vendor_funding(promotions), ["country_code", "promo_code"], "left")
     vf = F.coalesce(F.col("is_vendor_funded"), F.lit(0)).cast("int")
     is_liq = F.coalesce(F.col("promo_code").contains("liq"), F.lit(False)).cast("int")
@@ -128,18 +142,18 @@ def warehouse_hour_weights(units: DataFrame, as_of: dt.date, days: int = 30) ->
 
 def daily_sales_by_promo(units: DataFrame) -> DataFrame:
     """Units and average prices per (wh_code, date_, sku), split by liquidation,
-    vendor promotion and event.  Prices are 2 dp and NULL at zero units."""
+    vendor promotion and event.  Prices are 2 dp and NULL at zero units.
+
+    Unit rows are one per (warehouse, item), so summing distinct items per
+    order is a plain count: one partially aggregated pass.
+    """
     price = F.col("price")
-    per_order = units.groupBy("wh_code", "date_", "sku", "order_nr").agg(
-        F.count_distinct("item_nr").alias("u"), F.sum("is_liq").alias("ul"), F.sum("is_promo").alias("up"),
-        F.sum("is_event").alias("ue"), F.sum(price).alias("r"),
+    day = units.groupBy("wh_code", "date_", "sku").agg(
+        F.count(F.lit(1)).alias("units_sold"), F.sum("is_liq").alias("units_liq"),
+        F.sum("is_promo").alias("units_promo"), F.sum("is_event").alias("units_event"), F.sum(price).alias("r"),
         F.sum(F.when(F.col("is_liq") == 1, price)).alias("rl"),
         F.sum(F.when(F.col("is_promo") == 1, price)).alias("rp"),
         F.sum(F.when(F.col("is_event") == 1, price)).alias("re"))
-    day = per_order.groupBy("wh_code", "date_", "sku").agg(
-        F.sum("u").alias("units_sold"), F.sum("ul").alias("units_liq"), F.sum("up").alias("units_promo"),
-        F.sum("ue").alias("units_event"), F.sum("r").alias("r"), F.sum("rl").alias("rl"),
-        F.sum("rp").alias("rp"), F.sum("re").alias("re"))
 
     def asp(rev: str, n: str):
         return round_half_away(safe_div(F.col(rev), F.col(n)), 2)
@@ -162,11 +176,9 @@ def daily_units_price(zoned: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct units and average price per (country_code, wh_code, date_, sku), 2 dp."""
     units = items.where(F.col("cancel_reason_code").isNull()).select("order_id", "sku", "item_nr", "price")
     lines = (zoned.join(units, "order_id", "inner")
-             .select("country_code", "wh_code", F.to_date("local_ts").alias("date_"), "order_nr", "sku",
-                     "item_nr", "price").distinct())
-    per_item = lines.groupBy("country_code", "wh_code", "date_", "sku", "item_nr").agg(
-        F.sum("price").alias("r"))
-    agg = per_item.groupBy("country_code", "wh_code", "date_", "sku").agg(
-        F.count(F.lit(1)).alias("units_sold"), F.sum("r").alias("r"))
+             .dropDuplicates(["order_id", "wh_code", "item_nr"])
+             .select("country_code", "wh_code", F.to_date("local_ts").alias("date_"), "sku", "price"))
+    agg = lines.groupBy("country_code", "wh_code", "date_", "sku").agg(
+        F.count(F.lit(1)).alias("units_sold"), F.sum("price").alias("r"))
     return agg.select("country_code", "wh_code", "date_", "sku", F.col("units_sold").cast("bigint").alias("units_sold"),
                       round_half_away(safe_div(F.col("r"), F.col("units_sold")), 2).alias("asp"))

@@ -228,7 +228,7 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
         spark.range(1).write.mode("overwrite").parquet(marker)
         return out
 
-    units = unit_sales(o, as_of)
+    units = stage("unit_sales", lambda: unit_sales(o, as_of), "date_")
     fb = stage("forecast_base", lambda: forecast_base(snapshots, units, as_of, run_ts), "date_")
     rows = category_base_rows(fb, mapping, CATEGORY, as_of)
     subcats = catalog.primary_subcategory(params.product_categories, params.categories)
@@ -293,9 +293,14 @@ def daily_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nightly daily facts, written as a table partitioned by date_ and read back."""
+    """Nightly daily facts, written as a table partitioned by date_ and read back.
+
+    The unit sales feed three rollups, so they are written once as a stage
+    table instead of being recomputed for each.
+    """
     snaps = read_table(spark, tables_dir, "stock_snapshots")
-    fb = forecast_base(snaps, unit_sales_job(spark, tables_dir), AS_OF)
+    units = sinks.replace_table(unit_sales_job(spark, tables_dir), stage_path(spark, "unit_sales"), "date_")
+    fb = forecast_base(snaps, units, AS_OF)
     return sinks.replace_table(fb, stage_path(spark, "forecast_base"), "date_", ["wh_code", "sku"])
 
 
