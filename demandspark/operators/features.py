@@ -114,23 +114,44 @@ def ewm_horizon(alpha: float, tolerance: float = 1e-17) -> int:
     return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha)))
 
 
-def ewm_anchor(target: str, alpha: float, keys=SERIES) -> Column:
+EWM_BLOCK = 64
+
+
+def ewm_anchor(target: str, alpha: float, keys=SERIES, block: int = EWM_BLOCK) -> Column:
     """Adjusted exponential mean ending at a present day m (NULL on missing days).
 
-    Σ(1−α)^(m−j)·x_j / Σ(1−α)^(m−j) over present days j ≤ m.  The day m itself
-    has weight 1, so terms older than ``ewm_horizon(α)`` days change the ratio
-    by less than 1e-17 relative: a bounded frame gives the exact double value.
+    Σβ^(m−j)·x_j / Σβ^(m−j) over present days j ≤ m, β = 1 − α.  The day m
+    itself has weight 1, so terms older than ``ewm_horizon(α)`` days change
+    the ratio by less than 1e-17 relative and a bounded frame is exact in
+    double precision.
+
+    The weight β^(m−j) depends on the current row, which a window sum cannot
+    express directly.  Days are cut into blocks of ``block`` days; each value
+    is stored twice, weighted relative to the start of its own block (a) and
+    of the next block (b).  Rows of m's block contribute a_j, rows of the
+    previous block b_j, and β^(offset of m) brings both to m.  The sums are
+    plain range-framed window sums, evaluated in generated code.  Blocks are
+    longer than the horizon, so a frame spans at most two blocks.
     """
     beta = 1.0 - alpha
     k = ewm_horizon(alpha)
-    w = _series_window(keys).rangeBetween(-k, 0)
-    pts = F.collect_list(F.when(F.col(target).isNotNull(), F.struct(F.col(DAY).alias("d"),
-                                                                     F.col(target).alias("v")))).over(w)
-    acc = F.aggregate(
-        pts, F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("w")),
-        lambda a, p: F.struct((a["n"] + F.pow(F.lit(beta), F.col(DAY) - p["d"]) * p["v"]).alias("n"),
-                              (a["w"] + F.pow(F.lit(beta), F.col(DAY) - p["d"])).alias("w")))
-    return F.when(F.col(target).isNotNull(), acc["n"] / acc["w"])
+    block = max(block, k + 1)
+    day = F.col(DAY)
+    off = day - F.floor(day / block) * block
+    present = F.col(target).isNotNull()
+    x = F.col(target)
+    a_w = F.when(present, F.pow(F.lit(beta), -off))
+    b_w = F.when(present, F.pow(F.lit(beta), F.lit(block) - off))
+    w_series = _series_window(keys).rangeBetween(-k, 0)
+    w_block = Window.partitionBy(*keys, F.floor(day / block)).orderBy(DAY).rangeBetween(-k, 0)
+
+    num = (F.coalesce(F.sum(a_w * x).over(w_block), F.lit(0.0))
+           + F.coalesce(F.sum(b_w * x).over(w_series), F.lit(0.0))
+           - F.coalesce(F.sum(b_w * x).over(w_block), F.lit(0.0)))
+    den = (F.coalesce(F.sum(a_w).over(w_block), F.lit(0.0))
+           + F.coalesce(F.sum(b_w).over(w_series), F.lit(0.0))
+           - F.coalesce(F.sum(b_w).over(w_block), F.lit(0.0)))
+    return F.when(present, num / den)
 
 
 def with_day(panel: DataFrame, date_col: str = "date") -> DataFrame:
