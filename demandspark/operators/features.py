@@ -77,13 +77,53 @@ def lag_exprs(target: str = "sales", lags=DAILY_LAGS, keys=SERIES) -> list[Colum
     return [F.first(target).over(w.rangeBetween(-n, -n)).alias(f"{target}_lag_{n}") for n in lags]
 
 
+def with_block_extremes(df: DataFrame, target: str = "sales", windows=ROLL_WINDOWS, keys=SERIES) -> DataFrame:
+    """Helper columns for exact rolling minima and maxima in linear time.
+
+    Days are cut into blocks as long as the window.  Per block, a running
+    minimum and maximum from the block start (ascending) and from the block
+    end (descending) are kept; a window of that length then covers a suffix
+    of one block and a prefix of the next, so its extreme is the better of
+    two looked-up values.  Every window here has a growing frame, which Spark
+    evaluates incrementally, instead of re-reading a sliding frame per row.
+    """
+    x = F.col(target)
+    cols = []
+    for width in windows:
+        blk = F.floor(F.col(DAY) / width)
+        up = Window.partitionBy(*keys, blk).orderBy(DAY).rangeBetween(Window.unboundedPreceding, 0)
+        down = Window.partitionBy(*keys, blk).orderBy(F.col(DAY).desc()) \
+            .rangeBetween(Window.unboundedPreceding, 0)
+        cols += [F.min(x).over(up).alias(f"_gmin_{width}"), F.max(x).over(up).alias(f"_gmax_{width}"),
+                 F.min(x).over(down).alias(f"_hmin_{width}"), F.max(x).over(down).alias(f"_hmax_{width}")]
+    return df.select("*", *cols)
+
+
+def _block_extreme(width: int, shift: int, kind: str, keys=SERIES) -> Column:
+    """Minimum or maximum over days t − shift − width + 1 … t − shift from the block helpers."""
+    day = F.col(DAY)
+    lo_day = day - (shift + width - 1)
+    hi_day = day - shift
+    g, h = F.col(f"_g{kind}_{width}"), F.col(f"_h{kind}_{width}")
+    blk = F.floor(day / width)
+    asc = _series_window(keys).rangeBetween(Window.unboundedPreceding, -shift)
+    desc = Window.partitionBy(*keys).orderBy(F.col(DAY).desc()) \
+        .rangeBetween(Window.unboundedPreceding, shift + width - 1)
+    prefix = F.last(F.when(g.isNotNull(), F.struct(blk.alias("b"), g.alias("v"))), ignorenulls=True).over(asc)
+    suffix = F.last(F.when(h.isNotNull(), F.struct(blk.alias("b"), h.alias("v"))), ignorenulls=True).over(desc)
+    p = F.when(prefix["b"] == F.floor(hi_day / width), prefix["v"])
+    q = F.when(suffix["b"] == F.floor(lo_day / width), suffix["v"])
+    return F.least(p, q) if kind == "min" else F.greatest(p, q)
+
+
 def rolling_exprs(target: str = "sales", windows=ROLL_WINDOWS, min_periods: int = 30, shift: int = 1,
                   keys=SERIES, stats=("mean", "std", "min", "max")) -> list[Column]:
     """Mean, sample deviation, min and max over the w days ending at t − shift.
 
     Present values only; NULL when fewer than ``min_periods`` are present.
-    Mean and deviation come from differences of running sums (one pass per
-    series); min and max use the bounded range frame.
+    Mean and deviation come from differences of running sums; min and max
+    from the block helpers of ``with_block_extremes`` (which must be added
+    first).  All frames grow monotonically, so each is one pass per series.
     """
     w = _series_window(keys)
     x = F.col(target)
@@ -91,7 +131,6 @@ def rolling_exprs(target: str = "sales", windows=ROLL_WINDOWS, min_periods: int
     upto_end = w.rangeBetween(Window.unboundedPreceding, -shift)
     for width in windows:
         upto_start = w.rangeBetween(Window.unboundedPreceding, -(width + shift))
-        frame = w.rangeBetween(-(width + shift - 1), -shift)
         n = F.coalesce(F.count(x).over(upto_end), F.lit(0)) - F.coalesce(F.count(x).over(upto_start), F.lit(0))
         s1 = F.coalesce(F.sum(x).over(upto_end), F.lit(0.0)) - F.coalesce(F.sum(x).over(upto_start), F.lit(0.0))
         s2 = (F.coalesce(F.sum(x * x).over(upto_end), F.lit(0.0))
@@ -103,9 +142,9 @@ def rolling_exprs(target: str = "sales", windows=ROLL_WINDOWS, min_periods: int
             var = (s2 - s1 * s1 / n) / (n - 1)
             out["std"].append(F.when(enough, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"{target}_roll_std_{width}"))
         if "min" in out:
-            out["min"].append(F.when(enough, F.min(x).over(frame)).alias(f"{target}_roll_min_{width}"))
+            out["min"].append(F.when(enough, _block_extreme(width, shift, "min", keys)).alias(f"{target}_roll_min_{width}"))
         if "max" in out:
-            out["max"].append(F.when(enough, F.max(x).over(frame)).alias(f"{target}_roll_max_{width}"))
+            out["max"].append(F.when(enough, _block_extreme(width, shift, "max", keys)).alias(f"{target}_roll_max_{width}"))
     return [c for s in stats for c in out[s]]
 
 
@@ -190,7 +229,7 @@ def lag_features(panel: DataFrame, target: str = "sales", lags=DAILY_LAGS) -> Da
 def rolling_features(panel: DataFrame, target: str = "sales", windows=ROLL_WINDOWS, min_periods: int = 30,
                      shift: int = 1) -> DataFrame:
     """Log target plus rolling statistics of the previous days."""
-    df = with_day(log_target(panel, target))
+    df = with_block_extremes(with_day(log_target(panel, target)), target, windows)
     return df.select(*panel.columns, *rolling_exprs(target, windows, min_periods, shift))
 
 
@@ -212,7 +251,7 @@ def daily_features(panel: DataFrame, target: str = "sales", lags=DAILY_LAGS, win
     base = calendar_features(panel)
     if log:
         base = log_target(base, target)
-    df = with_ewm_anchors(with_day(base), target, alphas)
+    df = with_block_extremes(with_ewm_anchors(with_day(base), target, alphas), target, windows)
     cols = [*base.columns, *lag_exprs(target, lags),
             *rolling_exprs(target, windows, min_periods, roll_shift),
             *ewm_exprs(target, alphas, ewm_lags)]
