@@ -179,6 +179,14 @@ def category_orders(o: OrderInputs, mapping: DataFrame, category: str = CATEGORY
     return weekday.category_orders(lines, catalog.skus_in_category(mapping, category), category)
 
 
+def category_orders_from_units(units: DataFrame, mapping: DataFrame, category: str = CATEGORY,
+                               as_of: dt.date = AS_OF, days: int = 80) -> DataFrame:
+    """Category orders from already computed unit sales (whose look-back covers ``days``)."""
+    lines = units.where(F.col("date_") >= F.lit(as_of - dt.timedelta(days=days))) \
+        .select("country_code", "wh_code", "date_", "order_nr", "sku")
+    return weekday.category_orders(lines, catalog.skus_in_category(mapping, category), category)
+
+
 def weekday_profile(cat_orders: DataFrame, cat_avail: DataFrame) -> DataFrame:
     return weekday.weekday_profile(cat_orders, cat_avail, PROFILE_BLACKOUT)
 
@@ -228,12 +236,12 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
         spark.range(1).write.mode("overwrite").parquet(marker)
         return out
 
-    units = stage("unit_sales", lambda: unit_sales(o, as_of), "date_")
+    units = stage("unit_sales", lambda: unit_sales(o, as_of))
     fb = stage("forecast_base", lambda: forecast_base(snapshots, units, as_of, run_ts), "date_")
     rows = category_base_rows(fb, mapping, CATEGORY, as_of)
     subcats = catalog.primary_subcategory(params.product_categories, params.categories)
     cb = stage("category_base", lambda: category_base(rows, subcats, as_of, run_ts), "date_")
-    cat_orders = category_orders(o, mapping, CATEGORY, as_of)
+    cat_orders = category_orders_from_units(units, mapping, CATEGORY, as_of)
     factors = stage("weekday_normalization", lambda: weekday_factors(cat_orders, cb, params.sku_weights, as_of,
                                                                      run_ts))
     step_log = os.path.join(work_path, "logs", "forecast_steps")
@@ -299,7 +307,7 @@ def forecast_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table instead of being recomputed for each.
     """
     snaps = read_table(spark, tables_dir, "stock_snapshots")
-    units = sinks.replace_table(unit_sales_job(spark, tables_dir), stage_path(spark, "unit_sales"), "date_")
+    units = sinks.replace_table(unit_sales_job(spark, tables_dir), stage_path(spark, "unit_sales"), None)
     fb = forecast_base(snaps, units, AS_OF)
     return sinks.replace_table(fb, stage_path(spark, "forecast_base"), "date_", ["wh_code", "sku"])
 
