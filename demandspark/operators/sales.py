@@ -182,3 +182,27 @@ def daily_units_price(zoned: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("units_sold"), F.sum("price").alias("r"))
     return agg.select("country_code", "wh_code", "date_", "sku", F.col("units_sold").cast("bigint").alias("units_sold"),
                       round_half_away(safe_div(F.col("r"), F.col("units_sold")), 2).alias("asp"))
+
+
+def zone_coverage(points: DataFrame, zoned: DataFrame) -> DataFrame:
+    """Per market and local day: geocoded orders, orders inside some zone, orders
+    outside every zone, orders inside two or more warehouses' zones, and the
+    outside share."""
+    per_order = zoned.groupBy("order_id").agg(F.count(F.lit(1)).alias("_whs"))
+    j = points.select("order_id", "country_code", F.to_date("local_ts").alias("date_")).dropDuplicates(["order_id"]) \
+        .join(per_order, "order_id", "left")
+    agg = j.groupBy("country_code", "date_").agg(
+        F.count(F.lit(1)).alias("geocoded"), F.count("_whs").alias("assigned"),
+        F.count_if(F.col("_whs").isNull()).alias("outside"), F.count_if(F.col("_whs") >= 2).alias("overlapping"))
+    return agg.withColumn("outside_share", F.col("outside") / F.col("geocoded"))
+
+
+def promo_lift(by_promo: DataFrame) -> DataFrame:
+    """Per (wh_code, sku): mean daily units on days with vendor-promoted units
+    and on other sale days, and the relative lift (NULL without both kinds)."""
+    promo = F.col("units_promo") > 0
+    agg = by_promo.groupBy("wh_code", "sku").agg(
+        F.count_if(promo).alias("promo_days"), F.count_if(~promo).alias("regular_days"),
+        F.avg(F.when(promo, F.col("units_sold"))).alias("promo_units"),
+        F.avg(F.when(~promo, F.col("units_sold"))).alias("regular_units"))
+    return agg.withColumn("lift", safe_div(F.col("promo_units"), F.col("regular_units")) - 1)

@@ -369,6 +369,19 @@ def expand_dated_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overrides.expand_dated_rules(parameter_load_job(spark, tables_dir), ["wh_code", "sku"])
 
 
+def zone_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of geocoded delivered orders that fall outside every delivery zone, and overlaps."""
+    o = _orders(spark, tables_dir)
+    orders = sales.valid_orders(o.headers, AS_OF, AS_OF - dt.timedelta(days=ZONE_DAYS))
+    points = sales.geocode_orders(orders, o.addresses)
+    return sales.zone_coverage(points, sales.zone_orders(orders, o.addresses, o.polygons))
+
+
+def promo_lift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor-promotion versus regular-day units per warehouse and SKU."""
+    return sales.promo_lift(sales.daily_sales_by_promo(unit_sales_job(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return, for the comparison tests.  ``_r`` is the same
 # half-away-from-zero rounding the jobs use.
@@ -602,3 +615,21 @@ d AS (SELECT wh_code, sku, CAST(unnest(generate_series(start_date, end_date, INT
              growth_factor, rule_seq FROM v)
 SELECT wh_code, sku, fdate_, growth_factor, rule_seq FROM d
 QUALIFY row_number() OVER (PARTITION BY wh_code, sku, fdate_ ORDER BY rule_seq DESC, growth_factor DESC NULLS LAST) = 1"""
+
+ZONE_COVERAGE_SQL = f"""WITH {_zoned_sql(f"{_ASOF} - 125")},
+pw AS (SELECT order_id, count(*) AS whs FROM zoned GROUP BY order_id),
+po AS (SELECT DISTINCT order_id, country_code, CAST(local_ts AS DATE) AS date_ FROM pts)
+SELECT po.country_code, po.date_, count(*) AS geocoded, count(pw.whs) AS assigned,
+       count(*) FILTER (WHERE pw.whs IS NULL) AS outside, count(*) FILTER (WHERE pw.whs >= 2) AS overlapping,
+       count(*) FILTER (WHERE pw.whs IS NULL) / count(*) AS outside_share
+FROM po LEFT JOIN pw ON pw.order_id = po.order_id
+GROUP BY po.country_code, po.date_"""
+
+PROMO_LIFT_SQL = f"""WITH {_UNITS}, {_BY_PROMO}
+SELECT wh_code, sku, count(*) FILTER (WHERE units_promo > 0) AS promo_days,
+       count(*) FILTER (WHERE NOT units_promo > 0) AS regular_days,
+       avg(CASE WHEN units_promo > 0 THEN units_sold END) AS promo_units,
+       avg(CASE WHEN NOT units_promo > 0 THEN units_sold END) AS regular_units,
+       avg(CASE WHEN units_promo > 0 THEN units_sold END)
+         / nullif(avg(CASE WHEN NOT units_promo > 0 THEN units_sold END), 0) - 1 AS lift
+FROM dsp GROUP BY wh_code, sku"""

@@ -13,7 +13,7 @@ from conftest import assert_same_rows
 NAMES = ["order_zone_assignment", "unit_sales", "warehouse_hour_weights", "weighted_availability",
          "daily_sales_by_promo", "daily_orders", "forecast_base", "daily_stock", "daily_units_price",
          "daily_model_base", "sku_tiers", "category_orders", "recency_weights", "parameter_load",
-         "expand_dated_rules"]
+         "expand_dated_rules", "zone_coverage", "promo_lift"]
 
 
 @pytest.mark.parametrize("name", NAMES)
