@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandspark.operators import evaluate, features
@@ -89,19 +89,32 @@ def multi_horizon_forecast(panel: DataFrame, cutoff: dt.date, lookback: int = 90
                                                                        "date", "actual", "predicted")
 
 
-def backtest_splits(dates: list[dt.date], lookback: int, horizon: int, n_splits: int) -> list[tuple]:
-    """(split, train_end, test_start, test_end) of the blocked expanding backtest."""
-    n = len(dates)
+def backtest_bounds(n: int, lookback: int, horizon: int, n_splits: int) -> list[tuple[int, int, int, int]]:
+    """(split, train_end, test_start, test_end) date indexes of the blocked expanding backtest."""
     start = max(lookback + horizon, n // (n_splits + 1))
     out = []
     for i in range(1, n_splits + 1):
         train_len = start + (i - 1) * horizon
         if train_len + horizon > n:
             break
-        out.append((i, dates[train_len - 1], dates[train_len], dates[train_len + horizon - 1]))
+        out.append((i, train_len - 1, train_len, train_len + horizon - 1))
     return out
 
 
+def backtest_splits(panel: DataFrame, lookback: int, horizon: int, n_splits: int) -> list[tuple]:
+    """(split, train_end, test_start, test_end) dates; distinct dates are numbered
+    in Spark and only the boundary dates reach the driver."""
+    dates = panel.select("date").distinct()
+    n = dates.count()
+    bounds = backtest_bounds(n, lookback, horizon, n_splits)
+    wanted = sorted({i for b in bounds for i in b[1:]})
+    if not wanted:
+        return []
+    idx = dates.withColumn("idx", F.row_number().over(Window.orderBy("date")) - 1)
+    at = {r["idx"]: r["date"] for r in idx.where(F.col("idx").isin(*wanted)).collect()}
+    return [(i, at[a], at[b], at[c]) for i, a, b, c in bounds]
+
+
 def pooled_scores(scored: DataFrame, scale: DataFrame | None = None) -> dict:
     a, p = F.col("actual"), F.col("predicted")
     den = F.abs(a) + F.abs(p)
@@ -119,9 +132,8 @@ def rolling_backtest(panel: DataFrame, lookback: int = 90, horizon: int = 28, n_
     """Refit scaler and step models on each split's training dates, forecast the
     next ``horizon`` dates from one window per series, and score it beside the
     seasonal naive baseline."""
-    dates = [r["date"] for r in panel.select("date").distinct().orderBy("date").collect()]
     results = []
-    for split, train_end, test_start, test_end in backtest_splits(dates, lookback, horizon, n_splits):
+    for split, train_end, test_start, test_end in backtest_splits(panel, lookback, horizon, n_splits):
         train = panel.where(F.col("date") <= F.lit(train_end))
         mean, std = features.global_moments(train)
         std = std if std else 1.0

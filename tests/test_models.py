@@ -68,9 +68,8 @@ def test_window_model_and_backtest_splits(spark):
     assert len(rows) == 2 * 7
     err = np.mean([abs(r.actual - r.predicted) for r in rows])
     assert err < 5
-    dates = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(1733)]
-    splits = sequence.backtest_splits(dates, 90, 28, 4)
-    assert [dates.index(s[1]) + 1 for s in splits] == [346, 374, 402, 430]
+    splits = sequence.backtest_bounds(1733, 90, 28, 4)
+    assert [s[1] + 1 for s in splits] == [346, 374, 402, 430]
 
 
 def test_trials_are_seeded():
