@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandspark.operators import availability, catalog, overrides, rule_forecast, sales, weekday
-from demandspark.session import stage_path
+from demandspark.session import input_key, stage_path
 from demandspark.sources import sinks
 from demandspark.sources.parameters import cast_sheet
 from demandspark.sources.tables import read_table
@@ -263,6 +263,11 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
 
 # ---------------------------------------------------------------- jobs over a table folder
 
+def table_stage(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Stage folder of a job over ``tables_dir``, keyed by its input files and the code."""
+    return stage_path(spark, *parts, input_key(spark, tables_dir))
+
+
 def _orders(spark, tables_dir) -> OrderInputs:
     return OrderInputs.read(spark, tables_dir)
 
@@ -307,9 +312,11 @@ def forecast_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table instead of being recomputed for each.
     """
     snaps = read_table(spark, tables_dir, "stock_snapshots")
-    units = sinks.replace_table(unit_sales_job(spark, tables_dir), stage_path(spark, "unit_sales"), None)
+    units = sinks.replace_table(unit_sales_job(spark, tables_dir), table_stage(spark, tables_dir, "unit_sales"),
+                                None)
     fb = forecast_base(snaps, units, AS_OF)
-    return sinks.replace_table(fb, stage_path(spark, "forecast_base"), "date_", ["wh_code", "sku"])
+    return sinks.replace_table(fb, table_stage(spark, tables_dir, "forecast_base"),
+                               "date_", ["wh_code", "sku"])
 
 
 def daily_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +339,7 @@ def daily_model_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     for market in sales.MARKETS:
         table = sinks.replace_table(daily_model_base(snaps, o, mapping, market),
-                                    stage_path(spark, f"daily_model_base_{market}"), "date_")
+                                    table_stage(spark, tables_dir, f"daily_model_base_{market}"), "date_")
         out = table if out is None else out.unionByName(table)
     return out
 

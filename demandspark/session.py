@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 import tempfile
 
@@ -64,3 +66,47 @@ def work_dir(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named stage table under the shared work folder."""
     return os.path.join(work_dir(spark), "stages", *parts)
+
+
+RUN_NAMESPACE_CONF = "spark.demandspark.run"
+
+
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this package's source, so stages written by other code are never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+def _listing(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return [path]
+    out = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(out)
+
+
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """Key of a job's stage tables: its input files (path, size, modification
+    time), this package's code and the session's run namespace
+    (``spark.demandspark.run``).  A restarted run with unchanged inputs and
+    code finds its finished stages; anything else starts afresh."""
+    h = hashlib.sha1(code_fingerprint().encode("utf-8"))
+    h.update(spark.conf.get(RUN_NAMESPACE_CONF, "").encode("utf-8"))
+    for path in paths:
+        for entry in _listing(spark, path):
+            h.update(entry.encode("utf-8"))
+    return h.hexdigest()[:20]

@@ -2,17 +2,15 @@
 and return the sink's current result.
 
 Checkpoint and sink live under the shared work folder, keyed by the source
-folder, so calling a job again resumes the same stream: finished batches are
-not re-read and the result counts every row exactly once.
+files and the code, so calling a job again resumes the same stream: finished
+batches are not re-read and the result counts every row exactly once.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from demandspark.session import stage_path
+from demandspark.session import input_key, stage_path
 from demandspark.sources.tables import read_table, table_path
 from demandspark.streaming import orders
 
@@ -28,14 +26,13 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path + "*"
 
 
-def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    key = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:16]
-    return stage_path(spark, "streams", name, key)
+def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    return stage_path(spark, "streams", name, input_key(spark, source))
 
 
 def streaming_hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly order counts per zone kept by a checkpointed stream over zone_sales."""
-    base = _stream_dir(spark, "hourly_orders", tables_dir)
+    base = _stream_dir(spark, "hourly_orders", table_path(tables_dir, "zone_sales"))
     q = orders.start_hourly_orders(spark, stream_source(spark, table_path(tables_dir, "zone_sales")),
                                    f"{base}/sink", f"{base}/checkpoint")
     try:
@@ -47,7 +44,7 @@ def streaming_hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid units per market, local day and SKU from a stream of order items."""
-    base = _stream_dir(spark, "daily_units", tables_dir)
+    base = _stream_dir(spark, "daily_units", table_path(tables_dir, "order_items"))
     headers = read_table(spark, tables_dir, "order_headers")
     q = orders.start_daily_units(spark, stream_source(spark, table_path(tables_dir, "order_items")), headers,
                                  f"{base}/sink", f"{base}/checkpoint")
