@@ -40,8 +40,13 @@ def _flat(col: str = "x"):
     return array_to_vector(F.transform(F.flatten(col), lambda v: v.cast("double")))
 
 
-def fit_steps(windows: DataFrame, horizon: int, reg: float = 1e-3, threads: int = 4) -> list[LinearRegressionModel]:
-    """One ridge regression per horizon step on the flattened windows."""
+def fit_steps(windows: DataFrame, horizon: int, reg: float = 1.0, threads: int = 4) -> list[LinearRegressionModel]:
+    """One ridge regression per horizon step on the flattened windows.
+
+    The calendar values repeat across the steps of a window, so the design is
+    nearly collinear; a unit ridge penalty (on standardised features) keeps
+    the steps stable.
+    """
     data = windows.select(_flat().alias("features"),
                           *[F.col("y")[h].cast("double").alias(f"y{h + 1}") for h in range(horizon)]).cache()
 
