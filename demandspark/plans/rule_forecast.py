@@ -367,13 +367,16 @@ def recency_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parameter_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planners' SKU growth sheet cast to typed columns."""
-    return cast_sheet(read_table(spark, tables_dir, "sku_growth"), "sku_growth")
+    """Planners' SKU growth sheet read as text, cast to typed columns and written
+    as the typed table (replaced on each load)."""
+    typed = cast_sheet(read_table(spark, tables_dir, "sku_growth"), "sku_growth")
+    return sinks.replace_table(typed, table_stage(spark, tables_dir, "parameters", "sku_growth"), None)
 
 
 def expand_dated_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth rules expanded to one value per warehouse, SKU and day."""
-    return overrides.expand_dated_rules(parameter_load_job(spark, tables_dir), ["wh_code", "sku"])
+    typed = cast_sheet(read_table(spark, tables_dir, "sku_growth"), "sku_growth")
+    return overrides.expand_dated_rules(typed, ["wh_code", "sku"])
 
 
 def zone_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
