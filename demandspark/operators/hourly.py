@@ -45,14 +45,17 @@ def hourly_orders(orders: DataFrame, ts_col: str = "order_ts") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("order_count")))
 
 
-def date_hour_slots(start: dt.date, end: dt.date) -> Column:
-    """Array of every hour from ``start`` 00:00 through ``end`` 00:00 inclusive."""
+def date_hour_slots(start: dt.date, end: dt.date, inclusive_end: bool = True) -> Column:
+    """Array of every hour from ``start`` 00:00 through ``end`` 00:00 (inclusive),
+    or up to the hour before ``end`` 00:00 with ``inclusive_end=False``."""
+    last = dt.datetime.combine(end, dt.time())
+    if not inclusive_end:
+        last -= dt.timedelta(hours=1)
     return F.sequence(F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"),
-                      F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"),
-                      F.expr("INTERVAL 1 HOUR"))
+                      F.lit(last).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
 
 
-def dense_time_grid(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def dense_time_grid(counts: DataFrame, start: dt.date, end: dt.date, inclusive_end: bool = True) -> DataFrame:
     """Zero-filled hourly counts for every observed (wh_id, polygon_id).
 
     Each observed series is expanded into all hour slots of the range with a
@@ -63,7 +66,7 @@ def dense_time_grid(counts: DataFrame, start: dt.date, end: dt.date) -> DataFram
     """
     series = counts.select(*SERIES_KEYS).distinct()
     zeros = (series
-             .select(*SERIES_KEYS, F.explode(date_hour_slots(start, end)).alias("slot"))
+             .select(*SERIES_KEYS, F.explode(date_hour_slots(start, end, inclusive_end)).alias("slot"))
              .select(*SERIES_KEYS, F.to_date("slot").alias("local_date"),
                      F.hour("slot").cast("int").alias("local_hour"), F.lit(0).cast("long").alias("order_count")))
     return (counts.select(*SERIES_KEYS, "local_date", "local_hour", "order_count")
@@ -73,10 +76,12 @@ def dense_time_grid(counts: DataFrame, start: dt.date, end: dt.date) -> DataFram
             .agg(F.sum("order_count").alias("order_count")))
 
 
-def hour_features(df: DataFrame, date_col: str = "local_date", hour_col: str = "local_hour") -> DataFrame:
-    """Weekend flag (Saturday, Sunday) and the hour on the unit circle."""
+def hour_features(df: DataFrame, date_col: str = "local_date", hour_col: str = "local_hour",
+                  weekend_days: tuple[int, ...] = (5, 6)) -> DataFrame:
+    """Weekend flag (``weekend_days``, Monday 0; Saturday and Sunday by default)
+    and the hour on the unit circle."""
     angle = F.lit(2.0 * 3.141592653589793) * F.col(hour_col) / F.lit(24.0)
-    return (df.withColumn("is_weekend", F.dayofweek(date_col).isin(1, 7))
+    return (df.withColumn("is_weekend", F.weekday(date_col).isin(*weekend_days))
               .withColumn("hour_sin", F.sin(angle))
               .withColumn("hour_cos", F.cos(angle)))
 
@@ -97,7 +102,7 @@ def lag_columns(df: DataFrame, target: str, lags: list[int], keys: list[str], or
 
 
 def hourly_features(zone_sales: DataFrame, start_date: dt.date, end_date: dt.date,
-                    lags: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                    lags: tuple[int, ...] = (1, 2, 3), inclusive_end: bool = True) -> DataFrame:
     """Dense hourly order counts with calendar and lag features.
 
     Orders are the rows with ``start_date 00:00 <= ts < end_date 00:00``; the
@@ -107,7 +112,7 @@ def hourly_features(zone_sales: DataFrame, start_date: dt.date, end_date: dt.dat
     start = dt.datetime.combine(start_date, dt.time())
     end = dt.datetime.combine(end_date, dt.time())
     counts = hourly_orders(orders_in_range(zone_sales, start, end))
-    dense = dense_time_grid(counts, start_date, end_date)
+    dense = dense_time_grid(counts, start_date, end_date, inclusive_end)
     featured = hour_features(dense)
     out = lag_columns(featured, "order_count", list(lags), SERIES_KEYS, ["local_date", "local_hour"], fill=0)
     return out.select("wh_id", "polygon_id", "local_date", "local_hour", "order_count", "is_weekend",

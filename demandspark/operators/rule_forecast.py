@@ -63,13 +63,19 @@ def availability_uplift(history: DataFrame, equations: DataFrame) -> DataFrame:
     return j.withColumn("init_fc", poly).withColumn("fc", fc).drop("x6", "x5", "x4", "x3", "x2", "x", "a")
 
 
-def weekday_factor(rows: DataFrame, factors: DataFrame) -> DataFrame:
-    """Adds ``tf``: warehouse factor, else country factor, capped at 2.5 (no floor)."""
+def weekday_factor(rows: DataFrame, factors: DataFrame, default: float | None = None) -> DataFrame:
+    """Adds ``tf``: warehouse factor, else country factor, capped at 2.5 (no floor).
+
+    Without a factor the day's forecast is NULL and its weight is not
+    redistributed; ``default`` fills such gaps instead when given.
+    """
     f = factors.select("country_code", "category", "wh_code", "fdow", "dow",
                        F.coalesce(F.col("tf_ds"), F.col("tf_cc")).alias("_tf"))
     j = rows.withColumn("dow", F.dayofweek("date_")).join(
         f, ["country_code", "category", "wh_code", "fdow", "dow"], "left")
-    return j.withColumn("tf", F.when(F.col("_tf") >= TF_CAP, F.lit(TF_CAP)).otherwise(F.col("_tf"))).drop("_tf")
+    tf = F.col("_tf") if default is None else F.coalesce(F.col("_tf"), F.lit(float(default)))
+    return j.withColumn("_tf", tf) \
+        .withColumn("tf", F.when(F.col("_tf") >= TF_CAP, F.lit(TF_CAP)).otherwise(F.col("_tf"))).drop("_tf")
 
 
 def baseline_demand(rows: DataFrame) -> DataFrame:

@@ -39,3 +39,25 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001):
     expected = zs.where(F.col("wh_id").isNotNull() & F.col("geo_id").isNotNull()).count()
     assert total == expected
     assert got.groupBy("wh_id", "geo_id", "window_start").count().where("count > 1").count() == 0
+
+
+def test_daily_units_restart_counts_each_unit_once(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "items")
+    items = read_table(spark, sf001, "order_items")
+    headers = read_table(spark, sf001, "order_headers")
+    # every part repeats a slice of the items, so copies arrive in different batches
+    for part in range(3):
+        items.where(F.abs(F.xxhash64("item_nr")) % 3 != part).write.mode("overwrite") \
+            .parquet(os.path.join(src, f"p{part}"))
+    sink, cp = os.path.join(work, "sink"), os.path.join(work, "cp")
+    pattern = os.path.join(src, "p*")
+    q = orders.start_daily_units(spark, pattern, headers, sink, cp, files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    q = orders.start_daily_units(spark, pattern, headers, sink, cp, files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in orders.daily_units_result(spark, sink).collect())
+    want = sorted(tuple(r) for r in orders.daily_unit_counts(items, headers).collect())
+    assert got == want and len(got) > 0
