@@ -14,6 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced to ~128 MB at run time; a partition more
+    # than 5x the median (and over 256 MB) is split by the skew-join rule.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,6 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "demandspark",
 
     The session time zone is UTC: every timestamp in the inputs is a wall-clock
     value without zone, and local times are derived by adding fixed offsets.
+    On a cluster, set ``shuffle_partitions`` to a few times the total cores
+    (or to input size / 128 MB, whichever is larger); adaptive execution then
+    coalesces small partitions and splits skewed ones.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
