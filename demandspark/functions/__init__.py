@@ -6,6 +6,7 @@ from demandspark.functions.columns import (
     add_hours,
     iso_week,
     local_time,
+    ntz,
     parse_date_text,
     parse_decimal_text,
     parse_int_text,
@@ -15,5 +16,5 @@ from demandspark.functions.columns import (
     weekday_mon0,
 )
 
-__all__ = ["ORDER_OFFSETS", "SNAPSHOT_OFFSETS", "add_hours", "iso_week", "local_time", "parse_date_text",
+__all__ = ["ORDER_OFFSETS", "SNAPSHOT_OFFSETS", "add_hours", "iso_week", "local_time", "ntz", "parse_date_text",
            "parse_decimal_text", "parse_int_text", "round_half_away", "safe_div", "title_label", "weekday_mon0"]

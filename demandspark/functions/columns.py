@@ -3,6 +3,8 @@ whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ def round_half_away(col: Column | str, digits: int = 0) -> Column:
     return (F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5 + 1e-9)) / F.lit(scale)).cast("double")
 
 
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``) from a date or datetime,
+    independent of the session and process time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """Division that is NULL when the divisor is 0 or NULL."""
     return F.when(den != 0, num / den)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandspark.functions import safe_div
+from demandspark.functions import ntz, safe_div
 
 SERIES_KEYS = ["wh_id", "polygon_id"]
 
@@ -26,7 +26,7 @@ def orders_in_range(zone_sales: DataFrame, start: dt.datetime, end: dt.datetime)
     """
     ts = F.col("order_created_ts")
     return (zone_sales
-            .where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+            .where((ts >= ntz(start)) & (ts < ntz(end)))
             .select(ts.alias("order_ts"), "wh_id", F.col("geo_id").alias("polygon_id")))
 
 
@@ -51,8 +51,7 @@ def date_hour_slots(start: dt.date, end: dt.date, inclusive_end: bool = True) ->
     last = dt.datetime.combine(end, dt.time())
     if not inclusive_end:
         last -= dt.timedelta(hours=1)
-    return F.sequence(F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"),
-                      F.lit(last).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    return F.sequence(ntz(start), ntz(last), F.expr("INTERVAL 1 HOUR"))
 
 
 def dense_time_grid(counts: DataFrame, start: dt.date, end: dt.date, inclusive_end: bool = True) -> DataFrame:

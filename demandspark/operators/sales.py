@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandspark.functions import ORDER_OFFSETS, local_time, round_half_away, safe_div
+from demandspark.functions import ntz, ORDER_OFFSETS, local_time, round_half_away, safe_div
 from demandspark.operators.geo import assign_points
 
 MARKETS = ("ae", "sa")
@@ -48,7 +48,7 @@ def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets
     code, version = split_address_key()
     return (headers
             .where((F.col("status") == status) & F.col("country_code").isin(*markets)
-                   & (created >= F.lit(start).cast("timestamp_ntz")) & (created < F.lit(end).cast("timestamp_ntz")))
+                   & (created >= ntz(start)) & (created < ntz(end)))
             .select("order_id", "order_nr", "country_code", local.alias("local_ts"), code, version)
             .where((F.to_date("local_ts") >= F.lit(first_day)) & (F.to_date("local_ts") <= F.lit(as_of - dt.timedelta(days=1))))
             .dropDuplicates(["order_id"]))

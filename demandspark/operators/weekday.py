@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandspark.functions import round_half_away, safe_div
+from demandspark.functions import ntz, round_half_away, safe_div
 
 LOST_DEMAND = 0.85
 
@@ -83,4 +83,4 @@ def weekday_normalization(profile: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return j.select("country_code", "category", "fdow", "dow", "wh_code", "ft_ds", "dt_ds", "ft_cc", "dt_cc",
                     "fa_ds", "da_ds", "fa_cc", "da_cc", r("ft_ds", "dt_ds").alias("tf_ds"),
                     r("fa_ds", "da_ds").alias("af_ds"), r("ft_cc", "dt_cc").alias("tf_cc"),
-                    r("fa_cc", "da_cc").alias("af_cc"), F.lit(run_ts).cast("timestamp_ntz").alias("updated_at"))
+                    r("fa_cc", "da_cc").alias("af_cc"), ntz(run_ts).alias("updated_at"))

@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandspark.functions import ntz
+
 from demandspark.operators import availability, catalog, overrides, rule_forecast, sales, weekday
 from demandspark.session import input_key, stage_path
 from demandspark.sources import sinks
@@ -111,7 +113,7 @@ def forecast_base(snapshots: DataFrame, units: DataFrame, as_of: dt.date = AS_OF
                     F.coalesce("units_promo", z).alias("units_promo"), "promo_asp",
                     F.coalesce("units_event", z).alias("units_event"), "event_asp",
                     F.coalesce("tot_orders", z).alias("tot_orders"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("updated_at"))
+                    ntz(run_ts).alias("updated_at"))
 
 
 def daily_model_base(snapshots: DataFrame, o: OrderInputs, mapping: DataFrame, market: str,
@@ -128,7 +130,7 @@ def daily_model_base(snapshots: DataFrame, o: OrderInputs, mapping: DataFrame, m
     return j.select("country_code", "wh_code", "sku", "category", "date_", "is_available", "tot_available",
                     F.coalesce(F.col("_u"), F.lit(0).cast("bigint")).alias("units_sold"),
                     F.coalesce("_asp", "asp").alias("avg_selling_price"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("last_updated_at"))
+                    ntz(run_ts).alias("last_updated_at"))
 
 
 # ---------------------------------------------------------------- category base
@@ -164,7 +166,7 @@ def category_base(base_rows: DataFrame, subcategories: DataFrame, as_of: dt.date
     tiers = sku_tiers(base_rows).select("country_code", "sku", "sku_tier")
     j = base_rows.join(tiers, ["country_code", "sku"], "left").join(subcategories, ["country_code", "sku"], "left")
     return (j.withColumn("sku_tier", F.coalesce("sku_tier", F.lit("bottom")))
-            .withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz"))
+            .withColumn("updated_at", ntz(run_ts))
             .select(*CATEGORY_BASE_COLUMNS).distinct())
 
 
@@ -208,7 +210,7 @@ def typed_parameters(text_sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def final_forecast(log: DataFrame, params: RuleParameters, as_of: dt.date = AS_OF,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     out = overrides.final_forecast(log, params.sku_growth, params.category_growth, params.demand_mapping, as_of)
-    return out.withColumn("updated_at", F.lit(run_ts or default_run_ts(as_of)).cast("timestamp_ntz"))
+    return out.withColumn("updated_at", ntz(run_ts or default_run_ts(as_of)))
 
 
 def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mapping: DataFrame,
@@ -258,7 +260,7 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
                                          as_of)
         sinks.append_run(final, forecast_log, run_ts)
         spark.range(1).write.mode("overwrite").parquet(final_marker)
-    return sinks.read_log(spark, forecast_log).where(F.col("updated_at") == F.lit(run_ts).cast("timestamp_ntz"))
+    return sinks.read_log(spark, forecast_log).where(F.col("updated_at") == ntz(run_ts))
 
 
 # ---------------------------------------------------------------- jobs over a table folder

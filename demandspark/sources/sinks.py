@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandspark.functions import ntz
+
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "date_",
                   cluster_by: list[str] | None = None) -> DataFrame:
@@ -53,7 +55,7 @@ def append_run(df: DataFrame, path: str, run_ts) -> DataFrame:
     """
     spark = df.sparkSession
     stamp = run_ts.strftime("%Y%m%dT%H%M%S%f")
-    stamped = df.withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz"))
+    stamped = df.withColumn("updated_at", ntz(run_ts))
     run_path = os.path.join(path, f"run={stamp}")
     stamped.write.mode("overwrite").parquet(run_path)
     return spark.read.schema(stamped.schema).parquet(run_path)

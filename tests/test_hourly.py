@@ -52,3 +52,16 @@ def test_plan_has_no_python_udf_or_cartesian(spark, sf001):
     plan = hourly.hourly_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = hourly.hourly_orders(spark, sf001).collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        inside = hourly.orders_in_range(spark, sf001).count()
+        after = hourly.hourly_orders(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(before) == sorted(after)
+    assert inside == hourly.orders_in_range(spark, sf001).count()
