@@ -142,9 +142,11 @@ def rolling_exprs(target: str = "sales", windows=ROLL_WINDOWS, min_periods: int
             var = (s2 - s1 * s1 / n) / (n - 1)
             out["std"].append(F.when(enough, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"{target}_roll_std_{width}"))
         if "min" in out:
-            out["min"].append(F.when(enough, _block_extreme(width, shift, "min", keys)).alias(f"{target}_roll_min_{width}"))
+            low = _block_extreme(width, shift, "min", keys)
+            out["min"].append(F.when(enough, low).alias(f"{target}_roll_min_{width}"))
         if "max" in out:
-            out["max"].append(F.when(enough, _block_extreme(width, shift, "max", keys)).alias(f"{target}_roll_max_{width}"))
+            high = _block_extreme(width, shift, "max", keys)
+            out["max"].append(F.when(enough, high).alias(f"{target}_roll_max_{width}"))
     return [c for s in stats for c in out[s]]
 
 

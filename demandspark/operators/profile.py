@@ -37,7 +37,8 @@ def table_summary(raw: DataFrame) -> DataFrame:
                           F.percentile(x, 0.25).alias("p25"), F.percentile(x, 0.5).alias("p50"),
                           F.percentile(x, 0.75).alias("p75"), F.max(x).alias("max"))
             parts.append(agg.select(F.lit(name).alias("column_name"), F.lit(tname).alias("data_type"), "*",
-                                    F.lit(None).cast("bigint").alias("n_unique"), F.lit(None).cast("string").alias("top"),
+                                    F.lit(None).cast("bigint").alias("n_unique"),
+                                    F.lit(None).cast("string").alias("top"),
                                     F.lit(None).cast("bigint").alias("freq"), F.lit(None).cast("string").alias("first"),
                                     F.lit(None).cast("string").alias("last")))
         else:
@@ -135,7 +136,8 @@ def histogram(panel: DataFrame, bins: int = 30) -> DataFrame:
         .select("column_name", F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")),
                                        F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.select("column_name", "total", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = rng.select("column_name", "total", "lo", "width",
+                      F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, ["column_name", "bin"], "left")
             .select("column_name", "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("lower"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("upper"),

@@ -50,7 +50,7 @@ def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets
             .where((F.col("status") == status) & F.col("country_code").isin(*markets)
                    & (created >= ntz(start)) & (created < ntz(end)))
             .select("order_id", "order_nr", "country_code", local.alias("local_ts"), code, version)
-            .where((F.to_date("local_ts") >= F.lit(first_day)) & (F.to_date("local_ts") <= F.lit(as_of - dt.timedelta(days=1))))
+            .where(F.to_date("local_ts").between(F.lit(first_day), F.lit(as_of - dt.timedelta(days=1))))
             .dropDuplicates(["order_id"]))
 
 

@@ -140,7 +140,8 @@ def category_base_rows(fb: DataFrame, mapping: DataFrame, category: str = CATEGO
     """Forecast-base rows of the category's SKUs over the last ``days`` days."""
     skus = catalog.skus_in_category(mapping, category)
     rows = fb.where(F.col("country_code").isin(*markets)
-                    & F.col("date_").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of - dt.timedelta(days=1)))
+                    & F.col("date_").between(F.lit(as_of - dt.timedelta(days=days)),
+                                             F.lit(as_of - dt.timedelta(days=1)))
                     & ~F.col("date_").isin(*[F.lit(d) for d in blackout_dates]))
     rows = rows.join(skus, ["country_code", "sku"], "left_semi")
     zero = F.lit(0.0)
