@@ -8,13 +8,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandspark.llm import decontaminate, line_dedup, packing, simhash, vector_search
+from demandspark.llm import (decontaminate, language, licenses, line_dedup, packing, personal_data, simhash,
+                             vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every web page: (doc_id, page_id, lang, confidence).
+
+    A page's host and the language its markup declares are its own; a
+    document's are its source and its label.
+    """
+    docs, pages = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "pages")
+    none = F.lit(None).cast("long")
+    visible = F.regexp_replace("html", r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
+    records = docs.select("doc_id", none.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")).unionByName(
+        pages.select(none.alias("doc_id"), "page_id", visible.alias("text"),
+                     F.regexp_extract("html", r"<html[^>]*\slang=[\"']?([A-Za-z]+)", 1).alias("declared"),
+                     F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1).alias("host")))
+    return language.identify(records, language.fit(docs))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best inner products for every twentieth vector, to find related texts."""
     return vector_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
@@ -25,6 +42,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_table(spark, tables_dir, "documents"))
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in documents, how much of each is there and where."""
+    return licenses.scan(_table(spark, tables_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the place and the similarity."""
     return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
@@ -40,3 +62,14 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents have, and how many went."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each kind is in standard
+    form, the SHA-256 of those spans, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal_data.find(docs, personal_data.fit(docs))
+    count = lambda kind: F.size(F.filter("patterned", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.KINDS),
+                        F.sha2(personal_data.span_text(F.col("patterned")), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
