@@ -39,6 +39,7 @@ class TextModel:
 def _trigrams(blob: bytes) -> np.ndarray:
     """Bucket of the trigram at each byte, all that is no letter being one character."""
     x = LETTERS[np.frombuffer(blob, np.uint8)].astype(np.uint32)
+    x[(x >= ord("0")) & (x <= ord("9"))] = 0
     x = np.concatenate([x, np.zeros(2, np.uint32)])
     mixed = x[:-2] * np.uint32(0x9E3779B1) + x[1:-1] * np.uint32(0x85EBCA6B) + x[2:] * np.uint32(0xC2B2AE35)
     mixed ^= mixed >> np.uint32(15)
