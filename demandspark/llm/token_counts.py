@@ -56,13 +56,14 @@ def count_tokens(spark: SparkSession, files: str, separator: int, width: int = 2
     blocks = (sizes.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block))))
               .select("file", "block", F.least(F.lit(block), F.col("size") - F.col("block") * block).alias("tokens"))
               .repartition("file", "block"))
-    found = durable(blocks.mapInPandas(
-        lambda b: _scan(b, separator, width, block), "file string, block long, doc long, start long, end long, separators long"))
+    found = blocks.mapInPandas(
+        lambda b: _scan(b, separator, width, block), "file string, block long, doc long, start long, end long, separators long")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = found.where("doc is null").select(
+    # One row for each block is kept; the documents inside come from a second, cheap scan.
+    ends = durable(found.where("doc is null").select(
         "file", "block", F.col("start").alias("first"), F.col("end").alias("last"), "separators",
         F.coalesce(F.sum("separators").over(before), F.lit(0)).alias("earlier"),
-        (F.coalesce(F.last("end", ignorenulls=True).over(before), F.lit(-1)) + 1).alias("open"))
+        (F.coalesce(F.last("end", ignorenulls=True).over(before), F.lit(-1)) + 1).alias("open")))
     inside = (found.where("doc is not null").join(ends.select("file", "block", "earlier"), ["file", "block"])
               .select("file", (F.col("earlier") + F.col("doc")).alias("doc"), "start", (F.col("end") - F.col("start")).alias("tokens"),
                       F.lit(True).alias("closed")))
