@@ -61,16 +61,20 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
 
 def threads(links: DataFrame) -> DataFrame:
     """(conv, turn, parent, thread, depth): the message at the top of each linked
-    message's replies and its distance.  Each pass doubles the steps made."""
-    now = durable(links.select("conv", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        above = now.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("depth").alias("more"))
-        step = durable(now.join(above, ["conv", "thread"], "left"))
-        moved = step.where("further is not null").limit(1).count()
-        now = step.select("conv", "turn", "parent", F.coalesce("further", "thread").alias("thread"),
-                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if not moved:
-            return now
+    message's replies and its distance.
+
+    Each pass doubles the steps made; messages that have reached the top take
+    no part in the next.
+    """
+    now = durable(links.select("conv", "turn", "parent", F.col("parent").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
+    while now.where("open").limit(1).count():
+        above = now.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("depth").alias("more"),
+                           F.col("open").alias("goes_on"))
+        moved = now.where("open").join(above, ["conv", "thread"], "left").select(
+            "conv", "turn", "parent", F.coalesce("further", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("goes_on", F.lit(False)).alias("open"))
+        now = durable(now.where("not open").unionByName(moved))
+    return now.drop("open")
 
 
 def reply_ordered(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
