@@ -37,14 +37,16 @@ class TextModel:
 
 
 def _trigrams(blob: bytes) -> np.ndarray:
-    """Bucket of the trigram at each byte, all that is no letter being one character."""
-    x = LETTERS[np.frombuffer(blob, np.uint8)].astype(np.uint32)
+    """Bucket of the trigram at each letter, -1 at other bytes; all that is no
+    letter is one character."""
+    x = LETTERS[np.frombuffer(blob + b"  ", np.uint8)].astype(np.uint32)
     x[(x >= ord("0")) & (x <= ord("9"))] = 0
-    x = np.concatenate([x, np.zeros(2, np.uint32)])
-    mixed = x[:-2] * np.uint32(0x9E3779B1) + x[1:-1] * np.uint32(0x85EBCA6B) + x[2:] * np.uint32(0xC2B2AE35)
+    first, second = x[:-2], x[1:-1]
+    third = x[2:] * (second > 0)  # never on to the next word, which may be another text's
+    mixed = first * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA6B) + third * np.uint32(0xC2B2AE35)
     mixed ^= mixed >> np.uint32(15)
     bucket = (mixed * np.uint32(0x2C1B3C6D) >> np.uint32(17)).astype(np.int32)
-    bucket[(x[:-2] == 0) & (x[1:-1] == 0)] = -1  # nothing but separators
+    bucket[first == 0] = -1
     return bucket
 
 
