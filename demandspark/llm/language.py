@@ -102,10 +102,16 @@ def text_evidence(records: DataFrame, model: TextModel) -> DataFrame:
     return records.withColumn("text", F.col("text").cast("binary")).mapInArrow(score, schema)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often it comes up."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shares(logs: Column) -> Column:
     """Probabilities from logarithms, the largest first taken off."""
-    odds = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, y: a + y))
+    odds = lambda l: F.transform(l, lambda x: F.exp(x - F.array_max(l)))
+    part = lambda o: F.transform(o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda a, y: a + y))
+    return _bound(logs, lambda l: _bound(odds(l), part))
 
 
 def identify(records: DataFrame, model: TextModel, least: float = 0.5) -> DataFrame:
@@ -127,7 +133,8 @@ def identify(records: DataFrame, model: TextModel, least: float = 0.5) -> DataFr
     total = lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)
 
     def prior(own: Column, above: Column) -> Column:
-        return F.transform(own, lambda x, i: (x + BORROWED * F.get(above, i)) / (total(own) + BORROWED))
+        return _bound(F.struct(own.alias("own"), above.alias("above")), lambda p: F.transform(
+            p["own"], lambda x, i: (x + BORROWED * F.get(p["above"], i)) / (total(p["own"]) + BORROWED)))
 
     # Each level sums the one below, so only the hosts are counted over all rows.
     hosts = (scored.groupBy("host").agg(sums("alone").alias("h"))
