@@ -69,15 +69,20 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def strip_space(col: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"^\s+|\s+\z", "")
+
+
 def parse_decimal_text(col: Column) -> Column:
     """A plain decimal after trimming ('1.30', '-0.5', '2'); anything else is NULL."""
-    t = F.trim(col)
+    t = strip_space(col)
     return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
 
 
 def parse_int_text(col: Column) -> Column:
     """A whole number after trimming; anything else is NULL."""
-    t = F.trim(col)
+    t = strip_space(col)
     return F.when(t.rlike(_INT_TEXT), t.try_cast("int"))
 
 
@@ -91,5 +96,5 @@ def title_label(col: Column) -> Column:
     space-separated word starts upper case, the rest lower case.  Leading
     spaces stay."""
     words = F.split(F.lower(F.regexp_replace(col, "_", " ")), " ", -1)
-    capital = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 20)))
+    capital = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, F.lit(2), F.length(w))))
     return F.array_join(capital, " ")

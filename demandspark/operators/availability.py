@@ -58,11 +58,10 @@ def weighted_availability(recent: DataFrame, hour_weights: DataFrame) -> DataFra
     """Demand-weighted in-stock share per (country_code, wh_code, date_, sku), 4 dp.
 
     Whole day, 6-23 and 6-20.  Snapshots whose hour has no weight still make
-    the key appear but add nothing to the sums.  The hour-weight table has at
-    most 24 rows per warehouse, so it is broadcast.
+    the key appear but add nothing to the sums.
     """
     hw = hour_weights.select("wh_code", "hour_", "hw")
-    j = recent.join(F.broadcast(hw), ["wh_code", "hour_"], "left")
+    j = recent.join(hw, ["wh_code", "hour_"], "left")
     h, a, w = F.col("hour_"), F.col("is_available"), F.col("hw")
 
     def ratio(cond):

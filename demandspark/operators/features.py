@@ -140,7 +140,9 @@ def rolling_exprs(target: str = "sales", windows=ROLL_WINDOWS, min_periods: int
             out["mean"].append(F.when(enough, s1 / n).alias(f"{target}_roll_mean_{width}"))
         if "std" in out:
             var = (s2 - s1 * s1 / n) / (n - 1)
-            out["std"].append(F.when(enough, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"{target}_roll_std_{width}"))
+            # What remains of a constant series is rounding of the running sums.
+            var = F.when(var > 1e-12 * s2 / n, var).otherwise(0.0)
+            out["std"].append(F.when(enough, F.sqrt(var)).alias(f"{target}_roll_std_{width}"))
         if "min" in out:
             low = _block_extreme(width, shift, "min", keys)
             out["min"].append(F.when(enough, low).alias(f"{target}_roll_min_{width}"))

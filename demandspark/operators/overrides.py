@@ -40,10 +40,16 @@ def weighted_forecast(rows: DataFrame) -> DataFrame:
         round_half_away(F.sum(F.col("corr_els_fps") * wt), 2).alias("fps"))
 
 
-def expand_dated_rules(rules: DataFrame, keys: list[str], value: str = "growth_factor") -> DataFrame:
+def expand_dated_rules(rules: DataFrame, keys: list[str], value: str = "growth_factor",
+                       horizon: tuple | None = None) -> DataFrame:
     """One row per key and day covered by a valid rule; highest rule_seq wins,
     ties to the larger value with NULL last.  Reversed or incomplete rules
-    give no rows."""
+    give no rows.  ``horizon`` (first and last day) leaves out all other days
+    before they are expanded."""
+    if horizon:
+        first, last = (F.lit(day).cast("date") for day in horizon)
+        rules = (rules.withColumn("start_date", F.when(F.col("start_date").isNotNull(), F.greatest("start_date", first)))
+                 .withColumn("end_date", F.when(F.col("end_date").isNotNull(), F.least("end_date", last))))
     valid = rules.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                         & F.col("rule_seq").isNotNull() & (F.col("end_date") >= F.col("start_date")))
     days = valid.withColumn("fdate_", F.explode(F.sequence("start_date", "end_date")))
@@ -53,12 +59,17 @@ def expand_dated_rules(rules: DataFrame, keys: list[str], value: str = "growth_f
     return best.select(*keys, "fdate_", F.col("_w")["v"].alias(value), F.col("_w")["s"].alias("rule_seq"))
 
 
-def growth_overrides(forecast: DataFrame, sku_rules: DataFrame, category_rules: DataFrame) -> DataFrame:
-    """fps × warehouse-SKU factor × warehouse-category factor, 2 dp; absent factors are 1."""
-    g1 = expand_dated_rules(sku_rules, ["wh_code", "sku"]).select("wh_code", "sku", "fdate_",
+def growth_overrides(forecast: DataFrame, sku_rules: DataFrame, category_rules: DataFrame,
+                     horizon: tuple | None = None) -> DataFrame:
+    """fps × warehouse-SKU factor × warehouse-category factor, 2 dp; absent factors are 1.
+
+    ``horizon``: first and last day of the forecast, so that long rules are
+    expanded for these days only.
+    """
+    g1 = expand_dated_rules(sku_rules, ["wh_code", "sku"], horizon=horizon).select("wh_code", "sku", "fdate_",
                                                                   F.col("growth_factor").alias("_g1"))
     trimmed = category_rules.withColumn("wh_code", F.trim("wh_code")).withColumn("category", F.trim("category"))
-    g2 = expand_dated_rules(trimmed, ["wh_code", "category"]).select("wh_code", "category", "fdate_",
+    g2 = expand_dated_rules(trimmed, ["wh_code", "category"], horizon=horizon).select("wh_code", "category", "fdate_",
                                                                      F.col("growth_factor").alias("_g2"))
     j = forecast.join(g1, ["wh_code", "sku", "fdate_"], "left").join(g2, ["wh_code", "category", "fdate_"], "left")
     gf1 = F.coalesce(F.col("_g1"), F.lit(1.0))
@@ -67,14 +78,16 @@ def growth_overrides(forecast: DataFrame, sku_rules: DataFrame, category_rules:
                     round_half_away(F.col("fps") * gf1 * gf2, 2).alias("fps"), gf1.alias("gf1"), gf2.alias("gf2"))
 
 
-def demand_transfer(forecast: DataFrame, mapping: DataFrame) -> DataFrame:
+def demand_transfer(forecast: DataFrame, mapping: DataFrame, horizon: tuple | None = None) -> DataFrame:
     """Move shares of a parent SKU's forecast to its children, one hop.
 
     Children receive round(fps·share, 2) as new rows copying the parent's
     columns with ``source_sku`` = parent; the parent keeps fps − Σ moved.
-    Moved demand is not moved again, so the total is conserved.
+    Moved demand is not moved again, so the total is conserved.  A winning
+    rule without a share moves nothing and adds no row.  ``horizon`` is as in
+    ``growth_overrides``.
     """
-    rules = expand_dated_rules(mapping, ["wh_code", "parent_sku", "child_sku"], "demand_shift_perc") \
+    rules = expand_dated_rules(mapping, ["wh_code", "parent_sku", "child_sku"], "demand_shift_perc", horizon) \
         .where(F.col("demand_shift_perc").isNotNull()) \
         .select("wh_code", F.col("parent_sku").alias("sku"), "child_sku", "fdate_",
                 F.col("demand_shift_perc").alias("share"))
@@ -95,5 +108,6 @@ def final_forecast(log: DataFrame, sku_rules: DataFrame, category_rules: DataFra
                    as_of: dt.date, horizon_days: int = 2) -> DataFrame:
     """Newest run → weighted forecast → growth rules → demand transfers."""
     combined = weighted_forecast(latest_run(log, as_of, horizon_days))
-    grown = growth_overrides(combined, sku_rules, category_rules)
-    return demand_transfer(grown, mapping)
+    days = as_of + dt.timedelta(days=1), as_of + dt.timedelta(days=horizon_days)
+    grown = growth_overrides(combined, sku_rules, category_rules, days)
+    return demand_transfer(grown, mapping, days)

@@ -171,7 +171,7 @@ def box_statistics(panel: DataFrame) -> DataFrame:
     fences = q.select("level", "_g", (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
                       (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
     x = F.col("sales")
-    w = (long.join(F.broadcast(fences), ["level", "_g"], "inner")
+    w = (long.join(fences, ["level", "_g"], "inner")
          .groupBy("level", "_g")
          .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
               F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
@@ -197,18 +197,20 @@ def grouped_statistics(panel: DataFrame) -> DataFrame:
 
 
 def skew_kurtosis(panel: DataFrame) -> DataFrame:
-    """Bias-corrected skewness and excess kurtosis of sales and log sales."""
+    """Bias-corrected skewness and excess kurtosis of sales and log sales; NULL
+    when all values are equal."""
     long = _stack(panel, [("sales", F.col("sales")), ("log_sales", F.log1p(F.col("sales")))]) \
         .where(F.col("value").isNotNull())
     m = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("_m"))
     dev = long.join(F.broadcast(m), "column_name").withColumn("_d", F.col("value") - F.col("_m"))
     mom = dev.groupBy("column_name").agg(F.first("n").alias("n"), F.avg(F.pow("_d", 2)).alias("m2"),
-                                         F.avg(F.pow("_d", 3)).alias("m3"), F.avg(F.pow("_d", 4)).alias("m4"))
+                                         F.avg(F.pow("_d", 3)).alias("m3"), F.avg(F.pow("_d", 4)).alias("m4"),
+                                         (F.min("value") != F.max("value")).alias("_varies"))
     n, m2, m3, m4 = F.col("n").cast("double"), F.col("m2"), F.col("m3"), F.col("m4")
     g1 = m3 / F.pow(m2, 1.5)
     g2 = m4 / (m2 * m2) - 3
-    skew = F.when((F.col("n") >= 3) & (m2 != 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when((F.col("n") >= 4) & (m2 != 0), ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    skew = F.when((F.col("n") >= 3) & F.col("_varies"), g1 * F.sqrt(n * (n - 1)) / (n - 2))
+    kurt = F.when((F.col("n") >= 4) & F.col("_varies"), ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
     return mom.select("column_name", F.col("n").cast("bigint").alias("n"), skew.alias("skewness"),
                       kurt.alias("kurtosis"))
 

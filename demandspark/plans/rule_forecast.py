@@ -25,6 +25,8 @@ from demandspark.sources.parameters import cast_sheet
 from demandspark.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
+#: How a run's time is written in the names of its folders.
+RUN_STAMP = "%Y%m%dT%H%M%S"
 CATEGORY = "Fruit & Vegetables"
 HISTORY_START = dt.date(2024, 1, 1)
 ZONE_DAYS = 125
@@ -222,21 +224,25 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
     Refreshed tables: daily facts (partitioned by date_), category base and
     weekday factors.  Logs: one step run and one forecast run per call, both
     stamped ``run_ts``.  A stage whose output for this run already exists is
-    read instead of recomputed, so a restarted run resumes at the first
-    unfinished stage.
+    read instead of recomputed.  Without ``run_ts`` an unfinished run for the
+    same day is taken up at its first unfinished stage; if there is none, a new
+    run begins now.
     """
-    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    stamp = run_ts.strftime("%Y%m%dT%H%M%S")
-    day = as_of.isoformat()
-    done = os.path.join(work_path, "runs", day, stamp)
+    runs, last_stage = os.path.join(work_path, "runs", as_of.isoformat()), "final_forecast"
+    if run_ts is None:
+        open_runs = [s for s in sinks.folder_names(spark, runs)
+                     if not sinks.is_finished(spark, os.path.join(runs, s, last_stage))]
+        run_ts = (dt.datetime.strptime(open_runs[-1], RUN_STAMP) if open_runs
+                  else dt.datetime.now().replace(microsecond=0))
+    done = os.path.join(runs, run_ts.strftime(RUN_STAMP))
 
     def stage(name: str, build, partition_by: str | None = None):
         marker = os.path.join(done, name)
         path = os.path.join(work_path, "tables", name)
-        if sinks.table_exists(spark, marker):
+        if sinks.is_finished(spark, marker):
             return sinks.read_table_at(spark, path)
         out = sinks.replace_table(build(), path, partition_by)
-        spark.range(1).write.mode("overwrite").parquet(marker)
+        sinks.mark_finished(spark, marker)
         return out
 
     units = stage("unit_sales", lambda: unit_sales(o, as_of))
@@ -250,17 +256,17 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
     step_log = os.path.join(work_path, "logs", "forecast_steps")
     forecast_log = os.path.join(work_path, "logs", "final_forecast")
     steps_marker = os.path.join(done, "forecast_steps")
-    if not sinks.table_exists(spark, steps_marker):
+    if not sinks.is_finished(spark, steps_marker):
         steps = rule_forecast.forecast_steps(cb, factors, params.step_tables(), as_of)
         sinks.append_run(steps, step_log, run_ts)
-        spark.range(1).write.mode("overwrite").parquet(steps_marker)
-    final_marker = os.path.join(done, "final_forecast")
-    if not sinks.table_exists(spark, final_marker):
+        sinks.mark_finished(spark, steps_marker)
+    final_marker = os.path.join(done, last_stage)
+    if not sinks.is_finished(spark, final_marker):
         log = sinks.read_log(spark, step_log)
         final = overrides.final_forecast(log, params.sku_growth, params.category_growth, params.demand_mapping,
                                          as_of)
         sinks.append_run(final, forecast_log, run_ts)
-        spark.range(1).write.mode("overwrite").parquet(final_marker)
+        sinks.mark_finished(spark, final_marker)
     return sinks.read_log(spark, forecast_log).where(F.col("updated_at") == ntz(run_ts))
 
 

@@ -1,6 +1,6 @@
 """Sinks: full-refresh tables partitioned by date and append-only run logs.
 
-A refresh overwrites the whole table, so a rerun for the same day leaves
+A refresh replaces the whole table, so a rerun for the same day leaves
 exactly one copy of every row.  Run logs are appended with one
 ``updated_at`` per run, each run in its own folder; readers take the newest
 run per key.
@@ -9,6 +9,7 @@ run per key.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,37 +17,73 @@ from pyspark.sql import functions as F
 from demandspark.functions import ntz
 
 
+def _pointer(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "CURRENT"))
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "date_",
                   cluster_by: list[str] | None = None) -> DataFrame:
     """Full refresh of the table at ``path``; returns the table read back.
 
+    Each refresh is a folder of its own, and a small file then names it as the
+    current one: results that still read an earlier refresh stay valid, and a
+    refresh that fails changes nothing.  Earlier refreshes are left for the
+    cluster's retention rules to remove.
+
     Rows are clustered by the partition column and sorted by it and
-    ``cluster_by`` within each file, so later filters on those keys skip
-    data.  Reading the written table back cuts the lineage for later stages.
+    ``cluster_by`` within each file, so later filters on those keys skip data;
+    adaptive execution deals a large day out to several tasks.
     """
     spark = df.sparkSession
-    out = df
+    version = uuid.uuid4().hex
+    writer = df.write
     if partition_by:
-        out = out.repartition(partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
-        out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    else:
-        out.write.mode("overwrite").parquet(path)
+        out = df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by, *(cluster_by or []))
+        writer = out.write.partitionBy(partition_by)
+    writer.parquet(os.path.join(path, version))
+    store, pointer = _pointer(spark, path)
+    stream = store.create(pointer, True)
+    stream.write(bytearray(version.encode("ascii")))
+    stream.close()
     return read_table_at(spark, path, df.schema)
 
 
 def read_table_at(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A refreshed table, columns in the order of ``schema`` when given."""
+    """The current refresh of a table, columns in the order of ``schema`` when given."""
+    store, pointer = _pointer(spark, path)
+    stream = store.open(pointer)
+    version = bytes(stream.readAllBytes()).decode("ascii")
+    stream.close()
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = reader.parquet(os.path.join(path, version))
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    """Whether a refresh of the table at ``path`` has been finished."""
+    store, pointer = _pointer(spark, path)
+    return store.exists(pointer)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Leave a mark at ``path`` that a stage of a run is finished."""
+    spark.range(1).write.mode("overwrite").parquet(path)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``mark_finished`` was called for ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if there is no such folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in store.listStatus(p)) if store.exists(p) else []
+
+
 def append_run(df: DataFrame, path: str, run_ts) -> DataFrame:
     """Append one run to a log, stamped ``updated_at = run_ts``; returns the run read back.
 
