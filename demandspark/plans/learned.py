@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandspark.operators import evaluate, features, profile
 from demandspark.sources.files import read_daily_sales
@@ -41,6 +42,18 @@ def ewm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.ewm_features(daily_sales_load(spark, tables_dir))
 
 
+def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All features of every sales row beside its log sales; the weighted means
+    of one smoothing factor are a list, one value for each lag."""
+    wide = features.daily_features(daily_sales_load(spark, tables_dir))
+    lists: dict[str, list[str]] = {}
+    for column in wide.columns:
+        if "_ewm_" in column:
+            lists.setdefault(column.rsplit("_lag_", 1)[0], []).append(column)
+    single = [c for c in wide.columns if "_ewm_" not in c]
+    return wide.select(*single, *(F.array(*columns).alias(name) for name, columns in lists.items()))
+
+
 def sequence_windows(spark: SparkSession, tables_dir: str, lookback: int = 90, horizon: int = 28) -> DataFrame:
     """Supervised 90-day input / 28-day target windows; fails when no series has one."""
     out = features.sequence_windows(daily_sales_load(spark, tables_dir), lookback, horizon)

@@ -141,3 +141,18 @@ def test_cv_folds_example_shape(spark):
                                   F.lit(1).alias("store"), F.lit(1).alias("item"), F.lit(1.0).alias("sales"))
     f0 = evaluate.cv_folds(df).where("fold = 0").first()
     assert (f0.train_end_idx, f0.valid_start_idx, f0.valid_end_idx) == (1260, 1268, 1360)
+
+
+def test_daily_features_hold_what_each_feature_job_gives(spark, sf001):
+    keys = ["date", "store", "item"]
+    table = learned.daily_features(spark, sf001)
+    lists = [c for c in table.columns if "_ewm_" in c]
+    assert len(lists) == 5 and len(table.columns) - len(keys) - 1 == 37
+    wide = {tuple(r[k] for k in keys): r for r in learned.ewm_features(spark, sf001).collect()}
+    lags = {tuple(r[k] for k in keys): r for r in learned.lag_features(spark, sf001).collect()}
+    rows = table.collect()
+    assert len(rows) == len(wide) == len(lags)
+    for r in rows:
+        key = tuple(r[k] for k in keys)
+        assert all(r[c] == [wide[key][w] for w in wide[key].__fields__ if w.startswith(f"{c}_lag_")] and len(r[c]) == 10 for c in lists)
+        assert r.sales_lag_364 == lags[key].sales_lag_364
