@@ -27,18 +27,12 @@ def attach_category(facts: DataFrame, mapping: DataFrame, default: str = "Not De
         .withColumn("category", F.coalesce(F.col("category"), F.lit(default)))
 
 
-def primary_subcategory(product_categories: DataFrame, categories: DataFrame, markets=("ae", "sa")) -> DataFrame:
+def primary_subcategory(links: DataFrame, markets=("ae", "sa")) -> DataFrame:
     """Per (country_code, sku): the sub-category name of the active catalogue
     link with the lowest id; a missing name becomes '-'."""
-    cat = categories.select("country_code", "id_category", F.col("en_name").alias("sub_category"))
-    links = product_categories.where(F.col("is_active") == 1) \
-        .select("id_product_category", "sku", "id_category")
-    joined = links.join(cat, "id_category", "left")
-    w = Window.partitionBy("country_code", "sku").orderBy("id_product_category")
-    first = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return (first.where(F.col("country_code").isin(*markets))
-            .select("country_code", "sku", F.coalesce(F.col("sub_category"), F.lit("-")).alias("sub_category"))
-            .distinct())
+    return (links.where((F.col("is_active") == 1) & F.col("country_code").isin(*markets))
+            .groupBy("country_code", "sku")
+            .agg(F.coalesce(F.min_by("en_name", "id_product_category"), F.lit("-")).alias("sub_category")))
 
 
 def sku_tiers(base: DataFrame, top: float = 0.8, mid: float = 0.9) -> DataFrame:

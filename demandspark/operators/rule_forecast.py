@@ -93,13 +93,13 @@ def price_signals(rows: DataFrame, promo_prices: DataFrame, regular_prices: Data
     """Adds bau_asp, promo_asp, future_asp, dc, pc, conv and is_elastic."""
     promo = promo_prices.select("country_code", "wh_code", "sku", F.col("dt").alias("fdate_"),
                                 F.coalesce("sale_promo_price", "promo_price").alias("promo_asp"))
-    bau = regular_prices.select("wh_code", "sku", F.col("final_price").alias("bau_asp"))
+    bau = regular_prices.select("country_code", "wh_code", "sku", F.col("final_price").alias("bau_asp"))
     els = elasticity.select("country_code", "wh_code", "sku", F.col("weekday").alias("_dayclass"),
                             F.col("demand_change").alias("_dc"), F.col("price_change").alias("_pc")).distinct()
     conv = conversion.select("country_code", "wh_code", "sku", F.col("conv").alias("_conv"))
     dayclass = F.when(F.dayofweek("date_").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
     j = (rows.join(promo, ["country_code", "wh_code", "sku", "fdate_"], "left")
-         .join(bau, ["wh_code", "sku"], "left")
+         .join(bau, ["country_code", "wh_code", "sku"], "left")
          .withColumn("_dayclass", dayclass)
          .join(els, ["country_code", "wh_code", "sku", "_dayclass"], "left")
          .join(conv, ["country_code", "wh_code", "sku"], "left"))

@@ -17,6 +17,7 @@ from demandspark.functions import ntz, ORDER_OFFSETS, local_time, round_half_awa
 from demandspark.operators.geo import assign_points
 
 MARKETS = ("ae", "sa")
+DELIVERED = "delivered"
 MISC_SCHEMA = "struct<promo_code: string, promo_support: string>"
 
 
@@ -33,9 +34,9 @@ def split_address_key(col: str = "address_key"):
     return code.alias("address_code"), version.alias("address_version")
 
 
-def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets=MARKETS,
-                 offsets=ORDER_OFFSETS, status: str = "delivered") -> DataFrame:
-    """Delivered orders of ``markets`` whose local date lies in [first_day, as_of − 1].
+def local_orders(headers: DataFrame, first_day: dt.date, last_day: dt.date, markets=MARKETS,
+                 offsets=ORDER_OFFSETS) -> DataFrame:
+    """Orders of ``markets`` in any state whose local date lies in [first_day, last_day].
 
     A loose filter on the stored UTC time (one day of slack each side) lets
     Parquet skip row groups; the exact filter is on the local date.  Header
@@ -43,17 +44,23 @@ def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets
     """
     created = F.col("created_at")
     start = dt.datetime.combine(first_day - dt.timedelta(days=1), dt.time())
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    end = dt.datetime.combine(last_day + dt.timedelta(days=2), dt.time())
     local = local_time(created, F.col("country_code"), offsets)
     code, version = split_address_key()
     return (headers
-            .where((F.col("status") == status) & F.col("country_code").isin(*markets)
-                   & (created >= ntz(start)) & (created < ntz(end)))
-            .select("order_id", "order_nr", "country_code", local.alias("local_ts"), code, version)
-            .where(F.to_date("local_ts").between(F.lit(first_day), F.lit(as_of - dt.timedelta(days=1))))
+            .where(F.col("country_code").isin(*markets) & (created >= ntz(start)) & (created < ntz(end)))
+            .select("order_id", "order_nr", "country_code", "status", local.alias("local_ts"), code, version)
+            .where(F.to_date("local_ts").between(F.lit(first_day), F.lit(last_day)))
             .dropDuplicates(["order_id"]))
 
 
+def valid_orders(headers: DataFrame, as_of: dt.date, first_day: dt.date, markets=MARKETS,
+                 offsets=ORDER_OFFSETS, status: str = DELIVERED) -> DataFrame:
+    """Delivered orders of ``markets`` whose local date lies in [first_day, as_of − 1]."""
+    return local_orders(headers.where(F.col("status") == status), first_day, as_of - dt.timedelta(days=1), markets,
+                        offsets).drop("status")
+
+
 def geocode_orders(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """(order, lat, lng) by address code and version.
 

@@ -36,7 +36,8 @@ def category_availability(base: DataFrame, sku_weights: DataFrame, as_of: dt.dat
     """
     rows = base.where(F.col("date_").between(F.lit(as_of - dt.timedelta(days=days)),
                                              F.lit(as_of - dt.timedelta(days=1))))
-    j = rows.join(sku_weights.select("wh_code", "sku", F.col("weights").alias("sw")), ["wh_code", "sku"], "left")
+    weights = sku_weights.select("country_code", "wh_code", "sku", F.col("weights").alias("sw"))
+    j = rows.join(weights, ["country_code", "wh_code", "sku"], "left")
     ds = j.groupBy("country_code", "wh_code", "category", "date_").agg(
         F.sum(F.col("wt_avail") * F.col("sw")).alias("num"), F.sum("sw").alias("den"))
     w = Window.partitionBy("country_code", "category", "date_")

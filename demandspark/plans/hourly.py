@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandspark.operators import hourly
-from demandspark.sources.tables import read_table
+from demandspark.operators import hourly, hourly_model
+from demandspark.session import input_key, stage_path
+from demandspark.sources import sinks
+from demandspark.sources.tables import read_table, table_path
 
 START_DATE = dt.date(2024, 12, 1)
 END_DATE = dt.date(2024, 12, 31)
+FORECAST_FROM = dt.date(2024, 12, 24)
 
 ZONE_SALES_COLUMNS = ["platform", "wh_id", "geo_id", "order_created_ts", "order_id"]
 
@@ -31,6 +34,14 @@ def hourly_features(spark: SparkSession, tables_dir: str, start_date: dt.date =
     return hourly.hourly_features(zs, start_date, end_date)
 
 
+def hourly_order_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders expected per zone and hour of the last week, one hour ahead, beside the real ones."""
+    zs = read_table(spark, tables_dir, "zone_sales", ["order_created_ts", "wh_id", "geo_id"])
+    rows = hourly.hourly_features(zs, START_DATE, END_DATE, inclusive_end=False)
+    path = stage_path(spark, "hourly_features", input_key(spark, table_path(tables_dir, "zone_sales")))
+    return hourly_model.forecast_next_hour(sinks.replace_table(rows, path, None), FORECAST_FROM)
+
+
 def hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse hourly order counts per zone over the whole table."""
     zs = read_table(spark, tables_dir, "zone_sales", ["order_created_ts", "wh_id", "geo_id"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from demandspark.functions import ntz
 from demandspark.operators import availability, catalog, overrides, rule_forecast, sales, weekday
 from demandspark.session import input_key, stage_path
 from demandspark.sources import sinks
-from demandspark.sources.parameters import cast_sheet
+from demandspark.sources.parameters import cast_sheet, planner_sheet
 from demandspark.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -72,8 +72,27 @@ class RuleParameters:
     promo_prices: DataFrame
     conversion: DataFrame
     product_categories: DataFrame
-    categories: DataFrame
-    extra: dict = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, spark: SparkSession, tables_dir: str) -> "RuleParameters":
+        """The parameter tables of a folder; copies of a row count once."""
+        lines = read_table(spark, tables_dir, "planner_sheets")
+        key = ["country_code", "wh_code", "sku"]
+        pairs = read_table(spark, tables_dir, "pair_parameters").dropDuplicates(key)
+        changes = [F.struct(F.lit(day).alias("weekday"), F.col(f"{day}_demand_change").alias("demand_change"),
+                            F.col(f"{day}_price_change").alias("price_change")) for day in ("weekday", "weekend")]
+        return cls(
+            equations=planner_sheet(lines, "equations", ("country_code", "sku_tier")),
+            cappings=planner_sheet(lines, "cappings", ("country_code", "sku_tier")),
+            sku_growth=cast_sheet(read_table(spark, tables_dir, "sku_growth"), "sku_growth"),
+            category_growth=planner_sheet(lines, "category_growth"),
+            demand_mapping=planner_sheet(lines, "demand_mapping"),
+            sku_weights=pairs.select(*key, "weights"),
+            elasticity=pairs.select(*key, F.inline(F.array(*changes))),
+            regular_prices=pairs.select(*key, "final_price"),
+            promo_prices=read_table(spark, tables_dir, "promo_prices").dropDuplicates([*key, "dt"]),
+            conversion=pairs.select(*key, "conv"),
+            product_categories=read_table(spark, tables_dir, "product_categories"))
 
     def step_tables(self) -> dict[str, DataFrame]:
         return {"equations": self.equations, "cappings": self.cappings, "promo_prices": self.promo_prices,
@@ -205,11 +224,6 @@ def weekday_factors(cat_orders: DataFrame, cat_base: DataFrame, sku_weights: Dat
 
 # ---------------------------------------------------------------- steps and final forecast
 
-def typed_parameters(text_sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cast the planners' text sheets (equations, cappings, growth rules, demand mapping)."""
-    return {name: cast_sheet(df, name) for name, df in text_sheets.items()}
-
-
 def final_forecast(log: DataFrame, params: RuleParameters, as_of: dt.date = AS_OF,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     out = overrides.final_forecast(log, params.sku_growth, params.category_growth, params.demand_mapping, as_of)
@@ -218,12 +232,12 @@ def final_forecast(log: DataFrame, params: RuleParameters, as_of: dt.date = AS_O
 
 def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mapping: DataFrame,
                 params: RuleParameters, work_path: str, as_of: dt.date = AS_OF,
-                run_ts: dt.datetime | None = None) -> DataFrame:
+                run_ts: dt.datetime | None = None, logs_path: str | None = None) -> DataFrame:
     """The scheduled run in dependency order, every stage written as a table.
 
     Refreshed tables: daily facts (partitioned by date_), category base and
     weekday factors.  Logs: one step run and one forecast run per call, both
-    stamped ``run_ts``.  A stage whose output for this run already exists is
+    stamped ``run_ts``, under ``logs_path`` if it is given.  A stage whose output for this run already exists is
     read instead of recomputed.  Without ``run_ts`` an unfinished run for the
     same day is taken up at its first unfinished stage; if there is none, a new
     run begins now.
@@ -248,26 +262,27 @@ def nightly_run(spark: SparkSession, snapshots: DataFrame, o: OrderInputs, mappi
     units = stage("unit_sales", lambda: unit_sales(o, as_of))
     fb = stage("forecast_base", lambda: forecast_base(snapshots, units, as_of, run_ts), "date_")
     rows = category_base_rows(fb, mapping, CATEGORY, as_of)
-    subcats = catalog.primary_subcategory(params.product_categories, params.categories)
+    subcats = catalog.primary_subcategory(params.product_categories)
     cb = stage("category_base", lambda: category_base(rows, subcats, as_of, run_ts), "date_")
     cat_orders = category_orders_from_units(units, mapping, CATEGORY, as_of)
     factors = stage("weekday_normalization", lambda: weekday_factors(cat_orders, cb, params.sku_weights, as_of,
                                                                      run_ts))
-    step_log = os.path.join(work_path, "logs", "forecast_steps")
-    forecast_log = os.path.join(work_path, "logs", "final_forecast")
+    logs_path = logs_path or os.path.join(work_path, "logs")
+    step_log, forecast_log = os.path.join(logs_path, "forecast_steps"), os.path.join(logs_path, "final_forecast")
     steps_marker = os.path.join(done, "forecast_steps")
     if not sinks.is_finished(spark, steps_marker):
         steps = rule_forecast.forecast_steps(cb, factors, params.step_tables(), as_of)
-        sinks.append_run(steps, step_log, run_ts)
+        sinks.append_run(steps, step_log, run_ts, "fdate_")
         sinks.mark_finished(spark, steps_marker)
     final_marker = os.path.join(done, last_stage)
     if not sinks.is_finished(spark, final_marker):
         log = sinks.read_log(spark, step_log)
         final = overrides.final_forecast(log, params.sku_growth, params.category_growth, params.demand_mapping,
                                          as_of)
-        sinks.append_run(final, forecast_log, run_ts)
+        sinks.append_run(final, forecast_log, run_ts, "fdate_")
         sinks.mark_finished(spark, final_marker)
-    return sinks.read_log(spark, forecast_log).where(F.col("updated_at") == ntz(run_ts))
+    forecasts = sinks.read_log(spark, forecast_log).where(F.col("updated_at") == ntz(run_ts))
+    return forecasts.select(*overrides.FORECAST_COLUMNS, "source_sku", "updated_at")
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -1,27 +1,19 @@
-"""Reference SQL (DuckDB) for the parameterized rule-forecast queries.
-
-The parameter tables are rebuilt here exactly as ``rule_inputs`` builds them:
-literal planner sheets as VALUES, lookups from the last month of stock
-snapshots, catalogue numbering from the category mapping.
-"""
+"""Reference SQL (DuckDB, tables registered as views under their names) stating
+what the jobs of ``rule_jobs`` return, for the comparison tests.  Run times are
+left out: they are those of the clock."""
 
 from __future__ import annotations
 
-from demandspark.plans import rule_forecast as rf
-from demandspark.plans.rule_forecast import _ASOF, _BASE_ROWS, _FORECAST_BASE, _RUN_TS, _UNITS, _r, _title
-
-from _checks.demandspark.rule_inputs import CAPPINGS, CATEGORY_GROWTH, DEMAND_MAPPING, EQUATIONS
-
-_num, _day, _int = rf._num, rf._day, rf._int
-
-
-def _lit(v) -> str:
-    return "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
+from demandspark.operators.rule_forecast import STEP_COLUMNS
+from demandspark.plans.rule_forecast import (_ASOF, _BASE_ROWS, _BY_PROMO, _FORECAST_BASE, _RUN_TS, _UNITS, _day, _int,
+                                             _num, _r)
 
 
-def _values(rows, cols) -> str:
-    body = ", ".join("(" + ", ".join(_lit(v) for v in r) + ")" for r in rows)
-    return f"(SELECT * FROM (VALUES {body}) t({', '.join(cols)}))"
+def _sheet(name: str, columns: dict[str, object], first_per: str = "") -> str:
+    """Typed lines of a planners' sheet, copies once; with ``first_per`` the first line of each group."""
+    typed = ", ".join(f"{cast(c) if cast else c} AS {c}" for c, cast in columns.items())
+    first = f"QUALIFY row_number() OVER (PARTITION BY {first_per} ORDER BY line) = 1" if first_per else ""
+    return f"(SELECT {typed} FROM (SELECT DISTINCT * FROM planner_sheets WHERE sheet = '{name}') {first})"
 
 
 def _expand(source: str, keys: list[str], value: str, name: str) -> str:
@@ -34,35 +26,20 @@ def _expand(source: str, keys: list[str], value: str, name: str) -> str:
            QUALIFY row_number() OVER (PARTITION BY {k}, fdate_ ORDER BY rule_seq DESC, {value} DESC NULLS LAST) = 1)"""
 
 
-_PARAMS = f"""keys AS (SELECT country_code, wh_code, sku, count(*) AS lh, {_r("avg(offer_price)", 2)} AS price
-        FROM stock_snapshots WHERE date_ BETWEEN {_ASOF} - 31 AND {_ASOF} GROUP BY country_code, wh_code, sku),
-sw AS (SELECT wh_code, sku, CAST(lh AS DOUBLE) AS weights FROM keys),
-rp AS (SELECT wh_code, sku, price AS final_price FROM keys WHERE price IS NOT NULL),
-pp AS (SELECT country_code, wh_code, sku, DATE '2025-01-03' AS dt,
-              CASE WHEN lh % 3 = 0 THEN {_r("price * 0.8", 2)} END AS sale_promo_price, {_r("price * 0.9", 2)} AS promo_price
-       FROM keys WHERE price IS NOT NULL),
-el AS (SELECT DISTINCT * FROM (
-         SELECT country_code, wh_code, sku, 'weekday' AS weekday, -(lh % 40) / 100.0 AS demand_change, 0.1 AS price_change
-         FROM keys
-         UNION ALL
-         SELECT country_code, wh_code, sku, 'weekend', ((lh % 7) - 3) / 20.0, -0.15 FROM keys)),
-cv AS (SELECT country_code, wh_code, sku, 0.7 + (lh % 25) / 100.0 AS conv FROM keys),
-eq AS (SELECT country_code, sku_tier, {_num("x6")} AS x6, {_num("x5")} AS x5, {_num("x4")} AS x4, {_num("x3")} AS x3,
-              {_num("x2")} AS x2, {_num("x")} AS x, {_num("a")} AS a
-       FROM {_values(EQUATIONS, ["country_code", "sku_tier", "x6", "x5", "x4", "x3", "x2", "x", "a"])}),
-cap AS (SELECT country_code, sku_tier, {_num("ub")} AS ub, {_num("lb")} AS lb
-        FROM {_values(CAPPINGS, ["country_code", "sku_tier", "ub", "lb"])}),
-lab2 AS (SELECT DISTINCT lower(country_code) AS country_code, sku, {_title("category")} AS label FROM category_mapping),
-cats AS (SELECT country_code, label, dense_rank() OVER (ORDER BY country_code, label NULLS FIRST) AS id_category
-         FROM (SELECT DISTINCT country_code, label FROM lab2)),
-links AS (SELECT row_number() OVER (ORDER BY lab2.sku, lab2.country_code, lab2.label NULLS FIRST) AS id_pc, lab2.sku,
-                 cats.id_category
-          FROM lab2 JOIN cats ON cats.country_code = lab2.country_code AND cats.label IS NOT DISTINCT FROM lab2.label),
-sub AS (SELECT DISTINCT country_code, sku, sub_category FROM (
-          SELECT c.country_code, l.sku, coalesce(c.label, '-') AS sub_category,
-                 row_number() OVER (PARTITION BY c.country_code, l.sku ORDER BY l.id_pc) AS rn
-          FROM links l LEFT JOIN cats c ON c.id_category = l.id_category)
-        WHERE rn = 1 AND country_code IN ('ae', 'sa'))"""
+_PARAMS = f"""pair AS (SELECT DISTINCT * FROM pair_parameters),
+sw AS (SELECT country_code, wh_code, sku, weights FROM pair),
+rp AS (SELECT country_code, wh_code, sku, final_price FROM pair),
+pp AS (SELECT DISTINCT * FROM promo_prices),
+el AS (SELECT country_code, wh_code, sku, 'weekday' AS weekday, weekday_demand_change AS demand_change,
+              weekday_price_change AS price_change FROM pair
+       UNION ALL
+       SELECT country_code, wh_code, sku, 'weekend', weekend_demand_change, weekend_price_change FROM pair),
+cv AS (SELECT country_code, wh_code, sku, conv FROM pair),
+eq AS {_sheet("equations", {"country_code": None, "sku_tier": None} | dict.fromkeys(("x6", "x5", "x4", "x3", "x2", "x", "a"), _num), "country_code, sku_tier")},
+cap AS {_sheet("cappings", {"country_code": None, "sku_tier": None, "ub": _num, "lb": _num}, "country_code, sku_tier")},
+sub AS (SELECT country_code, sku, coalesce(en_name, '-') AS sub_category FROM product_categories
+        WHERE is_active = 1 AND country_code IN ('ae', 'sa')
+        QUALIFY row_number() OVER (PARTITION BY country_code, sku ORDER BY id_product_category) = 1)"""
 
 _CATEGORY_BASE = f"""sl AS (SELECT country_code, sku, sum(units_sold) AS sales FROM br
        WHERE date_ NOT BETWEEN DATE '2024-11-01' AND DATE '2024-11-30' GROUP BY country_code, sku),
@@ -78,7 +55,7 @@ cb AS (SELECT DISTINCT br.country_code, br.date_, br.wh_code, br.sku, coalesce(t
 
 _FACTORS = f"""ca0 AS (SELECT cb.country_code, cb.wh_code, cb.category, cb.date_, sum(cb.wt_avail * sw.weights) AS num,
                sum(sw.weights) AS den
-        FROM cb LEFT JOIN sw ON sw.wh_code = cb.wh_code AND sw.sku = cb.sku
+        FROM cb LEFT JOIN sw ON sw.country_code = cb.country_code AND sw.wh_code = cb.wh_code AND sw.sku = cb.sku
         WHERE cb.date_ BETWEEN {_ASOF} - 60 AND {_ASOF} - 1
         GROUP BY cb.country_code, cb.wh_code, cb.category, cb.date_),
 ca AS (SELECT country_code, wh_code, category, date_, {_r("num / nullif(den, 0)", 4)} AS ds_wt_avail,
@@ -131,7 +108,7 @@ upl AS (SELECT h7.*, eq.x6 * pow(wt_avail, 6) + eq.x5 * pow(wt_avail, 5) + eq.x4
 up2 AS (SELECT *, CASE WHEN wt_avail > 0.97 THEN 0.0 WHEN wt_avail > 0.95 THEN 0.02 WHEN init_fc < 0 THEN 0.01
                        ELSE init_fc END AS fc FROM upl),
 hz2 AS (SELECT up2.*, f.fdate_, dayofweek(f.fdate_) + 1 AS fdow FROM up2,
-        (VALUES (DATE '2025-01-02'), (DATE '2025-01-03')) f(fdate_)),
+        (VALUES ({_ASOF} + 1), ({_ASOF} + 2)) f(fdate_)),
 tfj AS (SELECT hz2.*, CASE WHEN coalesce(wn.tf_ds, wn.tf_cc) >= 2.5 THEN 2.5 ELSE coalesce(wn.tf_ds, wn.tf_cc) END AS tf
         FROM hz2 LEFT JOIN wn ON wn.country_code = hz2.country_code AND wn.category = hz2.category
          AND wn.wh_code = hz2.wh_code AND wn.fdow = hz2.fdow AND wn.dow = dayofweek(hz2.date_) + 1),
@@ -144,7 +121,7 @@ pr AS (SELECT bd.*, coalesce(pp.sale_promo_price, pp.promo_price) AS promo_asp,
               coalesce(el.demand_change, 0.0) AS dc, coalesce(el.price_change, 0.0) AS pc, coalesce(cv.conv, 0.8) AS conv
        FROM bd LEFT JOIN pp ON pp.country_code = bd.country_code AND pp.wh_code = bd.wh_code AND pp.sku = bd.sku
          AND pp.dt = bd.fdate_
-       LEFT JOIN rp ON rp.wh_code = bd.wh_code AND rp.sku = bd.sku
+       LEFT JOIN rp ON rp.country_code = bd.country_code AND rp.wh_code = bd.wh_code AND rp.sku = bd.sku
        LEFT JOIN el ON el.country_code = bd.country_code AND el.wh_code = bd.wh_code AND el.sku = bd.sku
          AND el.weekday = CASE WHEN dayofweek(bd.date_) IN (0, 6) THEN 'weekend' ELSE 'weekday' END
        LEFT JOIN cv ON cv.country_code = bd.country_code AND cv.wh_code = bd.wh_code AND cv.sku = bd.sku),
@@ -170,7 +147,7 @@ rw2 AS (SELECT *, rank() OVER (PARTITION BY wh_code, sku, fdow ORDER BY rnk2) AS
 st AS (SELECT *, {_r("(max(corr_rnk) OVER (PARTITION BY wh_code, sku, fdow) - corr_rnk + 1) / sum(corr_rnk) OVER (PARTITION BY wh_code, sku, fdow)", 4)} AS wt
        FROM rw2)"""
 
-_STEP_COLUMNS = ", ".join(c for c in rf.rule_forecast.STEP_COLUMNS)
+_RULE = {"start_date": _day, "end_date": _day, "rule_seq": _int}
 
 _FINAL = f"""wf AS (SELECT country_code, category, sub_category, wh_code, sku, sku_tier, fdate_,
               {_r("sum(wt_avail * wt)", 4)} AS wt_avail, CAST({_r("avg(is_elastic)", 0)} AS INTEGER) AS is_elastic,
@@ -183,19 +160,15 @@ _FINAL = f"""wf AS (SELECT country_code, category, sub_category, wh_code, sku, s
 sgt AS (SELECT wh_code, sku, {_day("start_date")} AS start_date, {_day("end_date")} AS end_date,
                {_num("growth_factor")} AS growth_factor, {_int("rule_seq")} AS rule_seq FROM sku_growth),
 {_expand("sgt", ["wh_code", "sku"], "growth_factor", "g1")},
-cgt AS (SELECT trim(wh_code) AS wh_code, trim(category) AS category, {_day("start_date")} AS start_date,
-               {_day("end_date")} AS end_date, {_num("growth_factor")} AS growth_factor, {_int("rule_seq")} AS rule_seq
-        FROM {_values(CATEGORY_GROWTH, ["wh_code", "category", "start_date", "end_date", "growth_factor", "rule_seq"])}),
+cgt AS (SELECT * REPLACE (trim(wh_code) AS wh_code, trim(category) AS category) FROM
+        {_sheet("category_growth", {"wh_code": None, "category": None, "growth_factor": _num} | _RULE)}),
 {_expand("cgt", ["wh_code", "category"], "growth_factor", "g2")},
 go AS (SELECT wf.* EXCLUDE (fps),
               {_r("wf.fps * coalesce(g1.growth_factor, 1.0) * coalesce(g2.growth_factor, 1.0)", 2)} AS fps,
               coalesce(g1.growth_factor, 1.0) AS gf1, coalesce(g2.growth_factor, 1.0) AS gf2
        FROM wf LEFT JOIN g1 ON g1.wh_code = wf.wh_code AND g1.sku = wf.sku AND g1.fdate_ = wf.fdate_
        LEFT JOIN g2 ON g2.wh_code = wf.wh_code AND g2.category = wf.category AND g2.fdate_ = wf.fdate_),
-dmt AS (SELECT wh_code, parent_sku, child_sku, {_num("demand_shift_perc")} AS demand_shift_perc,
-               {_day("start_date")} AS start_date, {_day("end_date")} AS end_date, {_int("rule_seq")} AS rule_seq
-        FROM {_values(DEMAND_MAPPING, ["wh_code", "parent_sku", "child_sku", "demand_shift_perc", "start_date",
-                                       "end_date", "rule_seq"])}),
+dmt AS {_sheet("demand_mapping", {"wh_code": None, "parent_sku": None, "child_sku": None, "demand_shift_perc": _num} | _RULE)},
 {_expand("dmt", ["wh_code", "parent_sku", "child_sku"], "demand_shift_perc", "dme")},
 mv AS (SELECT go.*, dme.child_sku, {_r("go.fps * dme.demand_shift_perc", 2)} AS moved
        FROM go JOIN dme ON dme.wh_code = go.wh_code AND dme.parent_sku = go.sku AND dme.fdate_ = go.fdate_
@@ -224,10 +197,47 @@ PRICE_ELASTICITY_SQL = (f"{_WITH_STEPS} SELECT wh_code, sku, fdate_, date_, bau_
 QUANTILE_CAPPING_SQL = (f"{_WITH_STEPS} SELECT wh_code, sku, fdate_, date_, lb_nor, ub_nor, corr_nor_fps, lb_els, "
                         f"ub_els, corr_els_fps FROM st")
 RECENCY_WEIGHTS_FULL_SQL = f"{_WITH_STEPS} SELECT wh_code, sku, fdate_, date_, corr_rnk, wt FROM st"
-FORECAST_STEPS_SQL = f"{_WITH_STEPS} SELECT {_STEP_COLUMNS}, {_RUN_TS} AS updated_at FROM st"
-LATEST_RUN_SQL = (f"{_WITH_STEPS} SELECT wh_code, sku, fdate_, date_, {_RUN_TS} AS updated_at, corr_els_fps, wt "
-                  f"FROM st")
+FORECAST_STEPS_SQL = f"{_WITH_STEPS} SELECT {", ".join(STEP_COLUMNS)} FROM st"
+LATEST_RUN_SQL = f"{_WITH_STEPS} SELECT wh_code, sku, fdate_, date_, corr_els_fps, wt FROM st"
 WEIGHTED_FORECAST_SQL = f"{_WITH_STEPS}, {_FINAL} SELECT * FROM wf"
 GROWTH_OVERRIDES_SQL = f"{_WITH_STEPS}, {_FINAL} SELECT * FROM go"
 DEMAND_TRANSFER_SQL = f"{_WITH_STEPS}, {_FINAL} SELECT * FROM dtr"
-FINAL_FORECAST_SQL = f"{_WITH_STEPS}, {_FINAL} SELECT *, {_RUN_TS} AS updated_at FROM dtr"
+FINAL_FORECAST_SQL = f"{_WITH_STEPS}, {_FINAL} SELECT * FROM dtr"
+
+RULE_FORECAST_ACCURACY_SQL = f"""WITH fc AS (
+  {DEMAND_TRANSFER_SQL.replace(_ASOF, "DATE '2024-12-29'")}
+), {_UNITS}, {_BY_PROMO}, {_PARAMS}
+SELECT f.country_code, f.wh_code, f.sku, f.fdate_, sub.sub_category, f.fps,
+       CAST(coalesce(d.units_sold - d.units_liq, 0) AS BIGINT) AS units,
+       f.fps - coalesce(d.units_sold - d.units_liq, 0) AS error
+FROM (SELECT country_code, wh_code, sku, fdate_, sum(fps) AS fps FROM fc GROUP BY ALL) f
+LEFT JOIN dsp d ON d.wh_code = f.wh_code AND d.date_ = f.fdate_ AND d.sku = f.sku
+LEFT JOIN sub ON sub.country_code = f.country_code AND sub.sku = f.sku"""
+
+REPLENISHMENT_NEED_SQL = f"""WITH fc AS ({DEMAND_TRANSFER_SQL}),
+f AS (SELECT country_code, wh_code, sku, sum(fps) AS fps FROM fc GROUP BY ALL),
+s AS (SELECT country_code, wh_code, sku, greatest(stock_net, 0) AS stock FROM stock_snapshots
+      WHERE stock_net IS NOT NULL AND recorded_at - CASE country_code WHEN 'ae' THEN INTERVAL 0 HOUR
+                                                                      WHEN 'sa' THEN INTERVAL 1 HOUR END < {_ASOF}
+      QUALIFY row_number() OVER (PARTITION BY country_code, wh_code, sku ORDER BY recorded_at DESC, stock_net) = 1)
+SELECT f.country_code, f.wh_code, f.sku, f.fps, CAST(coalesce(s.stock, 0) AS BIGINT) AS stock,
+       CASE WHEN f.fps IS NOT NULL THEN greatest(f.fps - coalesce(s.stock, 0), 0) END AS need
+FROM f LEFT JOIN s ON s.country_code = f.country_code AND s.wh_code = f.wh_code AND s.sku = f.sku"""
+
+UNIT_RECONCILIATION_SQL = f"""WITH {_UNITS}, {_FORECAST_BASE},
+ord AS (SELECT DISTINCT order_id, country_code, status, address_key,
+               CAST(created_at + CASE country_code WHEN 'ae' THEN INTERVAL 4 HOUR ELSE INTERVAL 3 HOUR END AS DATE) AS date_
+        FROM order_headers WHERE country_code IN ('ae', 'sa')),
+un AS (SELECT DISTINCT i.item_nr, i.order_id, i.sku, i.cancel_reason_code, ord.country_code, ord.status, ord.date_
+       FROM order_items i JOIN ord ON ord.order_id = i.order_id WHERE ord.date_ BETWEEN {_ASOF} - 120 AND {_ASOF} - 1)
+SELECT country_code, date_,
+       CASE WHEN status IS DISTINCT FROM 'delivered' THEN 'not_delivered'
+            WHEN cancel_reason_code IS NOT NULL THEN 'cancelled'
+            WHEN order_id NOT IN (SELECT order_id FROM pts) THEN 'no_location'
+            WHEN order_id NOT IN (SELECT order_id FROM zoned) THEN 'outside_zones'
+            WHEN date_ BETWEEN DATE '2024-11-01' AND DATE '2024-11-30' THEN 'blackout'
+            WHEN (order_id, sku) NOT IN (
+                   SELECT (z.order_id, fb.sku) FROM zoned z JOIN fb ON fb.country_code = z.country_code
+                     AND fb.wh_code = z.wh_code AND fb.date_ = CAST(z.local_ts AS DATE)) THEN 'no_stock'
+            ELSE 'counted' END AS outcome, count(*) AS units
+FROM un GROUP BY ALL"""

@@ -40,16 +40,19 @@ EQUATIONS = _schema(("country_code", S), ("sku_tier", S), ("x6", S), ("x5", S),
                     ("x2", S), ("x", S), ("a", S))
 CAPPINGS = _schema(("country_code", S), ("sku_tier", S), ("ub", S), ("lb", S))
 
-# Small typed lookup tables of the rule-based forecast.
-SKU_WEIGHTS = _schema(("wh_code", S), ("sku", S), ("weights", D))
-ELASTICITY = _schema(("country_code", S), ("wh_code", S), ("sku", S), ("weekday", S), ("demand_change", D),
-                     ("price_change", D))
-REGULAR_PRICES = _schema(("wh_code", S), ("sku", S), ("final_price", D))
+# All lines of the planners' sheets in one table; each sheet fills its own columns.
+PLANNER_SHEETS = _schema(("sheet", S), ("line", L), ("country_code", S), ("sku_tier", S), ("x6", S), ("x5", S),
+                         ("x4", S), ("x3", S), ("x2", S), ("x", S), ("a", S), ("ub", S), ("lb", S), ("wh_code", S),
+                         ("category", S), ("start_date", S), ("end_date", S), ("growth_factor", S), ("rule_seq", S),
+                         ("parent_sku", S), ("child_sku", S), ("demand_shift_perc", S))
+# Typed lookup tables of the rule-based forecast.
+PAIR_PARAMETERS = _schema(("country_code", S), ("wh_code", S), ("sku", S), ("weights", D), ("final_price", D),
+                          ("conv", D), ("weekday_demand_change", D), ("weekday_price_change", D),
+                          ("weekend_demand_change", D), ("weekend_price_change", D))
 PROMO_PRICES = _schema(("country_code", S), ("wh_code", S), ("sku", S), ("dt", DT), ("sale_promo_price", D),
                        ("promo_price", D))
-CONVERSION = _schema(("country_code", S), ("wh_code", S), ("sku", S), ("conv", D))
-PRODUCT_CATEGORIES = _schema(("id_product_category", L), ("sku", S), ("id_category", L), ("is_active", I))
-CATEGORIES = _schema(("country_code", S), ("id_category", L), ("id_category_parent", L), ("en_name", S))
+PRODUCT_CATEGORIES = _schema(("id_product_category", L), ("sku", S), ("id_category", L), ("is_active", I),
+                             ("country_code", S), ("en_name", S), ("id_category_parent", L), ("parent_name", S))
 
 TABLES = {
     "order_headers": ORDER_HEADERS,
@@ -64,4 +67,8 @@ TABLES = {
     "inventory_snapshots": INVENTORY_SNAPSHOTS,
     "daily_sales": DAILY_SALES_TEXT,
     "sku_growth": SKU_GROWTH,
+    "planner_sheets": PLANNER_SHEETS,
+    "pair_parameters": PAIR_PARAMETERS,
+    "promo_prices": PROMO_PRICES,
+    "product_categories": PRODUCT_CATEGORIES,
 }

@@ -39,6 +39,17 @@ def cast_sheet(text: DataFrame, sheet: str) -> DataFrame:
     return text.select(*[_CASTS[kind](F.col(name).cast("string")).alias(name) for name, kind in kinds.items()])
 
 
+def planner_sheet(lines: DataFrame, sheet: str, one_per: tuple[str, ...] = ()) -> DataFrame:
+    """Typed lines of one sheet from the table of all sheets; a repeated line counts once.
+
+    With ``one_per``, only the first line for each value of these columns counts.
+    """
+    own = lines.where(F.col("sheet") == sheet).dropDuplicates(["line"])
+    if one_per:
+        own = own.groupBy(*one_per).agg(F.min_by(F.struct(*SHEETS[sheet]), "line").alias("first")).select("first.*")
+    return cast_sheet(own, sheet)
+
+
 def read_sheet(spark: SparkSession, path: str, sheet: str, fmt: str = "csv") -> DataFrame:
     """Read a sheet export as text with its declared schema and cast it."""
     reader = spark.read.schema(TEXT_SCHEMAS[sheet])

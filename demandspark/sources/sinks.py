@@ -84,18 +84,20 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in store.listStatus(p)) if store.exists(p) else []
 
 
-def append_run(df: DataFrame, path: str, run_ts) -> DataFrame:
+def append_run(df: DataFrame, path: str, run_ts, partition_by: str | None = None) -> DataFrame:
     """Append one run to a log, stamped ``updated_at = run_ts``; returns the run read back.
 
     The run lands in its own folder named by the timestamp, so repeating a
     run after a failure rewrites that folder instead of duplicating rows.
+    Readers that filter on ``partition_by`` open no other runs' files.
     """
     spark = df.sparkSession
     stamp = run_ts.strftime("%Y%m%dT%H%M%S%f")
     stamped = df.withColumn("updated_at", ntz(run_ts))
     run_path = os.path.join(path, f"run={stamp}")
-    stamped.write.mode("overwrite").parquet(run_path)
-    return spark.read.schema(stamped.schema).parquet(run_path)
+    writer = stamped.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(run_path)
+    return spark.read.schema(stamped.schema).parquet(run_path).select(stamped.columns)
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:

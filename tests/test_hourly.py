@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandspark.operators import hourly as ops
+from demandspark.operators import hourly_model
 from demandspark.plans import hourly
 
 from conftest import assert_same_rows
@@ -65,3 +66,21 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert sorted(before) == sorted(after)
     assert inside == hourly.orders_in_range(spark, sf001).count()
+
+
+def test_next_hour_forecast_beats_the_mean_and_never_looks_ahead(spark):
+    # Made up for the test: zone A's orders follow the hour of day, zone B only begins in the last week.
+    first, day = dt.date(2024, 12, 10), dt.date(2024, 12, 1)
+    def rows(extra):
+        a = [("W", "A", dt.datetime.combine(day + dt.timedelta(d), dt.time(h)), None) for d in range(12) for h in range(24)
+             for _ in range(h)]
+        b = [("W", "B", dt.datetime(2024, 12, 12, 20), None)] * extra
+        df = spark.createDataFrame(a + b, "wh_id string, geo_id string, order_created_ts timestamp_ntz, order_id string")
+        feats = ops.hourly_features(df, day, dt.date(2024, 12, 13), inclusive_end=False)
+        return {tuple(r)[:4]: (r.order_count, r.predicted) for r in hourly_model.forecast_next_hour(feats, first).collect()}
+    few, many = rows(1), rows(40)
+    assert len(few) == 2 * 3 * 24 and all(p >= 0 for _, p in few.values())
+    mean = sum(range(24)) / 24 / 2
+    assert sum((n - p) ** 2 for n, p in few.values()) < 0.5 * sum((n - mean) ** 2 for n, _ in few.values())
+    until = lambda r: {k: p for k, (_, p) in r.items() if (k[2], k[3]) <= (dt.date(2024, 12, 12), 20)}
+    assert until(few) == until(many)
