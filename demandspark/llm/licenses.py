@@ -1,10 +1,11 @@
 """License notices in texts, found by fingerprints and measured by alignment.
 
-Templates and texts are reduced to winnowed fingerprints: of every few
-successive word runs the one with the smallest hash.  Any passage of
-RUN + WINDOW - 1 words that a text shares with a template shares a fingerprint
-too.  Those that the inverted index knows pick a template and a place, and a
-banded alignment of words then says how much of the template is there.
+Templates are reduced to winnowed fingerprints: of every few successive word
+runs the one with the smallest hash.  Any passage of RUN + WINDOW - 1 words that
+a text shares with a template, or a whole template of RUN words, holds one of
+them.  The runs of a text that the inverted index knows pick a template and a
+place, and a banded alignment of words then says how much of the template is
+there.
 """
 
 from __future__ import annotations
@@ -27,15 +28,21 @@ BAND = 12
 FOUND = "doc_id long, license string, template int, coverage double, matched int, start long, end long"
 
 
-def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(fingerprint, word where it begins), the smallest run hash of each window."""
-    n = len(hashes) - RUN + 1
-    if n < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+def run_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hash of the RUN words from each word on."""
+    n = max(len(hashes) - RUN + 1, 0)
     runs = np.zeros(n, np.uint64)
     for i in range(RUN):
         runs = mixed(runs + hashes[i:i + n], i)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, n))
+    return runs
+
+
+def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprint, word where it begins), the smallest run hash of each window."""
+    runs = run_hashes(hashes)
+    if not len(runs):
+        return runs, np.empty(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, len(runs)))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     return runs[at], at
 
@@ -75,13 +82,15 @@ class TemplateIndex:
         self.bitmap = np.zeros(1 << 20, bool)
         self.bitmap[np.array(list(self.places), np.uint64) & np.uint64((1 << 20) - 1)] = True
 
-    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """(template, text place less template place, to half a band)."""
-        prints, at = winnow(hashes)
+    def candidates(self, hashes: np.ndarray, limits: np.ndarray) -> set[tuple[int, int, int]]:
+        """(text, template, text place less template place, to half a band);
+        ``limits`` are the first words of the texts."""
+        runs = run_hashes(hashes)
         out = set()
-        for i in np.flatnonzero(self.bitmap[prints & np.uint64((1 << 20) - 1)]).tolist():
-            for t, place in self.places.get(int(prints[i]), ()):
-                out.add((t, (int(at[i]) - place) // (BAND // 2) * (BAND // 2)))
+        known = np.flatnonzero(self.bitmap[runs & np.uint64((1 << 20) - 1)])
+        for i, doc in zip(known.tolist(), (np.searchsorted(limits, known, "right") - 1).tolist()):
+            for t, place in self.places.get(int(runs[i]), ()):
+                out.add((doc, t, (i - place) // (BAND // 2) * (BAND // 2)))
         return out
 
 
@@ -94,8 +103,8 @@ def scan(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverag
     punctuation don't count.  Returns (doc_id, license, template, coverage,
     matched, start, end) for each place: number of the wording, matched words,
     span in code points.  Of places that overlap the one with most matched
-    words stays.  Null and empty texts have no notice; repeated rows are each
-    reported.
+    words stays; of several with as many, the one with the highest coverage.
+    Null and empty texts have no notice; repeated rows are each reported.
     """
     index = TemplateIndex(TEMPLATES if templates is None else templates)
 
@@ -106,24 +115,24 @@ def scan(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverag
                 hashes, starts, ends = words(blob)
                 limits = np.searchsorted(starts, bounds)
                 found = defaultdict(set)
-                for t, shift in index.candidates(hashes):
+                for doc, t, shift in index.candidates(hashes, limits):
                     name, wording, own = index.templates[t]
-                    # The notice may begin in one text of the blob only: the one that holds its middle.
-                    middle = min(max(shift + BAND // 2 + len(own) // 2, 0), len(hashes) - 1)
-                    for doc in {int(np.searchsorted(limits, m, "right")) - 1 for m in
-                                (middle, max(0, middle - len(own) // 2), min(len(hashes) - 1, middle + len(own) // 2))}:
-                        low = max(int(limits[doc]), shift - BAND)
-                        high = min(int(limits[doc + 1]), shift + len(own) + 2 * BAND)
-                        matched, a, b = align(own.tolist(), hashes[low:high].tolist(), shift - low + BAND // 4)
-                        if matched >= coverage * len(own):
-                            found[doc].add((-matched, low + a, low + b, name, wording, matched / len(own)))
+                    low = max(int(limits[doc]), shift - BAND)
+                    high = min(int(limits[doc + 1]), shift + len(own) + 2 * BAND)
+                    template, stretch = own.tolist(), hashes[low:high].tolist()
+                    there = set(stretch)
+                    if sum(w in there for w in template) < coverage * len(own):
+                        continue  # too few of its words are there in any order
+                    matched, a, b = align(template, stretch, shift - low + BAND // 4)
+                    if matched >= coverage * len(own):
+                        found[doc].add((-matched, -matched / len(own), low + a, low + b, name, wording))
                 for doc, places in sorted(found.items()):
                     text, taken = blob[bounds[doc]:bounds[doc + 1] - 1], []
-                    for minus, a, b, name, wording, share in sorted(places):
+                    for minus, share, a, b, name, wording in sorted(places):
                         if all(b <= x or a >= y for x, y in taken):
                             taken.append((a, b))
                             span = [len(text[:x - bounds[doc]].decode("utf-8", "replace")) for x in (starts[a], ends[b - 1])]
-                            rows.append((ids[first + doc], name, wording, share, -minus, *span))
+                            rows.append((ids[first + doc], name, wording, -share, -minus, *span))
             types = (pa.int64(), pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.int64(), pa.int64())
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

@@ -27,3 +27,25 @@ def test_planted_notices(spark):
     assert rows[0][1][one.start:one.end] == "Released under the MIT license" and one.coverage == 1
     assert three.start == len(prose) and 0.9 < three.coverage < 1
     assert scan(docs.limit(0)).count() == 0
+
+
+def test_the_license_with_all_conditions_wins(spark):
+    library = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License,
+        or (at your option) any later version."""
+    work = "This work is licensed under a Creative Commons Attribution"
+    notices = [
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"), ("Licensed under CC BY-ND.", "CC-BY-ND"),
+        (f"{work} 4.0 International License.", "CC-BY-4.0"), (f"{work}-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        (f"{work}-NonCommercial-NoDerivatives 4.0 International License.", "CC-BY-NC-ND-4.0"),
+        (f"{work}-Noncommercial-Share Alike 3.0 Unported License.", "CC-BY-NC-SA-3.0"),
+        (library, "LGPL-2.1"), (library.replace("library", "program").replace("Lesser ", "").replace("2.1", "2"), "GPL-2.0"),
+        (library.replace("library", "program").replace("Lesser", "Affero").replace("2.1", "3"), "AGPL-3.0"),
+        (TEMPLATES["BSD-2-Clause"][0], "BSD-2-Clause"), (TEMPLATES["BSD-3-Clause"][-1], "BSD-3-Clause"),
+        # Whatever stands around it, the shortest notice is found.
+        *((f"word{i} Acme{i}. All rights reserved. Page{i} of {i}", "LicenseRef-All-Rights-Reserved") for i in range(20)),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    got = [(r.doc_id, r.license, r.coverage > 0.9) for r in scan(docs).collect()]
+    assert sorted(got) == [(i, name, True) for i, (_, name) in enumerate(notices)]
