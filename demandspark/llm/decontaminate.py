@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 from demandspark.llm.word_bytes import blobs, mixed, words
 
 #: Document windows start at every STRIDE-th word; benchmark items are indexed
-#: from each of their first STRIDE words on, so that one of these is aligned.
+#: from each of their words on, so that every window inside a copy is aligned
+#: with one of the item's and any intact part of the copy gives it away.
 STRIDE = 6
-#: Longest walks that windows are made for; an item gets the longest that it fills.
-WALKS = (4, 8, 14, 22, 32, 48, 64)
+#: Steps of the walks that windows are made for; an item gets the longest that
+#: fits STRIDE times.  Short walks meet few edits.
+WALKS = (6, 8, 14, 22)
 #: Written places that a key samples.
 SAMPLED = 4
 #: Share of written places that agree at the least similarity wanted (measured
 #: on passages with a tenth of their words edited).
 AGREEMENT = 0.8
-#: Benchmark items searched for in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: Bytes of benchmark items searched for in one pass over the documents.
+BYTES_PER_PASS = 2_500_000
 FOUND = "doc_id long, item_id long, distance int, similarity double, start long, end long"
 
 
@@ -65,8 +67,8 @@ def window_keys(hashes: np.ndarray, starts: np.ndarray, walks: tuple[int, ...],
 
 
 class ItemIndex:
-    """Keys of benchmark items: for each repetition and walk length a bitmap
-    that turns most windows away, then the items by key."""
+    """Keys of benchmark items: for each repetition and walk length a bitmap that
+    turns most windows away, then the sorted keys with their items and words."""
 
     def __init__(self, items: list[tuple[int, bytes]], min_words: int, recall: float):
         self.items, self.repetitions = [], repetitions(recall)
@@ -74,35 +76,44 @@ class ItemIndex:
         for item_id, text in items:
             own = words(text)[0]
             if len(own) >= min_words:
-                # A walk moves on at half its steps; most stay inside the item.
-                fits = [w for w in WALKS if w <= 1.5 * (len(own) - STRIDE + 1)] or [WALKS[0]]
+                # A walk moves on at half its steps.
+                fits = [w for w in WALKS if w // 2 <= len(own) - STRIDE + 1] or [WALKS[0]]
                 by_walk[fits[-1]].append(len(self.items))
                 self.items.append((item_id, own))
         self.known = [frozenset(own.tolist()) for _, own in self.items]
         self.walks = tuple(sorted(by_walk))
-        self.lookup: dict[tuple[int, int], tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}
-        for r in range(self.repetitions):
-            for w in self.walks:
-                table = defaultdict(list)
-                for i in by_walk[w]:
-                    own = self.items[i][1]
-                    offsets = np.arange(min(STRIDE, len(own)))
-                    for offset, key in zip(offsets.tolist(), window_keys(own, offsets, (w,), r)[w].tolist()):
-                        table[key].append((i, offset))
-                bitmap = np.zeros(1 << 20, bool)
-                bitmap[np.array(list(table), np.uint64) & np.uint64((1 << 20) - 1)] = True
-                self.lookup[r, w] = bitmap, dict(table)
-
-    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """(item, word where it would begin) of every window that shares a key."""
+        self.lookup: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+        for w, members in by_walk.items():
+            texts = [self.items[i][1] for i in members]
+            # As behind a text, what follows an item's last word is a word of its own.
+            joined = np.concatenate([x for own in texts for x in (own, np.zeros(w, np.uint64))])
+            offsets = [np.arange(max(len(own) - w // 2 + 1, min(STRIDE, len(own))), dtype=np.int32) for own in texts]
+            owners = np.repeat(np.array(members, np.int32), [len(o) for o in offsets])
+            firsts = np.cumsum([0, *(len(own) + w for own in texts[:-1])])
+            places = np.concatenate([first + o for first, o in zip(firsts, offsets)])
+            offsets = np.concatenate(offsets)
+            for r in range(self.repetitions):
+                keys = window_keys(joined, places, (w,), r)[w]
+                order = np.argsort(keys, kind="stable")
+                bitmap = np.zeros(1 << max(20, (8 * len(keys)).bit_length()), bool)
+                bitmap[keys & np.uint64(len(bitmap) - 1)] = True
+                self.lookup[r, w] = bitmap, keys[order], owners[order], offsets[order]
+
+    def candidates(self, hashes: np.ndarray, limits: np.ndarray) -> set[tuple[int, int, int]]:
+        """(text, item, word where it would begin, to STRIDE words) of every window
+        that shares a key; ``limits`` are the first words of the texts."""
         starts = np.arange(0, len(hashes), STRIDE)
         out = set()
         for r in range(self.repetitions) if len(hashes) and self.walks else ():
             for w, keys in window_keys(hashes, starts, self.walks, r).items():
-                bitmap, table = self.lookup[r, w]
-                for at in np.flatnonzero(bitmap[keys & np.uint64((1 << 20) - 1)]).tolist():
-                    for i, offset in table.get(int(keys[at]), ()):
-                        out.add((i, int(starts[at]) - offset))
+                bitmap, known, owners, offsets = self.lookup[r, w]
+                at = np.flatnonzero(bitmap[keys & np.uint64(len(bitmap) - 1)])
+                low, high = (np.searchsorted(known, keys[at], side) for side in ("left", "right"))
+                for a, x, y in zip(starts[at].tolist(), low.tolist(), high.tolist()):
+                    if x < y:
+                        doc = int(np.searchsorted(limits, a, "right")) - 1
+                        out.update((doc, i, (a - offset) // STRIDE * STRIDE)
+                                   for i, offset in zip(owners[x:y].tolist(), offsets[x:y].tolist()))
         return out
 
 
@@ -137,15 +148,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     end), the best stretch of the text in code points.  Items of fewer than
     ``min_words`` words are ordinary language and take no part, as do null
     texts; repeated items are each reported.  The benchmark is searched for in
-    passes of ITEMS_PER_PASS items, so the memory needed doesn't grow with it.
+    passes of about BYTES_PER_PASS, so the memory needed doesn't grow with it.
     """
     usable = benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("i"), F.col(item_text_col).cast("binary").alias("t"))
-    passes = math.ceil(usable.count() / ITEMS_PER_PASS) or 1
+    passes = math.ceil((usable.agg(F.sum(F.length("t"))).first()[0] or 0) / BYTES_PER_PASS) or 1
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     found = None
     for part in range(passes):
-        # The hash deals out the items evenly: about ITEMS_PER_PASS are collected at a time.
+        # The hash deals out the items evenly: about BYTES_PER_PASS are collected at a time.
         rows = usable.where(F.pmod(F.xxhash64("t", "i"), F.lit(passes)) == part).collect()
         index = ItemIndex([(r["i"], bytes(r["t"])) for r in rows], min_words, recall)
         hits = texts.mapInArrow(_searcher(index, similarity), FOUND)
@@ -159,12 +170,11 @@ def _searcher(index: ItemIndex, similarity: float):
             ids, rows = batch.column("doc_id").to_pylist(), []
             for first, blob, bounds in blobs(batch.column("text").to_pylist()):
                 hashes, starts, ends = words(blob)
-                best: dict[tuple[int, int], tuple] = {}
                 limits = np.searchsorted(starts, bounds)
-                for i, begin in sorted(index.candidates(hashes)):
+                best: dict[tuple[int, int], tuple] = {}
+                for doc, i, begin in sorted(index.candidates(hashes, limits)):
                     item, known = index.items[i][1], index.known[i]
                     allowed = int((1 - similarity) * len(item) + 1e-9)
-                    doc = int(np.searchsorted(limits, min(max(begin + STRIDE - 1, 0), len(hashes) - 1), "right")) - 1
                     low = max(begin - allowed - STRIDE, int(limits[doc]))
                     stretch = hashes[low:min(begin + len(item) + allowed + STRIDE, int(limits[doc + 1]))]
                     item, text_words = item.tolist(), stretch.tolist()

@@ -62,3 +62,23 @@ def test_planted_passages(spark):
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {r[0] for r in rows} - {d for d, _ in found} | {None}
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def found_share(spark, rng, items, copies):
+    """Share of the items found in documents that hold a changed copy of each."""
+    prose = lambda: [f"p{rng.randrange(400)}" for _ in range(rng.randint(0, 40))]
+    docs = spark.createDataFrame([(i, " ".join([*prose(), *copy, *prose()])) for i, copy in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
+    assert found <= {(i, i) for i in range(len(items))}
+    return len(found) / len(items)
+
+
+def test_copies_without_their_opening(spark):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (40, 59, 120, 250, 600) for _ in range(20)]
+    missing = [item[len(item) // 5:] for item in items]
+    rewritten = [["new"] * (len(item) // 5) + item[len(item) // 5:] for item in items]
+    for copies in (missing, rewritten):
+        share = found_share(spark, rng, items, copies)
+        assert share >= 0.98, share
