@@ -30,9 +30,10 @@ STRIDE = 6
 WALKS = (6, 8, 14, 22)
 #: Written places that a key samples.
 SAMPLED = 4
-#: Share of written places that agree at the least similarity wanted (measured
-#: on passages with a tenth of their words edited).
-AGREEMENT = 0.8
+#: Chance that a repetition finds a copy at the least similarity wanted.  Measured
+#: with a fifth of the words replaced, left out or put in, on items of 8 words,
+#: which are the hardest: 16 repetitions found 98.2 % of them.
+FOUND_BY_ONE = 0.222
 #: Bytes of benchmark items searched for in one pass over the documents.
 BYTES_PER_PASS = 2_500_000
 FOUND = "doc_id long, item_id long, distance int, similarity double, start long, end long"
@@ -40,7 +41,7 @@ FOUND = "doc_id long, item_id long, distance int, similarity double, start long,
 
 def repetitions(recall: float) -> int:
     """Independent keys needed for the wanted recall."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
+    return math.ceil(math.log(1 - recall) / math.log(1 - FOUND_BY_ONE))
 
 
 def window_keys(hashes: np.ndarray, starts: np.ndarray, walks: tuple[int, ...], repetition: int) -> dict[int, np.ndarray]:
@@ -145,10 +146,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     Similarity is 1 - (edits / words of the item), edits counted in words,
     without regard to case and punctuation.  Returns one row for each document
     row and item found in it: (doc_id, item_id, distance, similarity, start,
-    end), the best stretch of the text in code points.  Items of fewer than
-    ``min_words`` words are ordinary language and take no part, as do null
-    texts; repeated items are each reported.  The benchmark is searched for in
-    passes of about BYTES_PER_PASS, so the memory needed doesn't grow with it.
+    end), the best stretch of the text in code points.  ``recall`` is the share
+    found of those alike by 0.8; with more edits fewer are found.  Items of
+    fewer than ``min_words`` words are ordinary language and take no part, as do
+    null texts; repeated items are each reported.  The benchmark is searched for
+    in passes of about BYTES_PER_PASS, so the memory needed doesn't grow with it.
     """
     usable = benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("i"), F.col(item_text_col).cast("binary").alias("t"))

@@ -82,3 +82,16 @@ def test_copies_without_their_opening(spark):
     for copies in (missing, rewritten):
         share = found_share(spark, rng, items, copies)
         assert share >= 0.98, share
+
+
+def test_copies_with_a_fifth_of_their_words_edited(spark):
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (10, 15, 20, 30, 45, 60) for _ in range(100)]
+    copies = []
+    for item in items:
+        copy = list(item)
+        for j in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            copy[j:j + 1] = rng.choice([["new"], [], ["new", copy[j]]])  # replaced, left out, put in
+        copies.append(copy)
+    share = found_share(spark, rng, items, copies)
+    assert share >= 0.98, share
