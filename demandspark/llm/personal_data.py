@@ -70,7 +70,10 @@ def pattern_spans(text: str) -> list[Span]:
 # --- spans in other forms -----------------------------------------------------
 
 #: Places worth a look: long numbers with breaks, spelt-out or spaced-out addresses.
-CLUES = re.compile(r"\d[\d ().\-/\[\]]{5,}\d|\b[dD][oO][tT]\b|\s@\s")
+CLUES = re.compile(r"\d[\d ().\-/\[\]]{5,}\d|\b[dD][oO][tT]\b|\s@\s|\b[aA][tT]\b\W{0,3}[A-Za-z0-9-]+\.[A-Za-z0-9]")
+#: Words before "at" and a web site, where no mailbox is named.
+ORDINARY = tuple("us it them me him her you this that more online available sold hosted found website site page look is are was "
+                 "be live here out info details published shop store read one and or work works worked".split())
 #: Code points looked at around a clue, tokens of a span at most, features hashed to.
 AROUND, LONGEST, WEIGHTS = 40, 15, 1 << 12
 TOKEN = re.compile(r"\d+|[^\W\d_]+|[^\w\s]|_")
@@ -94,7 +97,7 @@ class Lattice:
     def __init__(self, text: str):
         self.tokens = [(m[0], *m.span()) for m in TOKEN.finditer(text)]
         words = [t.lower() for t, *_ in self.tokens]
-        signs = [t.isdecimal() or t in ("at", "dot", "@") for t in words]
+        signs = [t.isdecimal() or t in ("at", "dot", "@") or t == "." and self._joins(i) for i, t in enumerate(words)]
         found, features = [], []
         for i, first in enumerate(words):
             if not (first.isalnum() or first in "+("):
@@ -109,6 +112,12 @@ class Lattice:
         self.features = np.array([[zlib.crc32(f"{n}={x}".encode()) % WEIGHTS for n, x in enumerate(row)]
                                   for row in features], np.int64).reshape(len(found), -1 if found else 1)
 
+    def _joins(self, i: int) -> bool:
+        """Whether token i stands between two words without a space, like a domain's dot."""
+        around = self.tokens[max(i - 1, 0):i + 2]
+        return (len(around) == 3 and around[0][0].isalnum() and around[2][0].isalnum()
+                and around[0][2] == around[1][1] and around[1][2] == around[2][1])
+
     @staticmethod
     def _features(span: list[str], before: str, after: str, text: str) -> list:
         groups = [w for w in span if w.isdecimal()]
@@ -124,7 +133,7 @@ class Lattice:
             (bool(letters), tuple(len(g) for g in groups[:6])), (span[0] if not span[0].isdecimal() else len(span[0]), bool(letters)),
             (edge, bool(letters)), before if before.isalpha() else "-", (len(span), bool(letters)), (digits[:2] == "00", len(digits) > 9, bool(letters)),
             (mail, edge), (card, octets, 8 <= len(digits) <= 15, bool(letters), edge), "always", text.count(" "),
-            len([w for w in letters if w not in ("at", "dot")]),
+            len([w for w in letters if w not in ("at", "dot")]), (at > 0, span[0] in ORDINARY, span[1] in ("at", "@", "(", "[")),
         ]
 
     def best(self, weights: np.ndarray) -> list[tuple[int, int, int]]:
@@ -173,8 +182,13 @@ def disguised(kind: int, found: str, rng: random.Random) -> str:
     """The same personal data in a form that the patterns don't find."""
     digits = _digits(found)
     if kind == 0:
-        found = rng.choice([found, re.sub("[0-9]", "", found)])
-        at, dot = rng.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" @ ", " . "), (" AT ", " DOT ")])
+        # Not every address has as many parts as the corpus's.
+        local, domain = rng.choice([found, re.sub("[0-9]", "", found)]).split("@")
+        local = rng.choice([local, re.split("[._%+-]", local)[0] or local])
+        domain = rng.choice([domain, ".".join(domain.split(".")[-2:])])
+        found = f"{local}@{domain}"
+        at, dot = rng.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" @ ", " . "), (" AT ", " DOT "),
+                              (" at ", "."), (" (at) ", "."), ("[at]", "."), (" @ ", ".")])
         return found.replace("@", at).replace(".", dot)
     if kind == 1:
         return rng.choice([" . ", "[.]", "(.)"]).join(found.split("."))
@@ -190,7 +204,8 @@ def harmless(rng: random.Random) -> str:
     return rng.choice([
         lambda: f"{n(4)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}", lambda: f"{n(3)}.{n(3)}.{n(3)},{n(2)}", lambda: n(rng.randint(7, 20)),
         lambda: f"{n(1)}.{n(2)}.{n(4)}", lambda: f"{n(4)} {n(4)} {n(4)} {n(4)}", lambda: f"{n(2)}/{n(2)}/{n(4)}", lambda: f"{n(3)}.{n(3)}.{n(4)}.{n(1)}",
-        lambda: f"{n(4)}-{n(4)}", lambda: f"{n(1)},{n(3)},{n(3)}", lambda: f"look at the dot on page {n(2)}"])()
+        lambda: f"{n(4)}-{n(4)}", lambda: f"{n(1)},{n(3)},{n(3)}", lambda: f"look at the dot on page {n(2)}",
+        *[lambda: f"{rng.choice(ORDINARY)} at {rng.choice(['www.', 'shop.', ''])}site{n(1)}.{rng.choice(['com', 'org'])}"] * 2])()
 
 
 def fit(docs: DataFrame, examples: int = 400, epochs: int = 6, text_col: str = "text") -> np.ndarray:

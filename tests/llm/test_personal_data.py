@@ -59,6 +59,11 @@ def test_random_field_finds_held_out_forms(spark):
         extra += bool(more_spans(text, pattern_spans(text), weights))
     assert right >= 0.9 * 300 and extra <= 0.05 * 300, (right, extra)
 
+    for put in ("ann (at) mail.org", "ann at mail.org", "bo.li [at] mail.example.com", "kim @ mail.org"):
+        assert more_spans(f"write to {put} today", [], weights) == [(0, 9, 9 + len(put))], put
+    for text in ("visit us at example.com today", "it is sold at www.example.org now", "look at this. Then go"):
+        assert more_spans(text, [], weights) == [], text
+
     odd = spark.createDataFrame([(1, None, 0), (2, "", 0), (None, "é +1 (555) 555-1234", 0), (4, "kim at mail dot example dot org", 0),
                                  (5, "9" * 5000, 0), (5, "9" * 5000, 0)], "doc_id long, text string, spans int")
     got = [(r[0], r[1]) for r in find(odd, weights).select("doc_id", span_text("spans")).collect()]
