@@ -20,6 +20,9 @@ from demandspark.llm.components import durable
 #: Characters counted to turn away pairs before the edit distance: an edit
 #: changes at most two of the counts, by one.
 COUNTED = " etaoinshrdlucmfpg.,;0123456789"
+#: Three words; where scripts put no space between words, two characters count as one.
+THREE_WORDS = (r"(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,2}+"
+               r"|[\p{L}\p{M}\p{N}'’]++)[^\p{L}\p{M}\p{N}'’]*+){3}")
 
 
 def _segment_keys(max_edits: int) -> Column:
@@ -112,17 +115,23 @@ def near_lines(lines: DataFrame, max_edits: int = 2) -> DataFrame:
             .select(own.alias("id"), other.alias("other"), distance.alias("distance")).distinct())
 
 
+def _counts(line: Column, min_chars: int) -> Column:
+    """Whether a line has enough content for its repeats to go."""
+    return (F.length(line) >= min_chars) | line.rlike(THREE_WORDS)
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, exact, near): hashes of the lines that each document repeats
     from earlier ones, word for word or within ``max_edits`` edits.
 
     Earlier is the document with the smaller id.  Lines shorter than
-    ``min_chars`` characters are ordinary language and never count.
+    ``min_chars`` characters count word for word only, and those that have fewer
+    than three words as well never do.
     """
     lines = (docs.select(F.col(id_col).cast("long").alias("doc"), F.explode(F.split(text_col, "\n")).alias("line"))
-             .where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line")))
-    near = durable(near_lines(lines.groupBy("id").agg(F.min("line").alias("line")), max_edits))
+             .where(_counts(F.col("line"), min_chars)).withColumn("id", F.xxhash64("line")))
+    near = durable(near_lines(lines.where(F.length("line") >= min_chars).groupBy("id").agg(F.min("line").alias("line")), max_edits))
     places = lines.where("doc is not null").select("doc", "id")
     firsts = places.groupBy("id").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     ends = near.select("id", "other").unionByName(near.select(F.col("other").alias("id"), F.col("id").alias("other")))
@@ -153,9 +162,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32,
     gone = F.concat("__exact", "__near")
     lines = F.split(text_col, "\n")
     kept = F.when(F.col("__doc").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: (F.length(x) < min_chars) | ~F.array_contains(gone, F.xxhash64(x))))
-    # Short lines may repeat: their place in front makes each different.
-    placed = F.transform(kept, lambda x, i: F.concat(F.lpad(F.when(F.length(x) < min_chars, i + 1).otherwise(0).cast("string"), 10, " "), x))
+        F.filter(lines, lambda x: ~F.array_contains(gone, F.xxhash64(x))))
+    # Lines of little content may repeat: their place in front makes each different.
+    placed = F.transform(kept, lambda x, i: F.concat(F.lpad(F.when(_counts(x, min_chars), 0).otherwise(i + 1).cast("string"), 10, " "), x))
     text = F.array_join(F.transform(F.array_distinct(placed), lambda x: F.substring(x, 11, F.length(x))), "\n")
     count = lambda c: F.coalesce(F.size(c), F.lit(0))
     return (docs.join(repeated, F.col(id_col).cast("long") == F.col("__doc"), "left")

@@ -74,3 +74,13 @@ def test_documents_lose_repeats_only(spark):
         (4, f"{other}!!!!", "d", 0, 0), (5, None, "e", 0, 0), (6, "", "f", 0, 0), (7, "\n\n", "g", 0, 0),
         (8, "", "h", 1, 0), (None, line, "i", 0, 0), (2, "short\n", "b", 1, 0)], key=str)
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_exact_repeats_of_short_lines_go(spark):
+    short, sentence = "Released under the MIT License.", "这个句子很短。"
+    rows = [(1, f"{short}\n{sentence}\n}}\nread on\n目录"), (2, f"{short}\nmore\n}}\nread on\n目录"), (3, f"{sentence}\nmore\nmore"),
+            (4, "Released under the MIT Licence."), (5, "one two three\none two three")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, rows[0][1], 0, 0), (2, "more\n}\nread on\n目录", 1, 0), (3, "more\nmore", 1, 0),
+        (4, "Released under the MIT Licence.", 0, 0), (5, "one two three", 0, 0)]
