@@ -209,7 +209,7 @@ def harmless(rng: random.Random) -> str:
 
 
 def fit(docs: DataFrame, examples: int = 400, epochs: int = 6, text_col: str = "text") -> np.ndarray:
-    """Weights learned from at most ``examples`` findings of each kind, chosen by
+    """Weights learned from at most ``examples`` different findings of each kind, chosen by
     a hash of the text; all 0 if there are none.
 
     Each finding is put back into its surroundings in another form; as many
@@ -225,7 +225,7 @@ def fit(docs: DataFrame, examples: int = 400, epochs: int = 6, text_col: str = "
                                              names=["kind", "before", "found", "after"])
 
     findings = durable(docs.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"))
-                               .mapInArrow(find, "kind int, before string, found string, after string"))
+                               .mapInArrow(find, "kind int, before string, found string, after string").distinct())
     order = F.xxhash64("found", "before", "after")
     rows = [r for k in range(len(KINDS))
             for r in findings.where(F.col("kind") == k).orderBy(order, "found", "before").limit(examples).collect()]

@@ -86,3 +86,11 @@ def test_best_spans_match_a_full_search():
             chosen = {(i, j) for _, i, j in lattice.best(weights)}
             total = sum(s for s, (a, b) in zip(scores, lattice.spans) if (a, b) in chosen)
             assert abs(total - most(len(lattice.tokens))) < 1e-9
+
+
+def test_copies_of_a_document_are_one_example(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr("demandspark.llm.personal_data.disguised", lambda kind, found, rng: used.append(found) or found)
+    texts = [f"write to kim{i}@mail.example.org" for i in range(20)]
+    fit(spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string"), examples=20, epochs=0)
+    assert len(used) == len(set(used)) == 20
