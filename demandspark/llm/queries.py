@@ -38,8 +38,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequence and place of every piece of every document."""
-    return packing.pack(_table(spark, tables_dir, "documents"))
+    """Training sequence and place of every piece of every document; no two
+    near-duplicates share a sequence."""
+    docs = _table(spark, tables_dir, "documents")
+    groups = (simhash.near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("__doc"))
+              .agg(F.min("component_id").alias("__group")))
+    grouped = docs.join(groups, F.col("doc_id").cast("long") == F.col("__doc"), "left")
+    return packing.pack(grouped, cluster=F.coalesce(F.col("__group"), packing.text_cluster(F.col("text"))))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

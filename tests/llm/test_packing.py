@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 from demandspark.llm.packing import best_fit, pack, sequences
+from demandspark.llm.queries import packed_documents
+from demandspark.llm.simhash import near_duplicates
 
 
 def plain_best_fit(sizes, sources, clusters, capacity):
@@ -57,3 +59,17 @@ def test_every_character_is_packed_once(spark, monkeypatch):
     whole = sequences(pack(docs, 100, with_text=True), "|").collect()
     assert sum(r.n_chars for r in whole) == sum(len(t or "") for _, t, *_ in rows)
     assert pack(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(4)
+    words = [f"word{rng.randrange(900)}" for _ in range(400)]
+    texts = [" ".join([*words[:i * 9], "changed", *words[i * 9 + 1:]]) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, f"source{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert len(set(groups.values())) < len(texts)
+    bins = defaultdict(list)
+    for piece in packed_documents(spark, str(tmp_path)).collect():
+        bins[piece.bin_id].append(groups[piece.doc_id])
+    assert all(len(own) == len(set(own)) for own in bins.values())
