@@ -5,11 +5,13 @@ Each takes (spark, tables_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandspark.llm import (decontaminate, language, licenses, line_dedup, packing, personal_data, simhash,
-                             vector_search)
+from demandspark.llm import (decontaminate, language, licenses, line_dedup, packing, personal_data, resampling, simhash,
+                             token_alignment, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +80,22 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.KINDS),
                         F.sha2(personal_data.span_text(F.col("patterned")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by how much its words are like the benchmark's,
+    and the tenth of them drawn by it."""
+    found = resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match up in every document; ``tokenizers``
+    is the folder of their files, TOKENIZER_DIR unless given."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(
+        _table(spark, tables_dir, "documents"),
+        lambda: token_alignment.byte_level(os.path.join(folder, "byte_bpe_50k.json")),
+        lambda: token_alignment.sentence_piece(os.path.join(folder, "piece_bpe_32k.model")),
+        keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return found.withColumnRenamed("groups", "groups_sha256")
