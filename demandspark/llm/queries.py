@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandspark.llm import (decontaminate, language, licenses, line_dedup, packing, personal_data, resampling, simhash,
-                             token_alignment, vector_search)
+from demandspark.llm import (decontaminate, language, language_model, licenses, line_dedup, packing, personal_data,
+                             resampling, simhash, token_alignment, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,11 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None
         lambda: token_alignment.sentence_piece(os.path.join(folder, "piece_bpe_32k.model")),
         keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that learns from six of
+    seven documents, to find texts unlike the rest of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = language_model.score(_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
