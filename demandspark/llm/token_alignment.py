@@ -20,7 +20,9 @@ from dataclasses import dataclass
 from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,7 @@ PIECE, KEPT, KEPT_CHARS = 1 << 20, 1 << 19, 1 << 25
 AT_ONCE = 1 << 16
 #: Pairs that hold at least this share of all links are known to every task; there can be no more than 1 / SHARE.
 SHARE = 1 / (1 << 19)
-NOTHING = (np.empty(0, np.int64),) * 3
-COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "count_sum", "n_best"]
+COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
 
 
 @dataclass(frozen=True)
@@ -87,22 +88,20 @@ class Stretches:
     """Aligned stretches of text: tokens, groups and links of each different one.
 
     ``sums`` has a row for each, which a text adds up: tokens of A, tokens of
-    B, groups, links, counts of its links, links that are the most frequent of
-    their B token, and 1 if a tokenizer doesn't give back its bytes.
-    ``counts`` are the pairs whose frequency is known, in order: (pair, n,
-    best).  Links of other pairs are in ``pairs``, those of stretch i from
-    ``first[i]`` on.  A pair is A's id * 2**32 + B's id.
+    B, groups, links, and 1 if a tokenizer doesn't give back its bytes.
+    ``pairs`` holds the links of all, those of stretch i from ``first[i]`` on.
+    A pair is A's id * 2**32 + B's id.
     """
 
-    def __init__(self, a: Tokenizer, b: Tokenizer, by_end: bool, counts: tuple[np.ndarray, np.ndarray, np.ndarray]):
-        self.sides, self.by_end, self.counts = (a, b), by_end, counts
+    def __init__(self, a: Tokenizer, b: Tokenizer, by_end: bool):
+        self.sides, self.by_end = (a, b), by_end
         self.widths = [np.fromiter(map(len, t.pieces), np.int64, len(t.pieces)) for t in self.sides]
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sums, self.first, self.pairs, self.chars = np.empty((0, 7), np.int64), np.zeros(1, np.int64), np.empty(0, np.int64), 0
+        self.sums, self.first, self.pairs, self.chars = np.empty((0, 5), np.int64), np.zeros(1, np.int64), np.empty(0, np.int64), 0
 
     def full(self) -> bool:
         return len(self.index) > KEPT or self.chars > KEPT_CHARS
@@ -121,8 +120,12 @@ class Stretches:
         whole = [b" " + t.encode() for t in texts]
         base = np.cumsum([0, *map(len, whole)])
         found = [tokenizer.encode(texts) for tokenizer in self.sides]
-        exact = np.array([all(b"".join([t.pieces[i] for i in f]) == w for t, f in zip(self.sides, both))
-                          for w, *both in zip(whole, *found)])
+        given_back = lambda t, ids, w: b"".join([t.pieces[i] for i in ids]) == w
+        exact = np.ones(len(texts), bool)
+        for tokenizer, ids in zip(self.sides, found):
+            # All at once first, as nearly every text is given back.
+            if not given_back(tokenizer, chain.from_iterable(ids), b"".join(whole)):
+                exact &= [given_back(tokenizer, i, w) for i, w in zip(ids, whole)]
         out = []
         for ids, width in zip(found, self.widths):
             ids = [f if ok else [] for f, ok in zip(ids, exact)]
@@ -136,23 +139,23 @@ class Stretches:
 
     def _add(self, texts: list[str]) -> None:
         (a, b), exact = self._tokens(texts)
-        total = lambda owner, weights=None: np.bincount(owner, weights, len(texts)).astype(np.int64)
+        total = lambda owner: np.bincount(owner, minlength=len(texts))
         i, j = overlapping(a[1], a[2], b[1], b[2])
         if self.by_end:
             together = a[2][i] == b[2][j]
             i, j = i[together], j[together]
-        pair, owner = a[0][i] << 32 | b[0][j], a[3][i]
-        known, n, best = self.counts
-        at = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
-        counted = known[at] == pair if len(known) else np.zeros(len(pair), bool)
+        links = total(a[3][i])
         written, groups = written_groups(a, b, len(texts))
         self.groups += written
         self.chars += sum(map(len, texts))
-        self.sums = np.concatenate([self.sums, np.column_stack([
-            total(a[3]), total(b[3]), groups, total(owner), total(owner[counted], n[at[counted]]), total(owner[counted], best[at[counted]]),
-            ~exact])])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(total(owner[~counted]))])
-        self.pairs = np.concatenate([self.pairs, pair[~counted]])
+        self.sums = np.concatenate([self.sums, np.column_stack([total(a[3]), total(b[3]), groups, links, ~exact])])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(links)])
+        self.pairs = np.concatenate([self.pairs, a[0][i] << 32 | b[0][j]])
+
+    def links(self, at: np.ndarray) -> np.ndarray:
+        """Pairs of several stretches, one after another."""
+        n = self.sums[at, 3]
+        return self.pairs[np.arange(n.sum()) + np.repeat(self.first[at] - (np.cumsum(n) - n), n)]
 
 
 def written_groups(a: np.ndarray, b: np.ndarray, n: int) -> tuple[list[str], np.ndarray]:
@@ -186,9 +189,9 @@ def _aligned(texts: list[str], known: Stretches) -> Iterator[tuple[int, np.ndarr
 
 def _sums(known: Stretches, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of each text's stretches; all 0 if a tokenizer doesn't give back the text."""
-    before = np.concatenate([np.zeros((1, 7), np.int64), np.cumsum(known.sums[at], axis=0)])
+    before = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(known.sums[at], axis=0)])
     sums = before[starts[1:]] - before[starts[:-1]]
-    sums[sums[:, 6] > 0] = 0
+    sums[sums[:, 4] > 0] = 0
     return sums
 
 
@@ -196,30 +199,31 @@ def _texts(column: pa.Array) -> list[str]:
     return [(t or b"").decode(errors="replace") for t in column.to_pylist()]
 
 
-def link_counts(docs: DataFrame, a: Callable[[], Tokenizer], b: Callable[[], Tokenizer], by_end: bool = True,
-                text_col: str = "text") -> DataFrame:
-    """(pair, n, best): how often each pair of tokens is linked in all texts, and
-    whether no other pair with the same B token is more frequent."""
-    def total(known: Stretches, times: np.ndarray) -> pa.RecordBatch:
-        pair, where = np.unique(known.pairs, return_inverse=True)
-        n = np.bincount(where, np.repeat(times, np.diff(known.first)), len(pair)).astype(np.int64)
-        return pa.RecordBatch.from_pydict({"pair": pair[n > 0], "n": n[n > 0]})
+def _packed(pairs: np.ndarray) -> bytes:
+    # Bytes of equal weight side by side pack better.
+    return zstandard.compress(pairs.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Stretches(a(), b(), by_end, NOTHING)
-        times = np.zeros(0, np.int64)
-        for batch in batches:
-            for _, at, starts in _aligned(_texts(batch.column(0)), known):
-                used = np.repeat(_sums(known, at, starts)[:, 0] > 0, np.diff(starts))
-                times = np.pad(times, (0, len(known.groups) - len(times))) + np.bincount(at[used], minlength=len(known.groups))
-                if known.full():
-                    yield total(known, times)
-                    known.clear()
-                    times = np.zeros(0, np.int64)
-        yield total(known, times)
 
-    counts = durable(docs.select(F.col(text_col).cast("binary")).mapInArrow(counted, "pair long, n long")
-                     .groupBy("pair").agg(F.sum("n").alias("n")))
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """(pair, n, best) of all texts' packed ``links``: how often each pair of
+    tokens is linked, and whether no other pair with the same B token is more
+    frequent."""
+    def counted(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            parts, size = [], 0
+            for i, data in enumerate(batch["links"]):
+                parts.append(_unpacked(data))
+                size += len(parts[-1])
+                if size >= 1 << 21 or i == len(batch) - 1:
+                    pair, n = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pd.DataFrame({"pair": pair, "n": n})
+                    parts, size = [], 0
+
+    counts = durable(links.select("links").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     other = F.col("pair").bitwiseAND((1 << 32) - 1)
     most = counts.groupBy(other.alias("b")).agg(F.max("n").alias("most"))  # a row for each token of B
     return durable(counts.join(most, other == F.col("b")).select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")))
@@ -241,31 +245,40 @@ def align(docs: DataFrame, a: Callable[[], Tokenizer], b: Callable[[], Tokenizer
     tokenizers has no tokens.  Repeated rows count as often as they come.
     ``keep`` says what to store of ``groups``, which is longer than the text.
     """
-    counts = link_counts(docs, a, b, by_end, text_col)
-    links = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") >= links * share).orderBy("pair").toPandas()  # at most 1 / share rows
-    frequent = tuple(known[c].to_numpy(np.int64) for c in ("pair", "n", "best"))
-
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Stretches(a(), b(), by_end, frequent)
+        known = Stretches(a(), b(), by_end)
         for batch in batches:
             for first, at, starts in _aligned(_texts(batch.column("text")), known):
                 sums = _sums(known, at, starts)
                 own = [at[s:e] if n else at[:0] for s, e, n in zip(starts, starts[1:], sums[:, 0])]
                 groups = [";".join([known.groups[i] for i in o.tolist()]) for o in own]
-                rest = [np.concatenate([known.pairs[known.first[i]:known.first[i + 1]] for i in o[known.first[o + 1] > known.first[o]]] or [at[:0]])
-                        for o in own]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(own)), *(pa.array(sums[:, i]) for i in range(6)), pa.array(groups, pa.string()),
-                     pa.array(rest, pa.list_(pa.int64()))], names=[*COLUMNS, "groups", "rest"])
+                    [batch.column("doc_id").slice(first, len(own)), *(pa.array(sums[:, i]) for i in range(4)), pa.array(groups, pa.string()),
+                     pa.array([_packed(known.links(o)) for o in own], pa.binary())], names=[*COLUMNS, "groups", "links"])
                 if known.full():
                     known.clear()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    found = durable(texts.mapInArrow(aligned, ", ".join(f"{c} long" for c in COLUMNS) + ", groups string, rest array<long>")
-                    .select(F.monotonically_increasing_id().alias("row"), *COLUMNS, keep(F.col("groups")).alias("groups"), "rest"))
+    found = durable(texts.mapInArrow(aligned, ", ".join(f"{c} long" for c in COLUMNS) + ", groups string, links binary")
+                    .select(F.monotonically_increasing_id().alias("row"), *COLUMNS, keep(F.col("groups")).alias("groups"), "links"))
+    counts = link_counts(found)
+    links = found.agg(F.sum("n_links")).first()[0] or 0
+    usual = counts.where(F.col("n") >= links * share).orderBy("pair").toPandas()  # at most 1 / share rows
+    pairs, n, best = (usual[c].to_numpy(np.int64) for c in ("pair", "n", "best"))
+
+    def rated(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            out = []
+            for row, data in zip(batch["row"], batch["links"]):
+                own = _unpacked(data)
+                at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+                known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
+                out.append((row, n[at[known]].sum(), best[at[known]].sum(), own[~known]))
+            yield pd.DataFrame(out, columns=["row", "count_sum", "n_best", "rest"])
+
+    rates = durable(found.select("row", "links").mapInPandas(rated, "row long, count_sum long, n_best long, rest array<long>"))
     # Links of the rarer pairs, none of which is in many places.
-    rare = (found.select("row", F.explode("rest").alias("pair")).join(counts, "pair")
-            .groupBy("row").agg(F.sum("n").alias("more"), F.sum("best").alias("more_best")))
-    added = lambda name, more: (F.col(name) + F.coalesce(F.col(more), F.lit(0))).alias(name)
-    return found.join(rare, "row", "left").select(*COLUMNS[:5], added("n_best", "more_best"), added("count_sum", "more"), "groups")
+    rare = rates.select("row", F.explode("rest").alias("pair")).join(counts, "pair").select("row", F.col("n").alias("count_sum"), F.col("best").alias("n_best"))
+    total = (rates.select("row", "count_sum", "n_best").unionByName(rare)
+             .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
+    return found.join(total, "row").select(*COLUMNS, "n_best", "count_sum", "groups")

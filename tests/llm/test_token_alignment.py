@@ -63,7 +63,7 @@ def test_long_texts_and_a_full_store(sf001, monkeypatch):
     texts = [" ".join(t for t in given_texts(sf001, 60)), *given_texts(sf001, 30)]
     for name, value in (("PIECE", 3000), ("KEPT", 400), ("AT_ONCE", 37)):
         monkeypatch.setattr(alignment, name, value)
-    known = alignment.Stretches(A(), B(), True, alignment.NOTHING)
+    known = alignment.Stretches(A(), B(), True)
     written = []
     for _, at, starts in alignment._aligned(texts, known):
         written += [";".join(known.groups[i] for i in at[s:e]) for s, e in zip(starts, starts[1:])]
