@@ -1,28 +1,28 @@
-"""Multi-horizon window model: scaled 90-day windows in, 28 daily values out.
+"""Multi-horizon window model: 90-day windows in, 28 daily values out.
 
-One global linear model per horizon step is fitted on flattened windows of
-all series (MLlib ``LinearRegression``, normal equations: one aggregation
-pass per step).  Scaling constants come from training rows only.
+One global ridge regression per horizon step is fitted on the flattened
+windows of all series.  All steps are solved from the same sums of products of
+inputs and targets, so the windows are read once however many steps there are.
+The sums are kept for each block of dates: a backtest refits its models on
+growing spans of training dates by adding blocks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandspark.operators import evaluate, features
 
 
-def scaled_panel(panel: DataFrame, mean: float, std: float) -> DataFrame:
-    std = std if std else 1.0
-    return panel.withColumn("sales", (F.col("sales") - F.lit(mean)) / F.lit(std))
-
-
 def input_windows(panel: DataFrame, end: dt.date, lookback: int = 90) -> DataFrame:
     """Per series, the window of ``lookback`` days ending on ``end`` when all are present."""
     span = panel.where(F.col("date").between(F.lit(end - dt.timedelta(days=lookback - 1)), F.lit(end))
@@ -36,62 +36,96 @@ def input_windows(panel: DataFrame, end: dt.date, lookback: int = 90) -> DataFra
         "store", "item", F.transform(F.array_sort("_s"), lambda s: s["f"]).alias("x"))
 
 
-def _flat(col: str = "x"):
-    return array_to_vector(F.transform(F.flatten(col), lambda v: v.cast("double")))
-
+def window_sums(windows: DataFrame, block: Column) -> dict[int, np.ndarray]:
+    """Sums over each block's windows of all products of (1, inputs, targets).
 
-def fit_steps(windows: DataFrame, horizon: int, reg: float = 1.0, threads: int = 4) -> list[LinearRegressionModel]:
-    """One ridge regression per horizon step on the flattened windows.
-
-    The calendar values repeat across the steps of a window, so the design is
-    nearly collinear; a unit ridge penalty (on standardised features) keeps
-    the steps stable.
+    A task adds up its own windows and gives one row of each matrix at a time,
+    which Spark adds up over the tasks.  What is returned depends on the
+    window's size and the number of blocks only.
     """
-    data = windows.select(_flat().alias("features"),
-                          *[F.col("y")[h].cast("double").alias(f"y{h + 1}") for h in range(horizon)]).cache()
-
-    def one(h: int) -> LinearRegressionModel:
-        return LinearRegression(featuresCol="features", labelCol=f"y{h}", regParam=reg, elasticNetParam=0.0,
-                                solver="normal", standardization=True).fit(data)
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        models = list(pool.map(one, range(1, horizon + 1)))
-    data.unpersist()
-    return models
-
-
-def forecast(models: list[LinearRegressionModel], inputs: DataFrame, start: dt.date, mean: float,
-             std: float) -> DataFrame:
-    """(store, item, h, date, predicted) in original units."""
-    std = std if std else 1.0
-    x = inputs.select("store", "item", _flat().alias("features"))
-    parts = []
-    for h, m in enumerate(models, start=1):
-        p = m.transform(x).select("store", "item", F.lit(h).alias("h"),
-                                  F.date_add(F.lit(start), h - 1).alias("date"),
-                                  (F.col("prediction") * F.lit(std) + F.lit(mean)).alias("predicted"))
-        parts.append(p)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, own in batch.groupby("block"):
+                z = np.stack(own["z"].to_numpy()).astype(np.float64)
+                total[key] = total.get(key, 0) + z.T @ z
+        for key, sums in total.items():
+            yield pd.DataFrame({"block": key, "i": range(len(sums)), "sums": list(sums)})
+
+    flat = F.concat(F.array(F.lit(1.0).cast("float")), F.flatten("x"), F.col("y"))
+    rows = (windows.select(block.cast("int").alias("block"), flat.alias("z"))
+            .mapInPandas(products, "block int, i int, sums array<double>")
+            .groupBy("block", "i").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).orderBy("block", "i").collect())
+    found: dict[int, list[np.ndarray]] = {}
+    for r in rows:
+        found.setdefault(r.block, []).append(r.sums.toArray())
+    return {key: np.stack(sums) for key, sums in found.items()}
+
+
+@dataclass(frozen=True)
+class StepModels:
+    """Linear models of all horizon steps: a column of weights and a constant for each."""
+    weights: np.ndarray
+    constants: np.ndarray
+
+
+def fit_steps(sums: np.ndarray, horizon: int, sales_std: float, penalty: float = 1.0) -> StepModels:
+    """Ridge regressions of all steps from one matrix of ``window_sums``.
+
+    Inputs are standardised, and the penalty is relative to the target's
+    spread in units of ``sales_std``, the deviation of all training sales.
+    The calendar values repeat across the steps of a window, so the inputs are
+    nearly collinear; the penalty keeps the steps stable.  Inputs that never
+    change have no weight.
+    """
+    mean = sums[0] / sums[0, 0]
+    covariance = sums / sums[0, 0] - np.outer(mean, mean)
+    variance = np.diag(covariance)
+    std = np.sqrt(np.where(variance > 1e-10 * (1 + mean**2), variance, 0))
+    share = np.divide(1, std, out=np.zeros_like(std), where=std > 0)
+    correlation = covariance * np.outer(share, share)
+    x, y = slice(1, len(sums) - horizon), slice(len(sums) - horizon, None)
+    values, vectors = np.linalg.eigh(correlation[x, x])
+    added = penalty * (sales_std or 1.0) * share[y]
+    # One decomposition serves all steps, each with its own penalty.
+    solved = vectors @ ((vectors.T @ correlation[x, y]) / np.maximum(values[:, None] + added, 1e-12))
+    weights = solved * share[x, None] * std[y]
+    return StepModels(weights, mean[y] - mean[x] @ weights)
+
+
+def forecast(models: dict[int, StepModels], inputs: DataFrame) -> DataFrame:
+    """(split, store, item, h, date, predicted) from one input window per series
+    and split; ``start`` is the first day forecast."""
+    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for split, own in batch.groupby("split"):
+                model = models[split]
+                values = np.stack(own["x"].to_numpy()).astype(np.float64) @ model.weights + model.constants
+                h = values.shape[1]
+                yield pd.DataFrame({**{c: np.repeat(own[c].to_numpy(), h) for c in ("split", "store", "item", "start")},
+                                    "h": np.tile(np.arange(1, h + 1), len(own)), "predicted": values.ravel()})
+
+    return (inputs.where(F.col("split").isin(*models)).select("split", "store", "item", "start", F.flatten("x").alias("x"))
+            .mapInPandas(predicted, "split int, store int, item int, start date, h int, predicted double")
+            .select("split", "store", "item", "h", F.date_add("start", F.col("h") - 1).alias("date"), "predicted"))
+
+
+def _inputs(panel: DataFrame, split: int, end: dt.date, lookback: int) -> DataFrame:
+    return input_windows(panel, end, lookback).select(
+        F.lit(split).alias("split"), "store", "item", F.lit(end + dt.timedelta(days=1)).alias("start"), "x")
 
 
 def multi_horizon_forecast(panel: DataFrame, cutoff: dt.date, lookback: int = 90, horizon: int = 28) -> DataFrame:
     """Fit on training windows (all targets before ``cutoff``) and forecast the
     ``horizon`` days from each series' window ending on cutoff − 1."""
     train = features.train_rows(panel, cutoff)
-    mean, std = features.global_moments(train)
-    std = std if std else 1.0
-    scaled = scaled_panel(train, mean, std)
-    windows = features.sequence_windows(scaled, lookback, horizon) \
-        .where(F.col("window_end") <= F.lit(cutoff - dt.timedelta(days=horizon + 1)))
-    models = fit_steps(windows, horizon)
-    inputs = input_windows(scaled, cutoff - dt.timedelta(days=1), lookback)
-    pred = forecast(models, inputs, cutoff, mean, std)
+    sums = window_sums(features.sequence_windows(train, lookback, horizon), F.lit(0))
+    if not sums:
+        raise ValueError(f"no series has {lookback + horizon} days in a row before {cutoff}")
+    models = {0: fit_steps(sums[0], horizon, features.global_moments(train)[1])}
+    pred = forecast(models, _inputs(train, 0, cutoff - dt.timedelta(days=1), lookback))
     actual = panel.select("store", "item", "date", F.col("sales").alias("actual"))
-    return pred.join(actual, ["store", "item", "date"], "left").select("store", "item", F.col("h").cast("int"),
-                                                                       "date", "actual", "predicted")
+    return pred.join(actual, ["store", "item", "date"], "left").select("store", "item", "h", "date", "actual", "predicted")
 
 
 def backtest_bounds(n: int, lookback: int, horizon: int, n_splits: int) -> list[tuple[int, int, int, int]]:
@@ -120,43 +154,58 @@ def backtest_splits(panel: DataFrame, lookback: int, horizon: int, n_splits: int
     return [(i, at[a], at[b], at[c]) for i, a, b, c in bounds]
 
 
-def pooled_scores(scored: DataFrame, scale: DataFrame | None = None) -> dict:
-    a, p = F.col("actual"), F.col("predicted")
-    den = F.abs(a) + F.abs(p)
-    s = F.when(den == 0, F.lit(0.0)).otherwise(200.0 * F.abs(p - a) / den)
-    aggs = [F.avg(F.abs(a - p)).alias("mae"), F.sqrt(F.avg((a - p) * (a - p))).alias("rmse"), F.avg(s).alias("smape")]
-    df = scored
-    if scale is not None:
-        df = df.join(scale.select("store", "item", "scale"), ["store", "item"], "left")
-        aggs.append(F.avg(F.when(F.col("scale") != 0, F.abs(a - p) / F.col("scale"))).alias("mase"))
-    return df.where(a.isNotNull()).agg(*aggs).first().asDict()
-
-
-def rolling_backtest(panel: DataFrame, lookback: int = 90, horizon: int = 28, n_splits: int = 4,
-                     season: int = 7) -> list[dict]:
-    """Refit scaler and step models on each split's training dates, forecast the
-    next ``horizon`` dates from one window per series, and score it beside the
-    seasonal naive baseline."""
-    results = []
-    for split, train_end, test_start, test_end in backtest_splits(panel, lookback, horizon, n_splits):
-        train = panel.where(F.col("date") <= F.lit(train_end))
-        mean, std = features.global_moments(train)
-        std = std if std else 1.0
-        scaled = scaled_panel(train, mean, std)
-        windows = features.sequence_windows(scaled, lookback, horizon)
-        models = fit_steps(windows, horizon)
-        inputs = input_windows(scaled, train_end, lookback)
-        test = panel.where(F.col("date").between(F.lit(test_start), F.lit(test_end)) & F.col("sales").isNotNull()) \
-            .select("store", "item", "date", F.col("sales").alias("actual"))
-        pred = forecast(models, inputs, train_end + dt.timedelta(days=1), mean, std)
-        scored = test.join(pred, ["store", "item", "date"], "inner")
-        scale = evaluate.seasonal_scale(train, season)
-        model_scores = pooled_scores(scored, scale)
-        naive = evaluate.seasonal_naive(panel.where(F.col("date") <= F.lit(train_end)),
-                                        train_end + dt.timedelta(days=1), horizon=(test_end - train_end).days,
-                                        season=season)
-        base = test.join(naive.select("store", "item", "date", "predicted"), ["store", "item", "date"], "inner")
-        b = pooled_scores(base)
-        results.append({"split": split, "train_end": train_end, "test_end": test_end, **model_scores,
-                        "baseline_mae": b["mae"], "baseline_rmse": b["rmse"], "baseline_smape": b["smape"]})
-    return results
+def _errors(predicted: str) -> tuple[Column, Column]:
+    """Absolute and symmetric percentage error of a row; 0/0 scores 0."""
+    a, p = F.col("actual"), F.col(predicted)
+    size = F.abs(a) + F.abs(p)
+    return F.abs(a - p), F.when(size == 0, F.lit(0.0)).otherwise(200.0 * F.abs(p - a) / size)
+
+
+def rolling_backtest(panel: DataFrame, lookback: int = 90, horizon: int = 28, n_splits: int = 4, season: int = 7) -> DataFrame:
+    """Errors of the window model refitted on each split's training dates, beside
+    those of the seasonal naive baseline: one row per split.
+
+    The windows are read once: each belongs to the first split that may learn
+    from it, and a split's model comes from the sums of its own and all
+    earlier blocks.
+    """
+    splits = backtest_splits(panel, lookback, horizon, n_splits)
+    schema = "split int, train_end date, test_end date"
+    table = panel.sparkSession.createDataFrame([(i, train_end, test_end) for i, train_end, _, test_end in splits], schema)
+    names = ["mae", "rmse", "smape", "mase", "baseline_mae", "baseline_rmse", "baseline_smape"]
+    if not splits:
+        return table.select("*", *(F.lit(None).cast("double").alias(n) for n in names))
+    known = panel.where(F.col("date") <= F.lit(splits[-1][1]))
+    last_day = F.date_add("window_end", horizon)
+    first_split = sum(((last_day > F.lit(s[1])).cast("int") for s in splits[1:]), (last_day > F.lit(splits[0][1])).cast("int"))
+    sums = window_sums(features.sequence_windows(known, lookback, horizon), first_split)
+    upto = lambda s, value: F.when(F.col("date") <= F.lit(s[1]), value)
+    spread = known.agg(*(F.stddev_pop(upto(s, F.col("sales"))) for s in splits)).first()
+    models, total = {}, 0
+    for at, s in enumerate(splits):
+        total = total + sums.get(at, 0)
+        if np.ndim(total):
+            models[s[0]] = fit_steps(total, horizon, spread[at])
+
+    inputs, naive = [], []
+    for split, train_end, _, test_end in splits:
+        inputs.append(_inputs(known, split, train_end, lookback))
+        naive.append(evaluate.seasonal_naive(known, train_end + dt.timedelta(days=1), (test_end - train_end).days, season)
+                     .select(F.lit(split).alias("split"), "store", "item", "date", F.col("predicted").alias("naive")))
+    union = lambda parts: parts[0] if len(parts) == 1 else parts[0].unionByName(union(parts[1:]))
+    series = Window.partitionBy("store", "item").orderBy("date")
+    # Seasonal differences look back only, so those of a split's training dates are the same in every split.
+    scale = (known.where("sales is not null").withColumn("d", F.abs(F.col("sales") - F.lag("sales", season).over(series)))
+             .groupBy("store", "item").agg(F.array(*(F.struct(F.lit(s[0]).alias("split"), F.avg(upto(s, F.col("d"))).alias("scale"))
+                                                     for s in splits)).alias("s")).select("store", "item", F.inline("s")))
+    keys = ["split", "store", "item"]
+    tested = (panel.where("sales is not null").join(F.broadcast(table), F.col("date").between(F.date_add("train_end", 1), F.col("test_end")))
+              .select(*keys, "date", F.col("sales").alias("actual"))
+              .join(forecast(models, union(inputs)).drop("h"), [*keys, "date"], "left")
+              .join(union(naive), [*keys, "date"], "left").join(scale, keys, "left"))
+    (error, percent), (base, base_percent) = _errors("predicted"), _errors("naive")
+    scores = tested.groupBy("split").agg(
+        F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(percent).alias("smape"),
+        F.avg(F.when(F.col("scale") != 0, error / F.col("scale"))).alias("mase"), F.avg(base).alias("baseline_mae"),
+        F.sqrt(F.avg(base * base)).alias("baseline_rmse"), F.avg(base_percent).alias("baseline_smape"))
+    return table.join(scores, "split", "left").select("split", "train_end", "test_end", *names)
