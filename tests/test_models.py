@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from demandspark.operators import evaluate, explain, features, models, sequence
+from demandspark.plans import models as plans
 
 
 def _panel(spark, days=900, series=3, seed=3):
@@ -115,3 +116,42 @@ def test_backtest_blocks_equal_refits_on_each_split(spark):
 def test_no_windows_is_an_error(spark):
     with pytest.raises(ValueError, match="days in a row"):
         sequence.multi_horizon_forecast(_panel(spark, days=20, series=1), dt.date(2022, 1, 15), 14, 7)
+
+
+def test_noise_ranks_last_and_smaller_sets_can_win(spark):
+    rng = np.random.default_rng(4)
+    start = dt.date(2024, 1, 1)
+    rows = [(start + dt.timedelta(days=i // 10), float(a + 2 * b), [*map(float, noise), float(a), float(b)])
+            for i in range(2000) for a, b, *noise in [rng.normal(size=8)]]
+    frame = spark.createDataFrame(rows, "date date, sales double, x array<double>").select("date", "sales", array_to_vector("x").alias("features"))
+    day = lambda i: start + dt.timedelta(days=i)
+    folds = [models.Fold(0, day(0), day(99), day(107), day(150)), models.Fold(1, day(0), day(140), day(151), day(199))]
+    settings = models.TreeSettings(n_trees=12, learning_rate=0.3, num_leaves=8, row_fraction=1.0, col_fraction=1.0, min_leaf_rows=20)
+    errors = {places: np.mean(models.log_scale_errors(models.sliced(frame, list(places)), folds, settings))
+              for places in ((6, 7), (0, 1), (0, 1, 2, 3, 4, 5, 6, 7))}
+    assert errors[6, 7] < errors[tuple(range(8))] < errors[0, 1]
+    assert errors[6, 7] < np.var([r[1] for r in rows]) / 2
+    assert models.best_sets(list("abcde"), (2, 4, 9)) == [list("ab"), list("abcd"), list("abcde")]
+
+
+def test_stopped_selection_scores_only_what_is_left(spark, tmp_path, monkeypatch):
+    panel = _panel(spark, days=1100, series=1).select(F.date_add("date", 270).cast("string").alias("date"), "store", "item", "sales")
+    panel.write.parquet(str(tmp_path / "daily_sales.parquet"))
+    settings = models.TreeSettings(n_trees=2, learning_rate=0.3, num_leaves=4, row_fraction=1.0, col_fraction=1.0, min_leaf_rows=20)
+    real, asked = models.log_scale_errors, []
+
+    def scored(rows, folds, own):
+        n = len(rows.first()["features"])
+        asked.append(n)
+        if n == 20 and asked.count(20) == 1:
+            raise RuntimeError("stopped")
+        return real(rows, folds, own)
+
+    monkeypatch.setattr(models, "log_scale_errors", scored)
+    with pytest.raises(RuntimeError, match="stopped"):
+        plans.feature_selection(spark, str(tmp_path), settings)
+    table = plans.feature_selection(spark, str(tmp_path), settings).orderBy("n_features").collect()
+    assert asked.count(20) == 2 and len(asked) == 5
+    assert [r.n_features for r in table][:3] == [10, 20, 40]
+    assert all(r.features == table[-1].features[:r.n_features] for r in table)
+    assert [r.cv_mse for r in table if r.selected] == [min(r.cv_mse for r in table)]
