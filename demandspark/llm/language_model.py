@@ -16,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandspark.llm.components import durable
+from demandspark.llm.packed_arrays import pack, unpack
 
 #: Bytes of text in a block, tokens of the corpus for each shard, entries coded together.
 BLOCK, SHARD, PART = 1 << 23, 1 << 21, 1 << 14
@@ -89,11 +89,10 @@ class Level:
 
 class Trie:
     """First words, a pointer from each to the words that follow it, and the
-    quantised probabilities of those; ``totals`` are the first words' counts."""
+    quantised probabilities of those; ``totals`` are the first words' counts.
+    Pairs come in order and may repeat."""
 
     def __init__(self, first: np.ndarray, following: np.ndarray, n: np.ndarray, hot: tuple[np.ndarray, np.ndarray], prior: float):
-        order = np.lexsort((following, first))
-        first, following, n = first[order], following[order], n[order]
         new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(following, prepend=-1) != 0))
         first, following = first[new], following[new]
         n = np.add.reduceat(n, new) if len(new) else n
@@ -150,11 +149,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = [START, END, *(max(2, xxhash.xxh64_intdigest(w) >> 64 - WORD_BITS) for w in list(index)[2:])]
         trained = np.bincount(tokens, np.repeat(learn, [len(t) for t in texts]), len(words)).astype(np.int64)
         trained[START] = trained[END]
-        # Bytes of equal weight side by side pack better.
-        packed = zstandard.ZstdCompressor(level=1).compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes())
         return pa.RecordBatch.from_pylist([{
             "ids": ids, "learn": learn, "sizes": [len(t) for t in texts], "words": np.array(words, np.int64).tobytes(),
-            "trained": trained.tobytes(), "tokens": packed}], schema=BLOCK_SCHEMA)
+            "trained": pack(trained), "tokens": pack(tokens)}], schema=BLOCK_SCHEMA)
 
     new = lambda: ([], [], [], {b"": START, b" ": END})
     ids, learn, texts, index = new()
@@ -184,8 +181,7 @@ class Pairs:
     def __init__(self, row, hot: np.ndarray, shards: int):
         self.words = np.frombuffer(row.words, np.int64)
         self.sizes = np.asarray(row.sizes, np.int64)
-        planes = np.frombuffer(zstandard.decompress(row.tokens), np.uint8)
-        self.tokens = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+        self.tokens = unpack(row.tokens, np.uint32).astype(np.int64)
         self.before = np.concatenate([[START], self.tokens[:-1]])
         self.before[np.cumsum(self.sizes)[:-1]] = START
         pair, where = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
@@ -228,7 +224,7 @@ def score(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "d
     def usual(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for row in batch.itertuples():
-                n = np.frombuffer(row.trained, np.int64)
+                n = unpack(row.trained)
                 many = np.flatnonzero(n >= max(1, n[1:].sum() * HOT / 2))
                 yield pd.DataFrame({"word": np.frombuffer(row.words, np.int64)[many], "n": n[many]})
 
@@ -239,7 +235,7 @@ def score(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "d
     def exact(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for row in batch.itertuples():
-                words, n = np.frombuffer(row.words, np.int64), np.frombuffer(row.trained, np.int64)
+                words, n = np.frombuffer(row.words, np.int64), unpack(row.trained)
                 own = np.isin(words, hot)
                 yield pd.DataFrame({"word": [*words[own], -1], "n": [*n[own], n[1:].sum()]})
 
@@ -256,22 +252,31 @@ def score(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "d
                 n = np.bincount(pairs.where, np.repeat(np.asarray(row.learn, bool), pairs.sizes), len(pairs.key)).astype(np.uint32)
                 yield pd.DataFrame([{
                     "shard": shard, "block": row.block, "first": pairs.key[begin].tobytes(),
-                    "degree": np.diff([*begin, own.stop]).astype(np.uint32).tobytes(),
+                    "degree": pack(np.diff([*begin, own.stop])),
                     "following": pairs.following[own].view(np.uint8).reshape(-1, 8)[:, :NEXT_BITS // 8].tobytes(),
-                    "n": n[own].tobytes()} for shard, own, begin in pairs.parts()])
+                    "n": pack(n[own])} for shard, own, begin in pairs.parts()])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         requests = []
         for row in asked.itertuples():
-            following = np.zeros((len(row.n) // 4, 8), np.uint8)
+            n = unpack(row.n, np.uint32)
+            following = np.zeros((len(n), 8), np.uint8)
             following[:, :NEXT_BITS // 8] = np.frombuffer(row.following, np.uint8).reshape(-1, NEXT_BITS // 8)
-            requests.append((np.frombuffer(row.first, np.int64), np.frombuffer(row.degree, np.uint32), following.view(np.int64).ravel(),
-                             np.frombuffer(row.n, np.uint32)))
-        seen = [(np.repeat(first, degree)[n > 0], following[n > 0], n[n > 0].astype(np.int64)) for first, degree, following, n in requests]
-        trie = Trie(*map(np.concatenate, zip(*seen)), common, prior)
-        found = [trie.look_up(*r[:3]) for r in requests]
-        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "totals": [t.tobytes() for t, _ in found],
-                             "codes": [c.tobytes() for _, c in found], "words": [trie.rare] + [0] * (len(found) - 1)})
+            requests.append((np.frombuffer(row.first, np.int64), unpack(row.degree), following.view(np.int64).ravel(), n))
+        first, following, n = (np.concatenate(c) for c in zip(*((np.repeat(f, d), g, n) for f, d, g, n in requests)))
+        order = np.lexsort((following, first))
+        first, following, n = first[order], following[order], n[order].astype(np.int64)
+        trie = Trie(first[n > 0], following[n > 0], n[n > 0], common, prior)
+        # All blocks' pairs are looked up in one run over the trie.
+        begin = np.flatnonzero(np.diff(first, prepend=-1))
+        totals, found = trie.look_up(first[begin], np.diff([*begin, len(first)]), following)
+        codes = np.empty(len(found), np.uint16)
+        codes[order] = found
+        ends = np.cumsum([len(r[3]) for r in requests])
+        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"],
+                             "totals": [pack(totals[np.searchsorted(first[begin], r[0])]) for r in requests],
+                             "codes": [pack(codes[e - len(r[3]):e]) for e, r in zip(ends, requests)],
+                             "words": [trie.rare] + [0] * (len(requests) - 1)})
 
     answers = durable(
         blocks.mapInPandas(ask, "shard long, block long, first binary, degree binary, following binary, n binary")
@@ -286,9 +291,9 @@ def score(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "d
         codes = np.zeros(len(pairs.key), np.uint16)
         by_shard = {a.shard: a for a in found.itertuples()}
         for shard, part, begin in pairs.parts():
-            codes[part] = np.frombuffer(by_shard[shard].codes, np.uint16)
+            codes[part] = unpack(by_shard[shard].codes, np.uint16)
             rare = ~np.isin(pairs.key[begin], hot)
-            count[pairs.first[begin[rare]]] = np.frombuffer(by_shard[shard].totals, np.int64)[rare]
+            count[pairs.first[begin[rare]]] = unpack(by_shard[shard].totals)[rare]
         share = (count + 1) / (trained + different + 1)
         seen = np.where(codes, 10.0 ** ((1 - codes.astype(np.int64)) * STEP), 0)
         p = np.log10(seen[pairs.where] + (prior / (count + prior))[pairs.before] * share[pairs.tokens])
@@ -299,5 +304,5 @@ def score(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "d
             "n_known": add((count > 0).astype(np.int64)[pairs.tokens]), "train_tokens": trained,
             "base_score": add(np.log10(count + 1)[pairs.tokens]) - pairs.sizes * log_all, "score": add(p)})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    return blocks.drop("trained").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         scored, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

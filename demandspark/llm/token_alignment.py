@@ -22,11 +22,11 @@ from itertools import chain, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandspark.llm.components import durable
+from demandspark.llm.packed_arrays import pack, unpack
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of text aligned at a time, and different stretches and their characters kept for later texts.
@@ -199,15 +199,6 @@ def _texts(column: pa.Array) -> list[str]:
     return [(t or b"").decode(errors="replace") for t in column.to_pylist()]
 
 
-def _packed(pairs: np.ndarray) -> bytes:
-    # Bytes of equal weight side by side pack better.
-    return zstandard.compress(pairs.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
 def link_counts(links: DataFrame) -> DataFrame:
     """(pair, n, best) of all texts' packed ``links``: how often each pair of
     tokens is linked, and whether no other pair with the same B token is more
@@ -216,7 +207,7 @@ def link_counts(links: DataFrame) -> DataFrame:
         for batch in rows:
             parts, size = [], 0
             for i, data in enumerate(batch["links"]):
-                parts.append(_unpacked(data))
+                parts.append(unpack(data))
                 size += len(parts[-1])
                 if size >= 1 << 21 or i == len(batch) - 1:
                     pair, n = np.unique(np.concatenate(parts), return_counts=True)
@@ -254,7 +245,7 @@ def align(docs: DataFrame, a: Callable[[], Tokenizer], b: Callable[[], Tokenizer
                 groups = [";".join([known.groups[i] for i in o.tolist()]) for o in own]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(own)), *(pa.array(sums[:, i]) for i in range(4)), pa.array(groups, pa.string()),
-                     pa.array([_packed(known.links(o)) for o in own], pa.binary())], names=[*COLUMNS, "groups", "links"])
+                     pa.array([pack(known.links(o)) for o in own], pa.binary())], names=[*COLUMNS, "groups", "links"])
                 if known.full():
                     known.clear()
 
@@ -270,7 +261,7 @@ def align(docs: DataFrame, a: Callable[[], Tokenizer], b: Callable[[], Tokenizer
         for batch in rows:
             out = []
             for row, data in zip(batch["row"], batch["links"]):
-                own = _unpacked(data)
+                own = unpack(data)
                 at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
                 known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
                 out.append((row, n[at[known]].sum(), best[at[known]].sum(), own[~known]))
