@@ -42,8 +42,8 @@ def recent_snapshots(snapshots: DataFrame, as_of: dt.date, history_days: int = 1
                      ) -> DataFrame:
     """Hourly flags of the ``keep_dates`` latest local dates per (sku, wh_code, hour).
 
-    A dense rank bounded by ``keep_dates`` lets Spark keep only the top
-    dates per partition before the sort.
+    Snapshots are dealt out by warehouse and SKU, which serves this ranking and
+    the daily sums that follow it: raw snapshots are shuffled once.
     """
     snaps = local_snapshots(snapshots, as_of - dt.timedelta(days=history_days), as_of - dt.timedelta(days=1))
     if blackout is not None:
@@ -51,7 +51,7 @@ def recent_snapshots(snapshots: DataFrame, as_of: dt.date, history_days: int = 1
     snaps = snaps.select("country_code", "wh_code", "sku", F.col("local_date").alias("date_"),
                          F.hour("local_ts").cast("int").alias("hour_"), in_stock().alias("is_available"))
     w = Window.partitionBy("sku", "wh_code", "hour_").orderBy(F.col("date_").desc())
-    return snaps.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= keep_dates).drop("_r")
+    return snaps.repartition("wh_code", "sku").withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= keep_dates).drop("_r")
 
 
 def weighted_availability(recent: DataFrame, hour_weights: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def weighted_availability(recent: DataFrame, hour_weights: DataFrame) -> DataFra
     the key appear but add nothing to the sums.
     """
     hw = hour_weights.select("wh_code", "hour_", "hw")
-    j = recent.join(hw, ["wh_code", "hour_"], "left")
+    j = recent.join(F.broadcast(hw), ["wh_code", "hour_"], "left")  # 24 rows for each warehouse
     h, a, w = F.col("hour_"), F.col("is_available"), F.col("hw")
 
     def ratio(cond):

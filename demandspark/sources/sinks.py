@@ -9,6 +9,7 @@ run per key.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,53 +18,50 @@ from pyspark.sql import functions as F
 from demandspark.functions import ntz
 
 
-def _pointer(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "CURRENT"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def replace_table(df: DataFrame, path: str, partition_by: str | None = "date_",
                   cluster_by: list[str] | None = None) -> DataFrame:
     """Full refresh of the table at ``path``; returns the table read back.
 
-    Each refresh is a folder of its own, and a small file then names it as the
-    current one: results that still read an earlier refresh stay valid, and a
-    refresh that fails changes nothing.  Earlier refreshes are left for the
-    cluster's retention rules to remove.
+    Each refresh is a folder of its own, named by its time, and the newest
+    finished one is current.  Spark's empty success file, written last, makes
+    it so in one step: a reader gets the earlier refresh or the new one whole,
+    results that still read an earlier one stay valid, and a refresh that
+    fails changes nothing.  Earlier refreshes are left for the cluster's
+    retention rules to remove.
 
     Rows are clustered by the partition column and sorted by it and
     ``cluster_by`` within each file, so later filters on those keys skip data;
     adaptive execution deals a large day out to several tasks.
     """
     spark = df.sparkSession
-    version = uuid.uuid4().hex
+    version = os.path.join(path, f"{time.time_ns():020}-{uuid.uuid4().hex}")
     writer = df.write
     if partition_by:
         out = df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by, *(cluster_by or []))
         writer = out.write.partitionBy(partition_by)
-    writer.parquet(os.path.join(path, version))
-    store, pointer = _pointer(spark, path)
-    stream = store.create(pointer, True)
-    stream.write(bytearray(version.encode("ascii")))
-    stream.close()
-    return read_table_at(spark, path, df.schema)
+    writer.parquet(version)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def _current(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished refresh."""
+    folders = (os.path.join(path, name) for name in reversed(folder_names(spark, path)))
+    return next((f for f in folders if is_finished(spark, f)), None)
 
 
 def read_table_at(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The current refresh of a table, columns in the order of ``schema`` when given."""
-    store, pointer = _pointer(spark, path)
-    stream = store.open(pointer)
-    version = bytes(stream.readAllBytes()).decode("ascii")
-    stream.close()
+    version = _current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished refresh of a table at {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(os.path.join(path, version))
+    df = reader.parquet(version)
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a refresh of the table at ``path`` has been finished."""
-    store, pointer = _pointer(spark, path)
-    return store.exists(pointer)
+    return _current(spark, path) is not None
 
 
 def mark_finished(spark: SparkSession, path: str) -> None:
@@ -72,7 +70,7 @@ def mark_finished(spark: SparkSession, path: str) -> None:
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether ``mark_finished`` was called for ``path``."""
+    """Whether Spark finished writing to the folder ``path``, as ``mark_finished`` does."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 

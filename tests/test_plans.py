@@ -1,8 +1,11 @@
 """Physical plans: no Cartesian products, nested-loop joins or Python UDFs, and
 filters reach the Parquet scans."""
 
+import datetime as dt
+
 import pytest
 
+from demandspark.operators import availability
 from demandspark.plans import hourly, learned
 from demandspark.plans import rule_forecast as rf
 
@@ -32,3 +35,12 @@ def test_range_and_market_filters_reach_the_scans(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_created_ts), GreaterThanOrEqual(order_created_ts" in plan
     snaps = _plan(rf.weighted_availability_job(spark, sf001))
     assert "In(country_code, [ae,sa])" in snaps or "country_code" in snaps.split("PushedFilters")[1][:300]
+
+
+def test_snapshots_are_shuffled_once(spark, sf001):
+    """Ranking the latest dates and the daily sums share one dealing of the rows."""
+    snapshots = spark.read.parquet(f"{sf001}/stock_snapshots.parquet")
+    weights = spark.createDataFrame([("w", 1, 0.5)], "wh_code string, hour_ int, hw double")
+    daily = availability.weighted_availability(availability.recent_snapshots(snapshots, dt.date(2025, 1, 1)), weights)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandspark.functions.columns import parse_decimal_text, parse_int_text
@@ -58,6 +59,17 @@ def test_earlier_results_stay_readable_after_a_refresh(spark, tmp_path):
     assert sinks.table_exists(spark, path) and not sinks.table_exists(spark, str(tmp_path / "none"))
 
 
+def test_a_refresh_counts_only_once_it_is_finished(spark, tmp_path):
+    path = str(tmp_path / "table")
+    sinks.replace_table(spark.createDataFrame([(1,)], "v int"), path, None)
+    begun = tmp_path / "table" / "99999999999999999999-begun"
+    spark.createDataFrame([(2,)], "v int").write.parquet(str(begun))
+    (begun / "_SUCCESS").unlink()  # as if its writer were still at work
+    assert [r.v for r in sinks.read_table_at(spark, path).collect()] == [1]
+    with pytest.raises(FileNotFoundError):
+        sinks.read_table_at(spark, str(tmp_path / "none"))
+
+
 def test_numbers_in_text_may_have_any_white_space(spark):
     df = spark.createDataFrame([("\t1.30", "1\n"), (" -2 ", " 7"), ("1 2", "x")], "d string, i string")
     got = [tuple(r) for r in df.select(parse_decimal_text(F.col("d")), parse_int_text(F.col("i"))).collect()]
