@@ -25,18 +25,13 @@ THREE_WORDS = (r"(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}
                r"|[\p{L}\p{M}\p{N}'’]++)[^\p{L}\p{M}\p{N}'’]*+){3}")
 
 
-def _segment_keys(max_edits: int) -> Column:
-    """Keys of column ``line`` of ``n`` characters: its segments, and the
-    substrings to look up.  Array of (key, looks)."""
+def _spans(n: Column, max_edits: int) -> list[tuple[int, Column, Column, Column]]:
+    """(segment, size, start, length) of the pieces by which a string of ``n``
+    characters is found: its own ``max_edits`` + 1 segments, then the substrings
+    that could be a segment of another string of ``size`` characters."""
     parts = max_edits + 1
-    cut = lambda i, n: (n * i / parts).cast("int")
-
-    def key(i: int, size: Column, start: Column, looks: bool) -> Column:
-        own = F.substring("line", start + 1, cut(i + 1, size) - cut(i, size))
-        return F.struct(F.xxhash64(own, size, F.lit(i)).alias("key"), F.lit(looks).alias("looks"))
-
-    n = F.col("n")
-    keys = [key(i, n, cut(i, n), False) for i in range(parts)]
+    cut = lambda i, size: (size * i / parts).cast("int")
+    spans = [(i, n, cut(i, n), cut(i + 1, n) - cut(i, n)) for i in range(parts)]
     for shorter in range(max_edits + 1):
         size = n - shorter
         for i in range(parts):
@@ -45,9 +40,16 @@ def _segment_keys(max_edits: int) -> Column:
             rest = max_edits - i
             for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
                 if shorter or shift:  # else it is the line's own segment
-                    start = cut(i, size) + shift
-                    inside = (start >= 0) & (start + cut(i + 1, size) - cut(i, size) <= n)
-                    keys.append(F.when(inside, key(i, size, start, True)))
+                    spans.append((i, size, cut(i, size) + shift, cut(i + 1, size) - cut(i, size)))
+    return spans
+
+
+def _segment_keys(line: Column, n: Column, max_edits: int) -> Column:
+    """Array of (key, span): the hash of each piece and its number in ``_spans``."""
+    keys = []
+    for number, (i, size, start, length) in enumerate(_spans(n, max_edits)):
+        key = F.struct(F.xxhash64(F.substring(line, start + 1, length), size, F.lit(i)).alias("key"), F.lit(number).alias("span"))
+        keys.append(key if number <= max_edits else F.when((start >= 0) & (start + length <= n), key))
     return F.array(*keys)
 
 
@@ -92,27 +94,46 @@ def edit_distance_within(a: Column, b: Column, max_edits: int) -> Column:
     return F.transform(F.array(F.struct(chars(a).alias("left"), chars(b).alias("right"))), distance)[0]
 
 
-def near_lines(lines: DataFrame, max_edits: int = 2) -> DataFrame:
+def _meetings(keys: DataFrame, sized: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (id, key, span, looks) whose key several have, with
+    their lines and the number of those rows."""
+    # Almost every key has one line only; the others go on, with their texts.
+    met = (keys.withColumn("crowd", F.count("*").over(Window.partitionBy("key"))).where("crowd > 1").distinct())
+    counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED))
+    return durable(met.join(sized, "id").withColumn("counts", counts))
+
+
+def near_lines(lines: DataFrame, max_edits: int = 2, crowd: int = 100) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: (id, other, distance).
 
-    ``lines`` has one row for each different line: id, line.
+    ``lines`` has one row for each different line: id, line.  Where more than
+    ``crowd`` lines meet at a segment, such as a common opening, they are not
+    all compared: what is left of them without it must be within ``max_edits``
+    edits as well, so they meet again at a segment of the rest.
     """
     sized = lines.select("id", "line", F.length("line").alias("n"))
-    keys = sized.select("id", F.inline(_segment_keys(max_edits))).where("key is not null")
-    # Almost every key has one line only; the others go on, with their texts.
-    met = (keys.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1")
-           .select("id", "key", "looks").distinct())
-    counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED))
-    full = durable(met.join(sized, "id").withColumn("counts", counts))
+    looks = F.col("span") > max_edits
+    keys = (sized.select("id", F.inline(_segment_keys(F.col("line"), F.col("n"), max_edits))).where("key is not null")
+            .withColumn("looks", looks))
+    first = _meetings(keys, sized)
+    pick = lambda k: F.array(*(span[k] for span in _spans(F.col("n"), max_edits)))[F.col("span")]
+    rests = (first.where(F.col("crowd") > crowd).withColumns({"start": pick(2), "length": pick(3)})
+             .select("id", F.col("key").alias("outer"), F.col("looks").alias("outer_looks"),
+                     F.concat(F.expr("substring(line, 1, start)"), F.expr("substring(line, start + length + 1)")).alias("rest")))
+    inner = (rests.select("id", "outer", "outer_looks", F.inline(_segment_keys(F.col("rest"), F.length("rest"), max_edits)))
+             .where("key is not null")
+             .select("id", F.xxhash64("outer", "key").alias("key"), "span", (F.col("outer_looks") | looks).alias("looks")))
+    full = first.where(F.col("crowd") <= crowd).unionByName(_meetings(inner, sized))
     looking = full.select("key", "looks", *(F.col(c).alias(f"own_{c}") for c in ("id", "line", "n", "counts")))
     own, other = F.col("own_id"), F.col("id")
     apart = F.aggregate(F.zip_with("counts", "own_counts", lambda x, y: F.abs(x - y)), F.lit(0), lambda a, x: a + x)
-    distance = F.when(apart <= 2 * max_edits, edit_distance_within(F.col("line"), F.col("own_line"), max_edits))
     # The longer line looks up the shorter; of two as long, the one with the larger id.
     return (looking.join(full.where("not looks").drop("looks"), "key")
             .where(F.when(F.col("own_n") == F.col("n"), own > other).otherwise(F.col("looks")))
-            .where(distance.isNotNull())
-            .select(own.alias("id"), other.alias("other"), distance.alias("distance")).distinct())
+            .where(apart <= 2 * max_edits)
+            .groupBy(own.alias("id"), other.alias("other"))
+            .agg(F.min(edit_distance_within(F.col("line"), F.col("own_line"), max_edits)).alias("distance"))
+            .where("distance is not null"))
 
 
 def _counts(line: Column, min_chars: int) -> Column:
@@ -120,55 +141,83 @@ def _counts(line: Column, min_chars: int) -> Column:
     return (F.length(line) >= min_chars) | line.rlike(THREE_WORDS)
 
 
+def lines_to_drop(pairs: DataFrame) -> DataFrame:
+    """(id): what goes if lines are taken in order and one stays unless a line
+    that stayed before it is near.
+
+    ``pairs`` has (early, late), the near lines in their order.  Each pass
+    settles the lines that no open one precedes, so there are as many passes as
+    lines that stay follow one another in the longest chain.
+    """
+    open_pairs = durable(pairs.select("early", "late").distinct())
+    dropped = open_pairs.select(F.col("late").alias("id")).limit(0)
+    while not open_pairs.isEmpty():
+        preceded = open_pairs.select(F.col("late").alias("early"))
+        now = durable(open_pairs.join(preceded, "early", "left_anti").select(F.col("late").alias("id")).distinct())
+        dropped = dropped.unionByName(now)
+        open_pairs = durable(open_pairs.join(now.withColumnRenamed("id", "late"), "late", "left_anti")
+                             .join(now.withColumnRenamed("id", "early"), "early", "left_anti"))
+    return dropped
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, exact, near): hashes of the lines that each document repeats
-    from earlier ones, word for word or within ``max_edits`` edits.
-
-    Earlier is the document with the smaller id.  Lines shorter than
-    ``min_chars`` characters count word for word only, and those that have fewer
-    than three words as well never do.
+    """Lines that each text repeats from earlier ones: (doc, body, gone), where
+    body is the text's hash and gone has (pos, id, exact): the line's place from
+    0, its hash, and whether an earlier document has it word for word.
+
+    Earlier is the document with the smaller id, and in one document the upper
+    line.  A near repeat goes only if the line it is near to stays.  Lines
+    shorter than ``min_chars`` characters count word for word only, as two edits
+    may change what they say; those that have fewer than three words as well
+    never count.
     """
-    lines = (docs.select(F.col(id_col).cast("long").alias("doc"), F.explode(F.split(text_col, "\n")).alias("line"))
+    lines = (docs.where(F.col(id_col).isNotNull())
+             .select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"),
+                     F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
              .where(_counts(F.col("line"), min_chars)).withColumn("id", F.xxhash64("line")))
-    near = durable(near_lines(lines.where(F.length("line") >= min_chars).groupBy("id").agg(F.min("line").alias("line")), max_edits))
-    places = lines.where("doc is not null").select("doc", "id")
-    firsts = places.groupBy("id").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    ends = near.select("id", "other").unionByName(near.select(F.col("other").alias("id"), F.col("id").alias("other")))
-    later = (ends.join(firsts.select("id", "first"), "id")
-             .join(firsts.select(F.col("id").alias("other"), F.col("first").alias("other_first")), "other")
-             .where(F.struct("first", "id") > F.struct("other_first", "other")).select("id").distinct())
-    exact = (places.join(firsts.where("first != last"), "id").where("doc != first")
-             .select("doc", "id", F.lit(True).alias("exact")))
-    only_near = later.join(firsts, "id").select(F.col("first").alias("doc"), "id", F.lit(False).alias("exact"))
-    return (exact.unionByName(only_near).distinct().groupBy("doc")
-            .agg(F.collect_list(F.when(F.col("exact"), F.col("id"))).alias("exact"),
-                 F.collect_list(F.when(~F.col("exact"), F.col("id"))).alias("near"))
-            .withColumnRenamed("doc", "doc_id"))
+    places = lines.select("doc", "body", "pos", "id")
+    near = durable(near_lines(lines.where(F.length("line") >= min_chars).select("id", "line").distinct(), max_edits))
+    ends = near.select("id").unionByName(near.select(F.col("other").alias("id"))).distinct()
+    order = durable(places.join(ends, "id").groupBy("id").agg(F.min(F.struct("doc", "pos", "id")).alias("place")))
+    placed = (near.join(order, "id").withColumnRenamed("place", "own_place")
+              .join(order.withColumnRenamed("id", "other"), "other"))
+    dropped = lines_to_drop(placed.select(F.least("place", "own_place")["id"].alias("early"),
+                                          F.greatest("place", "own_place")["id"].alias("late")))
+    marked = (places.groupBy("id").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .join(dropped.withColumn("near", F.lit(True)), "id", "left").where("first != last or near"))
+    exact = F.col("doc") != F.col("first")
+    return (places.join(marked, "id").where(exact | F.col("near"))
+            .groupBy("doc", "body").agg(F.collect_set(F.struct("pos", "id", exact.alias("exact"))).alias("gone")))
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without lines that an earlier document, or the same one further
     up, has already: all columns, the text changed, and (exact_lines,
-    near_lines), the numbers of different lines that went.
+    near_lines), the numbers of different lines that went.  Where ``docs`` has
+    columns of these names, they stay and the new ones end in an underscore.
 
     Every row stays, with an empty text if all its lines were repeats; null
     texts stay null.  Rows with the same id count as one document.  A document
     with a null id loses only lines that it repeats itself.
     """
     repeated = repeated_lines(docs, max_edits, min_chars, id_col, text_col).select(
-        F.col("doc_id").alias("__doc"), F.col("exact").alias("__exact"), F.col("near").alias("__near"))
-    gone = F.concat("__exact", "__near")
+        F.col("doc").alias("__doc"), F.col("body").alias("__body"), F.col("gone").alias("__gone"))
     lines = F.split(text_col, "\n")
-    kept = F.when(F.col("__doc").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains(gone, F.xxhash64(x))))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone.pos"))
+    # The one-element array splits the text once, not once for each line.
+    picked = F.transform(F.array(F.struct(lines.alias("lines"), left.alias("left"))),
+                         lambda t: F.transform(t["left"], lambda i: F.get(t["lines"], i)))[0]
+    kept = F.when(F.col("__doc").isNull(), lines).otherwise(picked)
     # Lines of little content may repeat: their place in front makes each different.
     placed = F.transform(kept, lambda x, i: F.concat(F.lpad(F.when(_counts(x, min_chars), 0).otherwise(i + 1).cast("string"), 10, " "), x))
     text = F.array_join(F.transform(F.array_distinct(placed), lambda x: F.substring(x, 11, F.length(x))), "\n")
-    count = lambda c: F.coalesce(F.size(c), F.lit(0))
-    return (docs.join(repeated, F.col(id_col).cast("long") == F.col("__doc"), "left")
-            .withColumn(text_col, text)
-            .withColumns({"exact_lines": F.when(F.col("__doc").isNull(), 0).otherwise(count("__exact")),
-                          "near_lines": F.when(F.col("__doc").isNull(), 0).otherwise(count("__near"))})
-            .drop("__doc", "__exact", "__near"))
+    number = lambda which: F.coalesce(F.size(F.array_distinct(F.transform(F.filter("__gone", which), lambda g: g["id"]))), F.lit(0))
+    new = {name: F.when(F.col("__doc").isNull(), 0).otherwise(number(which)) for name, which in (
+        ("exact_lines", lambda g: g["exact"]), ("near_lines", lambda g: ~g["exact"]))}
+    taken = {c.lower() for c in docs.columns}
+    same = (F.col(id_col).cast("long") == F.col("__doc")) & (F.xxhash64(text_col) == F.col("__body"))
+    return (docs.join(repeated, same, "left").withColumn(text_col, text)
+            .withColumns({f"{name}_" if name in taken else name: c for name, c in new.items()})
+            .drop("__doc", "__body", "__gone"))

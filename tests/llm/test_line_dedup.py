@@ -50,6 +50,8 @@ def test_join_finds_every_pair(spark):
         want = {(i, j): d for i in range(len(lines)) for j in range(i + 1, len(lines))
                 if (d := levenshtein(lines[i], lines[j])) <= most}
         assert got == want and want
+        crowded = {(min(a, b), max(a, b)): d for a, b, d in near_lines(df, most, crowd=1).collect()}
+        assert crowded == want
 
 
 def test_documents_lose_repeats_only(spark):
@@ -84,3 +86,33 @@ def test_exact_repeats_of_short_lines_go(spark):
     assert sorted(map(tuple, got)) == [
         (1, rows[0][1], 0, 0), (2, "more\n}\nread on\n目录", 1, 0), (3, "more\nmore", 1, 0),
         (4, "Released under the MIT Licence.", 0, 0), (5, "one two three", 0, 0)]
+
+
+def kept_in_order(docs):
+    """Texts left if lines are taken one by one, by document and place."""
+    kept, out = [], {}
+    for doc, text in sorted(docs):
+        left = []
+        for line in text.split("\n"):
+            if all(levenshtein(line, x) > 2 for x in kept):
+                kept.append(line)
+                left.append(line)
+        out[doc] = "\n".join(left)
+    return out
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    line = "Dear customer number {}, your order has been sent to you today."
+    chain = [(i, line.format(x)) for i, x in enumerate(["AAAA", "BBAA", "BBBB", "CCBB", "CCCC"])]
+    rng = random.Random(5)
+    mixed = [(i, "\n".join(line.format("".join(rng.choice("ABC") for _ in range(5))) for _ in range(6))) for i in range(12)]
+    for rows in (chain, mixed):
+        got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in got} == kept_in_order(rows)
+
+
+def test_extra_columns_keep_their_values(spark):
+    rows = [(1, "one two three", "x", 7), (2, "one two three\nmore", "y", 8)]
+    out = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, exact_lines string, pos int"))
+    assert out.columns == ["doc_id", "text", "exact_lines", "pos", "exact_lines_", "near_lines"]
+    assert sorted(map(tuple, out.collect())) == [(1, "one two three", "x", 7, 0, 0), (2, "more", "y", 8, 1, 0)]
