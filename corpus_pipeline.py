@@ -18,11 +18,14 @@ from demandspark.session import stage_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those of null id stay.  Texts
-    without letters and texts that fit no language go."""
-    records = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    rejected = language.identify(records, language.fit(docs)).where(F.col("lang").isNull()).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose language can be told.  Texts without letters and texts
+    that fit no language go; each row is judged by itself, whatever its id."""
+    # All that the decision rests on tells a row from others of the same id.
+    row = F.struct("doc_id", F.xxhash64("text").alias("body"), "lang", "source")
+    records = docs.select(row.alias("row"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    rejected = (language.identify(records, language.fit(docs)).where(F.col("lang").isNull())
+                .select(F.sha2(F.to_json("row"), 256).alias("__row")).distinct())
+    return docs.join(rejected, F.sha2(F.to_json(row), 256) == F.col("__row"), "left_anti")
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,11 +36,15 @@ def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; of
-    rows with the same id one, and those of null id that are like no other."""
-    groups = simhash.near_duplicates(docs).select("doc_id", "component_id").distinct()
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One row of each group of near-duplicates: that with the smallest id; a
+    null id comes last.  Different texts of one id are different documents."""
+    keyed = docs.withColumn("__row", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text"))
+    groups = (simhash.near_duplicates(keyed, id_col="__row")
+              .select(F.col("doc_id").alias("__row"), "component_id").distinct())
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = (keyed.select("__row", "doc_id").distinct().join(groups, "__row")
+             .groupBy("component_id").agg(F.min(place)["__row"].alias("__row")))
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

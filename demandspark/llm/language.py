@@ -119,11 +119,15 @@ def identify(records: DataFrame, model: TextModel, least: float = 0.5) -> DataFr
 
     ``records`` has the columns text, declared (language its markup names, if
     any) and host (null counts as one host), besides any others.  Returns the
-    others with lang and confidence.  lang is null for a text without letters,
-    for one that fits no language and for one whose language is less likely
-    than ``least``.
+    others with lang and confidence, which end in an underscore where a column
+    of that name is there already.  lang is null for a text without letters, for
+    one that fits no language and for one whose language is less likely than
+    ``least``.
     """
     n = len(model.languages)
+    others = [c for c in records.columns if c not in ("text", "declared", "host")]
+    # Under names that no step below uses, the other columns can be called anything.
+    records = records.toDF(*(f"_{others.index(c)}" if c in others else c for c in records.columns))
     host = F.lower(F.coalesce("host", F.lit("")))
     scored = durable(text_evidence(records, model)
                      .withColumn("host", host)
@@ -152,12 +156,14 @@ def identify(records: DataFrame, model: TextModel, least: float = 0.5) -> DataFr
     trust = said.select("declared", F.array(*(
         (F.get("c", F.lit(i)) + 0.5) / F.lit(of + 50) for i, of in enumerate(everything))).alias("trust"))
     # A record's own text is taken off its host's sums: it already speaks for itself.
-    others = F.transform("h", lambda x, i: F.greatest(x - F.get("alone", i), F.lit(0.0)))
+    neighbours = F.transform("h", lambda x, i: F.greatest(x - F.get("alone", i), F.lit(0.0)))
     fused = (scored.join(priors, "host").join(trust, "declared")
-             .withColumn("prior", prior(others, F.col("d")))
+             .withColumn("prior", prior(neighbours, F.col("d")))
              .withColumn("sure", _shares(F.transform("likely", lambda x, i: x + F.log(F.get("prior", i)) + F.log(F.get("trust", i)))))
              .withColumn("confidence", F.array_max("sure"))
              .withColumn("lang", F.get(F.array(*map(F.lit, model.languages)), F.array_position("sure", F.col("confidence")).cast("int") - 1)))
     known = (F.col("lang") != UNKNOWN) & (F.col("confidence") >= least) & F.exists("likely", lambda x: x != 0)
-    kept = [c for c in records.columns if c not in ("text", "declared", "host")]
-    return fused.select(*kept, F.when(known, F.col("lang")).alias("lang"), "confidence")
+    taken = {c.lower() for c in others}
+    free = lambda name: f"{name}_" if name in taken else name
+    return fused.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(others)),
+                        F.when(known, F.col("lang")).alias(free("lang")), F.col("confidence").alias(free("confidence")))

@@ -59,11 +59,13 @@ def text_cluster(text) -> F.Column:
 
 
 def pack(docs: DataFrame, capacity: int = 16384, id_col: str = "doc_id", text_col: str = "text",
-         source_col: str = "source", cluster=None, with_text: bool = False) -> DataFrame:
+         source_col: str = "source", cluster=None, with_text: bool = False, gap: int = 2) -> DataFrame:
     """Sequence and place of every piece of every document.
 
-    ``capacity`` is in code points.  ``cluster`` is a column expression for the
-    duplicate cluster (default: ``text_cluster``).  Returns (bin_id, place,
+    ``capacity`` is in code points, with ``gap`` of them between two pieces for a
+    separator.  ``cluster`` is a column expression for the duplicate cluster
+    (default: ``text_cluster``).  The tightest sequence is sought among those of
+    the piece's group of about ``GROUP_SIZE`` documents.  Returns (bin_id, place,
     doc_id, start, size[, text]): the piece of ``size`` code points from
     ``start`` is the place-th of its sequence.  Null and empty texts give no
     piece.  Repeated rows are packed as often as they come, in different
@@ -92,7 +94,7 @@ def pack(docs: DataFrame, capacity: int = 16384, id_col: str = "doc_id", text_co
         # The hash decides the group and this order decides ties, so a lost task's rerun packs alike.
         group = group.sort_values(["size", "doc_id", "cluster", "source"], ascending=False, kind="stable")
         missing = lambda c: [None if pd.isna(x) else x for x in group[c]]
-        bins = best_fit(group["size"].tolist(), missing("source"), missing("cluster"), capacity)
+        bins = best_fit((group["size"] + gap).tolist(), missing("source"), missing("cluster"), capacity + gap)
         out = group[kept].copy()
         out["bin_id"] = [f"{group['group'].iloc[0]}-{b}" for b in bins]
         out["place"] = out.groupby("bin_id").cumcount().astype(np.int32)
@@ -105,7 +107,8 @@ def pack(docs: DataFrame, capacity: int = 16384, id_col: str = "doc_id", text_co
 
 def sequences(packed: DataFrame, separator: str = "\n\n") -> DataFrame:
     """One row per training sequence: (bin_id, doc_ids, n_chars, text), pieces in
-    their places.  ``packed`` is the result of ``pack`` with its texts."""
+    their places; n_chars leaves out the separators.  ``packed`` is the result of
+    ``pack`` with its texts and a gap as long as ``separator``."""
     pieces = F.array_sort(F.collect_list(F.struct("place", "doc_id", "size", "text")))
     return (packed.groupBy("bin_id").agg(pieces.alias("p"))
             .select("bin_id", F.col("p.doc_id").alias("doc_ids"),

@@ -42,3 +42,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     empty = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, tables).count() == 0
+
+
+def test_rows_of_one_id_are_judged_apart(spark):
+    rng = random.Random(2)
+    text = lambda lang, n=60: " ".join(rng.choice(WORDS[lang].split()) for _ in range(n))
+    rows = [(i, text(lang), lang, "s") for i, lang in enumerate(["en", "de"] * 15)]
+    copied, lone = text("en"), text("de")
+    rows += [(50, "12345 !?", "en", "s"), (50, copied, "en", "s"), (None, "98 76", "en", "s"), (None, copied, "en", "s"), (None, lone, "de", "s")]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    told = corpus_pipeline.known_language(spark, docs, "")
+    assert told.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in told.collect()) == sorted((str(r[0]), r[1]) for r in rows if r[1][0] not in "19")
+    left = {(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()}
+    assert {(50, copied), (50, "12345 !?"), (None, lone)} <= left and (None, copied) not in left

@@ -44,3 +44,7 @@ def test_evidence_and_odd_rows(spark):
     want = {i: l for i, l in enumerate([*WORDS] * 30)} | {1000: "de", 1001: "en", 1002: None, 1003: None, 1004: None, 1005: None, None: "de"}
     assert dict(got) == want
     assert identify(records.limit(0), model).count() == 0
+    clashing = records.select("text", "declared", "host", F.col("id").alias("d"), *(F.lit(7).alias(c) for c in ("likely", "lang", "s", "_0")))
+    named = identify(clashing, model)
+    assert named.columns == ["d", "likely", "lang", "s", "_0", "lang_", "confidence"]
+    assert {r.d: r.lang_ for r in named.collect()} == want and {r.lang for r in named.collect()} == {7}

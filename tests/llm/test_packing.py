@@ -59,6 +59,9 @@ def test_every_character_is_packed_once(spark, monkeypatch):
     whole = sequences(pack(docs, 100, with_text=True), "|").collect()
     assert sum(r.n_chars for r in whole) == sum(len(t or "") for _, t, *_ in rows)
     assert pack(docs.limit(0)).count() == 0
+    short = spark.createDataFrame([(i, f"{i}" * 10, f"s{i}") for i in range(10)], "doc_id long, text string, source string")
+    joined = sequences(pack(short, 100, with_text=True)).collect()
+    assert max(len(r.text) for r in joined) <= 100 and sum(r.n_chars for r in joined) == 100
 
 
 def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
