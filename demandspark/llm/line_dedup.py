@@ -103,7 +103,21 @@ def _meetings(keys: DataFrame, sized: DataFrame) -> DataFrame:
     return durable(met.join(sized, "id").withColumn("counts", counts))
 
 
-def near_lines(lines: DataFrame, max_edits: int = 2, crowd: int = 100) -> DataFrame:
+def _meet_again(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that share a segment, brought together by one more segment of
+    what is left of them without it."""
+    pick = lambda k: F.array(*(span[k] for span in _spans(F.col("n"), max_edits)))[F.col("span")]
+    rests = (crowded.withColumns({"start": pick(2), "length": pick(3)})
+             .select("id", F.col("key").alias("outer"), F.col("looks").alias("outer_looks"),
+                     F.concat(F.expr("substring(line, 1, start)"), F.expr("substring(line, start + length + 1)")).alias("rest")))
+    keys = (rests.select("id", "outer", "outer_looks", F.inline(_segment_keys(F.col("rest"), F.length("rest"), max_edits)))
+            .where("key is not null")
+            .select("id", F.xxhash64("outer", "key").alias("key"), "span",
+                    (F.col("outer_looks") | (F.col("span") > max_edits)).alias("looks")))
+    return _meetings(keys, crowded.select("id", "line", "n").distinct())
+
+
+def near_lines(lines: DataFrame, max_edits: int = 2, crowd: int = 2000) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: (id, other, distance).
 
     ``lines`` has one row for each different line: id, line.  Where more than
@@ -112,18 +126,11 @@ def near_lines(lines: DataFrame, max_edits: int = 2, crowd: int = 100) -> DataFr
     edits as well, so they meet again at a segment of the rest.
     """
     sized = lines.select("id", "line", F.length("line").alias("n"))
-    looks = F.col("span") > max_edits
     keys = (sized.select("id", F.inline(_segment_keys(F.col("line"), F.col("n"), max_edits))).where("key is not null")
-            .withColumn("looks", looks))
+            .withColumn("looks", F.col("span") > max_edits))
     first = _meetings(keys, sized)
-    pick = lambda k: F.array(*(span[k] for span in _spans(F.col("n"), max_edits)))[F.col("span")]
-    rests = (first.where(F.col("crowd") > crowd).withColumns({"start": pick(2), "length": pick(3)})
-             .select("id", F.col("key").alias("outer"), F.col("looks").alias("outer_looks"),
-                     F.concat(F.expr("substring(line, 1, start)"), F.expr("substring(line, start + length + 1)")).alias("rest")))
-    inner = (rests.select("id", "outer", "outer_looks", F.inline(_segment_keys(F.col("rest"), F.length("rest"), max_edits)))
-             .where("key is not null")
-             .select("id", F.xxhash64("outer", "key").alias("key"), "span", (F.col("outer_looks") | looks).alias("looks")))
-    full = first.where(F.col("crowd") <= crowd).unionByName(_meetings(inner, sized))
+    crowded = first.where(F.col("crowd") > crowd)
+    full = first if crowded.isEmpty() else first.where(F.col("crowd") <= crowd).unionByName(_meet_again(crowded, max_edits))
     looking = full.select("key", "looks", *(F.col(c).alias(f"own_{c}") for c in ("id", "line", "n", "counts")))
     own, other = F.col("own_id"), F.col("id")
     apart = F.aggregate(F.zip_with("counts", "own_counts", lambda x, y: F.abs(x - y)), F.lit(0), lambda a, x: a + x)
