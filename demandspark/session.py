@@ -94,7 +94,8 @@ def code_fingerprint() -> str:
     return h.hexdigest()
 
 
-def _listing(spark: SparkSession, path: str) -> list[str]:
+def listing(spark: SparkSession, path: str) -> list[str]:
+    """Every file under ``path`` as path:size:modification time."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -116,6 +117,6 @@ def input_key(spark: SparkSession, *paths: str) -> str:
     h = hashlib.sha1(code_fingerprint().encode("utf-8"))
     h.update(spark.conf.get(RUN_NAMESPACE_CONF, "").encode("utf-8"))
     for path in paths:
-        for entry in _listing(spark, path):
+        for entry in listing(spark, path):
             h.update(entry.encode("utf-8"))
     return h.hexdigest()[:20]

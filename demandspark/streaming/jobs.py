@@ -1,16 +1,20 @@
 """Streaming jobs over a table folder: start, drain what is available, stop,
 and return the sink's current result.
 
-Checkpoint and sink live under the shared work folder, keyed by the source
-files and the code, so calling a job again resumes the same stream: finished
-batches are not re-read and the result counts every row exactly once.
+Checkpoint and sink live under the shared work folder.  Calling a job again
+goes on with the same stream, so only files that arrived since are read, and
+every row counts exactly once.  A stream starts afresh when a file it has read
+was changed or removed, when a table it joins has changed, or with new code.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandspark.session import input_key, stage_path
+from demandspark.session import input_key, listing, stage_path
 from demandspark.sources.tables import read_table, table_path
 from demandspark.streaming import orders
 
@@ -26,13 +30,31 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path + "*"
 
 
-def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    return stage_path(spark, "streams", name, input_key(spark, source))
+def stream_dir(spark: SparkSession, name: str, source: str, *joined: str) -> str:
+    """Folder of the stream over ``source`` to go on with.
+
+    Each folder lists the files its stream may have read.  The first one whose
+    files are all there unchanged is taken, or else a new one; ``joined`` are the
+    tables that must not have changed at all.
+    """
+    now = {f for f in listing(spark, source) if not f.rsplit("/", 1)[-1].startswith(("_", "."))}
+    base = stage_path(spark, "streams", name, input_key(spark, *joined), hashlib.sha1(source.encode("utf-8")).hexdigest()[:20])
+    jvm = spark.sparkContext._jvm
+    for number in itertools.count():
+        folder = f"{base}/{number}"
+        done = jvm.org.apache.hadoop.fs.Path(f"{folder}/files")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        seen = {r.file for r in spark.read.schema("file string").parquet(f"{folder}/files").collect()} if fs.exists(done) else set()
+        if seen <= now:
+            if now - seen:
+                # Written before the stream reads them: a stopped run may have read any of these.
+                spark.createDataFrame([(f,) for f in sorted(now - seen)], "file string").write.mode("append").parquet(f"{folder}/files")
+            return folder
 
 
 def streaming_hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly order counts per zone kept by a checkpointed stream over zone_sales."""
-    base = _stream_dir(spark, "hourly_orders", table_path(tables_dir, "zone_sales"))
+    base = stream_dir(spark, "hourly_orders", table_path(tables_dir, "zone_sales"))
     q = orders.start_hourly_orders(spark, stream_source(spark, table_path(tables_dir, "zone_sales")),
                                    f"{base}/sink", f"{base}/checkpoint")
     try:
@@ -44,7 +66,7 @@ def streaming_hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid units per market, local day and SKU from a stream of order items."""
-    base = _stream_dir(spark, "daily_units", table_path(tables_dir, "order_items"))
+    base = stream_dir(spark, "daily_units", table_path(tables_dir, "order_items"), table_path(tables_dir, "order_headers"))
     headers = read_table(spark, tables_dir, "order_headers")
     q = orders.start_daily_units(spark, stream_source(spark, table_path(tables_dir, "order_items")), headers,
                                  f"{base}/sink", f"{base}/checkpoint")

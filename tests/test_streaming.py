@@ -61,3 +61,29 @@ def test_daily_units_restart_counts_each_unit_once(spark, sf001):
     got = sorted(tuple(r) for r in orders.daily_units_result(spark, sink).collect())
     want = sorted(tuple(r) for r in orders.daily_unit_counts(items, headers).collect())
     assert got == want and len(got) > 0
+
+
+def test_jobs_go_on_when_files_arrive_and_follow_changed_headers(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    sales, items, headers = (read_table(spark, sf001, n) for n in ("zone_sales", "order_items", "order_headers"))
+    half = lambda df, key, part: df.where(F.abs(F.xxhash64(key)) % 2 == part).coalesce(1)
+    half(sales, "order_created_ts", 0).write.parquet(f"{folder}/zone_sales.parquet")
+    items.coalesce(1).write.parquet(f"{folder}/order_items.parquet")
+    half(headers, "order_id", 0).write.parquet(f"{folder}/order_headers.parquet")
+    count = lambda: jobs.streaming_hourly_orders(spark, folder).agg(F.sum("order_count")).first()[0]
+    units = lambda: sorted(map(tuple, jobs.streaming_daily_units(spark, folder).collect()))
+    whole = sales.where("wh_id is not null and geo_id is not null")
+    assert count() == half(whole, "order_created_ts", 0).count()
+    assert units() == sorted(map(tuple, orders.daily_unit_counts(items, half(headers, "order_id", 0)).collect()))
+
+    source = f"{folder}/zone_sales.parquet"
+    before = jobs.stream_dir(spark, "hourly_orders", source)
+    half(sales, "order_created_ts", 1).write.mode("append").parquet(source)
+    half(headers, "order_id", 1).write.mode("append").parquet(f"{folder}/order_headers.parquet")
+    assert count() == whole.count() and jobs.stream_dir(spark, "hourly_orders", source) == before
+    batches = spark.read.parquet(f"{before}/sink/batch=*").groupBy("_batch").count().collect()
+    assert len(batches) == 2
+    assert units() == sorted(map(tuple, orders.daily_unit_counts(items, headers).collect()))
+
+    half(sales, "order_created_ts", 0).write.mode("overwrite").parquet(source)
+    assert count() == half(whole, "order_created_ts", 0).count() and jobs.stream_dir(spark, "hourly_orders", source) != before
