@@ -73,6 +73,18 @@ TEMPLATES |= {
     "AGPL-3.0": _gnu("AGPL", "Affero General Public License", "3"),
 }
 
+# Notices that name no version are reported without one.
+for _short, _long in (("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General")):
+    TEMPLATES[f"LicenseRef-{_short}"] = [
+        f"{verb} under the {name}." for verb in ("Licensed", "Released")
+        for name in (_short, f"{_short} License", f"GNU {_short}", f"GNU {_long} Public License")]
+
+for _license, _name in (("MPL-2.0", "Mozilla Public License 2.0"), ("MPL-2.0", "Mozilla Public License, version 2.0"),
+                        ("EPL-2.0", "Eclipse Public License 2.0"), ("EPL-1.0", "Eclipse Public License 1.0"),
+                        ("BSL-1.0", "Boost Software License 1.0"), ("BSL-1.0", "Boost Software License, version 1.0"),
+                        ("ISC", "ISC License")):
+    TEMPLATES.setdefault(_license, []).extend(f"{verb} under the {_name}." for verb in ("Licensed", "Released"))
+
 #: Conditions of the Creative Commons licenses, with the ways they are spelt.
 _CONDITIONS = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"),
                "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works")}

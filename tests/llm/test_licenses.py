@@ -43,6 +43,11 @@ def test_the_license_with_all_conditions_wins(spark):
         (library, "LGPL-2.1"), (library.replace("library", "program").replace("Lesser ", "").replace("2.1", "2"), "GPL-2.0"),
         (library.replace("library", "program").replace("Lesser", "Affero").replace("2.1", "3"), "AGPL-3.0"),
         (TEMPLATES["BSD-2-Clause"][0], "BSD-2-Clause"), (TEMPLATES["BSD-3-Clause"][-1], "BSD-3-Clause"),
+        ("Licensed under the GPL License.", "LicenseRef-GPL"), ("Licensed under the GPL.", "LicenseRef-GPL"),
+        ("Licensed under the GPL v2.", "GPL-2.0"), ("Released under the GNU General Public License.", "LicenseRef-GPL"),
+        ("Licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Licensed under the Mozilla Public License 2.0.", "MPL-2.0"), ("Released under the Eclipse Public License 2.0", "EPL-2.0"),
+        ("Licensed under the Boost Software License, Version 1.0.", "BSL-1.0"), ("Licensed under the ISC License.", "ISC"),
         # Whatever stands around it, the shortest notice is found.
         *((f"word{i} Acme{i}. All rights reserved. Page{i} of {i}", "LicenseRef-All-Rights-Reserved") for i in range(20)),
     ]
