@@ -156,3 +156,10 @@ def test_daily_features_hold_what_each_feature_job_gives(spark, sf001):
         key = tuple(r[k] for k in keys)
         assert all(r[c] == [wide[key][w] for w in wide[key].__fields__ if w.startswith(f"{c}_lag_")] and len(r[c]) == 10 for c in lists)
         assert r.sales_lag_364 == lags[key].sales_lag_364
+
+
+def test_a_series_is_sorted_once_for_all_its_statistics(spark):
+    panel = spark.createDataFrame([(dt.date(2024, 1, d), 1, 1, float(d % 5)) for d in range(1, 29)], "date date, store int, item int, sales double")
+    for table in (features.rolling_features(panel), features.ewm_features(panel), features.daily_features(panel)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [") == 1
