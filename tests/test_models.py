@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -155,3 +156,24 @@ def test_stopped_selection_scores_only_what_is_left(spark, tmp_path, monkeypatch
     assert [r.n_features for r in table][:3] == [10, 20, 40]
     assert all(r.features == table[-1].features[:r.n_features] for r in table)
     assert [r.cv_mse for r in table if r.selected] == [min(r.cv_mse for r in table)]
+
+
+def test_contributions_follow_each_ordering_without_copies_of_the_rows(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, x), float(3 * x[0] + x[1] * x[2])) for i, x in enumerate(rng.normal(size=(300, 3)))]
+    data = spark.createDataFrame(rows, "id int, a double, b double, c double, sales double").cache()
+    cols = ["a", "b", "c"]
+    model = models.fit(data, cols, SMALL)
+    base, own = data.where("id < 3"), data.where("id >= 290")
+    got = explain.shapley_contributions(model, own, base, cols, ["id"], 1, 7)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Generate ") == 1
+    found = {(r.id, r.feature): r.contribution for r in got.collect()}
+    order = F.array_sort(F.array(*[F.struct(F.xxhash64(F.lit(7), F.lit(0), "id", F.lit(i)), F.lit(c)) for i, c in enumerate(cols)]))
+    for r in own.withColumn("order", order).collect():
+        mixed = [{c: b[c] for c in cols} for b in base.collect()]
+        steps = [list(mixed)]
+        for _, feature in r.order:
+            steps.append([m | {feature: r[feature]} for m in steps[-1]])
+        means = [np.mean([model.predict(Vectors.dense([m[c] for c in cols])) for m in step]) for step in steps]
+        for (_, feature), change in zip(r.order, np.diff(means)):
+            assert found[r.id, feature] == pytest.approx(change, abs=1e-9)
