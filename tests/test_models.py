@@ -177,3 +177,38 @@ def test_contributions_follow_each_ordering_without_copies_of_the_rows(spark):
         means = [np.mean([model.predict(Vectors.dense([m[c] for c in cols])) for m in step]) for step in steps]
         for (_, feature), change in zip(r.order, np.diff(means)):
             assert found[r.id, feature] == pytest.approx(change, abs=1e-9)
+
+
+def test_all_fits_read_vectors_that_were_written_once(spark, tmp_path, monkeypatch):
+    panel = _panel(spark, days=1100, series=1).select(F.date_add("date", 270).cast("string").alias("date"), "store", "item", "sales")
+    panel.write.parquet(str(tmp_path / "daily_sales.parquet"))
+    real, built, asked = models.assemble, [], []
+
+    def scored(rows, folds, settings=None, log_target=True):
+        first = rows.orderBy("date").first()
+        asked.append((len(first["features"]), len(folds), first["sales"] if log_target else math.log1p(first["sales"])))
+        return [{"fold": 0, "n_train": 1, "n_valid": 1, "score": 2.0}]
+
+    monkeypatch.setattr(models, "assemble", lambda *args: built.append(1) or real(*args))
+    monkeypatch.setattr(models, "cross_validate", scored)
+    table = plans.feature_ablation(spark, str(tmp_path)).collect()
+    assert len(built) == 1
+    assert [r.n_features for r in table] == [n for n, _, _ in asked] == [10, 20, 23, 26, 32, 82]
+    assert {folds for _, folds, _ in asked} == {5}
+    assert [label for _, _, label in asked] == pytest.approx([asked[0][2]] * 6)
+    assert plans.cross_validate(spark, str(tmp_path)).count() == 2
+    assert len(built) == 2
+
+
+def test_fold_scores_equal_a_fit_on_the_columns(spark):
+    rng = np.random.default_rng(6)
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i // 10), float(a), float(b), float(abs(a + b)), 0.0) for i, (a, b) in enumerate(rng.normal(size=(600, 2)))]
+    frame = spark.createDataFrame(rows, f"date date, a double, b double, sales double, {models.RAW} double").cache()
+    settings = models.TreeSettings(n_trees=2, num_leaves=4, row_fraction=1.0, col_fraction=1.0, min_leaf_rows=20)
+    fold = models.Fold(0, dt.date(2024, 1, 1), dt.date(2024, 2, 9), dt.date(2024, 2, 12), dt.date(2024, 2, 29))
+    got, = models.cross_validate(models.vectors(frame, ["a", "b"]), [fold], settings)
+    model = models.fit(frame.where("date <= '2024-02-09'"), ["a", "b"], settings)
+    valid = frame.where("date >= '2024-02-12'")
+    want = math.sqrt(models.squared_error_original(models.predict(model, valid, ["a", "b"])))
+    assert (got["n_train"], got["n_valid"]) == (400, 180)
+    assert got["score"] == pytest.approx(want, rel=1e-9)
