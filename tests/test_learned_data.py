@@ -163,3 +163,13 @@ def test_a_series_is_sorted_once_for_all_its_statistics(spark):
     for table in (features.rolling_features(panel), features.ewm_features(panel), features.daily_features(panel)):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Sort [") == 1
+
+
+def test_no_task_gets_more_rows_of_a_larger_panel(spark):
+    series, days = 2000, 1000
+    raw = spark.range(series * days).select(
+        F.date_add(F.lit(dt.date(2022, 1, 1)), (F.col("id") % days).cast("int")).cast("string").alias("date"),
+        (F.col("id") / days).cast("int").alias("store"), (F.col("id") / days % 50).cast("int").alias("item"),
+        (F.col("id") % 7).cast("double").alias("sales"))
+    sizes = [r["count"] for r in features.load_daily_sales(raw).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == series * days and max(sizes) < 2 * 100_000
