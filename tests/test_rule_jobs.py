@@ -1,5 +1,6 @@
 """Jobs of the rule-based forecast: reference SQL, run logs, restarts, and what planners do with the forecast."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -38,6 +39,13 @@ def test_demand_transfer_conserves_total(spark, sf001):
     assert abs(before - after) < 1e-6
 
 
+def test_units_of_the_last_days_are_those_of_the_whole_span(spark, sf001):
+    orders, first = jobs.rf.OrderInputs.read(spark, sf001), jobs.AS_OF - dt.timedelta(days=2)
+    last = jobs.rf.unit_sales(orders, first_day=first).collect()
+    whole = jobs.rf.unit_sales(orders).where(F.col("date_") >= F.lit(first)).collect()
+    assert last and sorted(map(str, last)) == sorted(map(str, whole))
+
+
 def test_runs_stay_in_the_log_and_the_newest_counts(spark, sf001):
     first, second = (jobs.forecast_steps(spark, sf001).select("updated_at").distinct().first()[0] for _ in range(2))
     log = jobs.sinks.read_log(spark, jobs.log_path(spark, sf001, "forecast_steps"))
