@@ -4,6 +4,7 @@ linear signal."""
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -212,3 +213,15 @@ def test_fold_scores_equal_a_fit_on_the_columns(spark):
     want = math.sqrt(models.squared_error_original(models.predict(model, valid, ["a", "b"])))
     assert (got["n_train"], got["n_valid"]) == (400, 180)
     assert got["score"] == pytest.approx(want, rel=1e-9)
+
+
+def test_vectors_of_many_columns_run_as_compiled_code(spark, tmp_path, capsys):
+    cols = [f"c{i}" for i in range(82)]
+    spark.range(3).select("id", *[F.when(F.col("id") > 0, F.when(F.col("id") > 1, F.col("id") + i).otherwise(math.nan)).alias(c)
+                                  for i, c in enumerate(cols)]).write.parquet(str(tmp_path / "wide"))
+    rows = models.assemble(spark.read.parquet(str(tmp_path / "wide")), cols).select("id", "features")
+    assert {r.id: list(r.features) for r in rows.collect()} == {0: [models.MISSING] * 82, 1: [models.MISSING] * 82, 2: [2.0 + i for i in range(82)]}
+    capsys.readouterr()
+    rows.explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) < 8000  # the JVM never compiles longer methods
