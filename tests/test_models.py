@@ -183,10 +183,11 @@ def test_contributions_follow_each_ordering_without_copies_of_the_rows(spark):
 def test_all_fits_read_vectors_that_were_written_once(spark, tmp_path, monkeypatch):
     panel = _panel(spark, days=1100, series=1).select(F.date_add("date", 270).cast("string").alias("date"), "store", "item", "sales")
     panel.write.parquet(str(tmp_path / "daily_sales.parquet"))
-    real, built, asked = models.assemble, [], []
+    real, built, asked, used = models.assemble, [], [], []
 
     def scored(rows, folds, settings=None, log_target=True):
         first = rows.orderBy("date").first()
+        used.append((settings, rows.is_cached))
         asked.append((len(first["features"]), len(folds), first["sales"] if log_target else math.log1p(first["sales"])))
         return [{"fold": 0, "n_train": 1, "n_valid": 1, "score": 2.0}]
 
@@ -199,6 +200,8 @@ def test_all_fits_read_vectors_that_were_written_once(spark, tmp_path, monkeypat
     assert [label for _, _, label in asked] == pytest.approx([asked[0][2]] * 6)
     assert plans.cross_validate(spark, str(tmp_path)).count() == 2
     assert len(built) == 2
+    assert len({settings for settings, _ in used}) == 1  # all sets are scored with the model of cross_validate
+    assert [cached for _, cached in used[:6]] == [True] * 6
 
 
 def test_fold_scores_equal_a_fit_on_the_columns(spark):
