@@ -1,10 +1,10 @@
 """Lines that repeat across documents, exactly or within a few edits.
 
-Two lines within ``max_edits`` edits share at least one of ``max_edits`` + 1
-segments, at most a few places apart.  Each different line is therefore indexed
-by its segments and looks up those of its own substrings that could equal a
-segment of a line as long or a little shorter.  Lines that meet are verified by
-a banded bit-parallel edit distance.  Only built-in functions run.
+Lines of neighbouring lengths are cut in the same places into ``max_edits`` + 1
+segments.  Two lines within ``max_edits`` edits share one of them: the first,
+the last counted from the end, or one between, at most a few places apart.
+Lines that meet at a segment are verified by their edit distance.  Only built-in
+functions run.
 
 A line is known by the 64-bit hash of its text.
 """
@@ -17,130 +17,92 @@ from pyspark.sql.window import Window
 
 from demandspark.llm.components import durable
 
-#: Characters counted to turn away pairs before the edit distance: an edit
-#: changes at most two of the counts, by one.
-COUNTED = " etaoinshrdlucmfpg.,;0123456789"
+#: So many neighbouring lengths are cut alike.
+LENGTHS = 16
 #: Three words; where scripts put no space between words, two characters count as one.
 THREE_WORDS = (r"(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,2}+"
                r"|[\p{L}\p{M}\p{N}'’]++)[^\p{L}\p{M}\p{N}'’]*+){3}")
 
 
-def _spans(n: Column, max_edits: int) -> list[tuple[int, Column, Column, Column]]:
-    """(segment, size, start, length) of the pieces by which a string of ``n``
-    characters is found: its own ``max_edits`` + 1 segments, then the substrings
-    that could be a segment of another string of ``size`` characters."""
-    parts = max_edits + 1
-    cut = lambda i, size: (size * i / parts).cast("int")
-    spans = [(i, n, cut(i, n), cut(i + 1, n) - cut(i, n)) for i in range(parts)]
-    for shorter in range(max_edits + 1):
-        size = n - shorter
-        for i in range(parts):
-            # For the first segment that two lines share, i edits at most lie before it and
-            # max_edits - i at most behind it; other shifts need not be looked up.
-            rest = max_edits - i
-            for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
-                if shorter or shift:  # else it is the line's own segment
-                    spans.append((i, size, cut(i, size) + shift, cut(i + 1, size) - cut(i, size)))
-    return spans
+def _pieces(n: Column, max_edits: int) -> list[tuple[Column, int, Column, Column, Column]]:
+    """(base, segment, start, length, valid) of the pieces by which a string of
+    ``n`` characters is found.
+
+    ``base`` is the least length that is cut alike.  Strings a little longer than
+    the others of a base are cut in its places as well as in their own.
+    """
+    shifts = max(0, max_edits - 1)  # if the first and last segment have an edit each, so many at most lie before another
+    pieces = []
+    for below in range(2 + shifts // LENGTHS):
+        base = ((n / LENGTHS).cast("int") - below) * LENGTHS
+        length = F.greatest(F.lit(0), ((base - shifts * shifts) / (max_edits + 1)).cast("int"))
+        starts = [(0, F.lit(0)), (max_edits, n - length)]
+        starts += [(i, length * i + shifts * (i - 1) + shift) for i in range(1, max_edits) for shift in range(max_edits)]
+        pieces += [(base, i, start, length, n < base + LENGTHS + max_edits) for i, start in starts]
+    return pieces
 
 
 def _segment_keys(line: Column, n: Column, max_edits: int) -> Column:
-    """Array of (key, span): the hash of each piece and its number in ``_spans``."""
-    keys = []
-    for number, (i, size, start, length) in enumerate(_spans(n, max_edits)):
-        key = F.struct(F.xxhash64(F.substring(line, start + 1, length), size, F.lit(i)).alias("key"), F.lit(number).alias("span"))
-        keys.append(key if number <= max_edits else F.when((start >= 0) & (start + length <= n), key))
-    return F.array(*keys)
+    """Array of (key, span): the hash of each piece and its number in ``_pieces``."""
+    return F.array(*(
+        F.when(valid, F.struct(F.xxhash64(F.substring(line, start + 1, length), base, F.lit(i)).alias("key"), F.lit(number).alias("span")))
+        for number, (base, i, start, length, valid) in enumerate(_pieces(n, max_edits))))
 
 
 def edit_distance_within(a: Column, b: Column, max_edits: int) -> Column:
-    """Edit distance of two strings if it is ``max_edits`` or less, else null.
-
-    For each number of edits a bit mask holds the diagonals, ``max_edits`` to
-    either side of the main one, that so many edits reach.  All of them move on
-    together with each character of ``b``.
-    """
-    width = 2 * max_edits + 1
-    names = [f"e{e}" for e in range(max_edits + 1)]
-    reached_first = [sum(1 << (max_edits + s) for s in range(e + 1)) for e in range(max_edits + 1)]
-
-    def distance(pair: Column) -> Column:
-        left, right = pair["left"], pair["right"]
-
-        def step(state: Column, j: Column) -> Column:
-            same = F.lit(0)
-            for k in range(width):
-                at = j + (k - max_edits)
-                equal = (at >= 0) & (F.get(left, F.greatest(at, F.lit(0))) == F.get(right, j))
-                same = same.bitwiseOR(F.when(equal, F.lit(1 << k)).otherwise(F.lit(0)))
-            new: list[Column] = []
-            for e, name in enumerate(names):
-                reached = state[name].bitwiseAND(same)
-                if e:
-                    before = state[names[e - 1]]  # one edit more: replace, leave out of b, leave out of a
-                    reached = (reached.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
-                               .bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit((1 << width) - 1)))
-                new.append(reached)
-            return F.struct(*(c.alias(n) for c, n in zip(new, names)))
-
-        end = F.call_function("shiftleft", F.lit(1), F.size(left) - F.size(right) + max_edits)
-        start = F.struct(*(F.lit(r).alias(n) for r, n in zip(reached_first, names)))
-        steps = F.transform(right, lambda _, j: j)
-        fewest = lambda state: F.coalesce(*(F.when(state[n].bitwiseAND(end) != 0, F.lit(e)) for e, n in enumerate(names)))
-        return F.when(F.abs(F.size(left) - F.size(right)) <= max_edits, F.aggregate(steps, start, step, fewest))
-
-    chars = lambda s: F.array_remove(F.split(s, ""), "")
-    # The one-element array splits each string once, not once for each step.
-    return F.transform(F.array(F.struct(chars(a).alias("left"), chars(b).alias("right"))), distance)[0]
+    """Edit distance of two strings if it is ``max_edits`` or less, else null."""
+    distance = F.levenshtein(a, b, max_edits)
+    return F.when(distance >= 0, distance)
 
 
 def _meetings(keys: DataFrame, sized: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (id, key, span, looks) whose key several have, with
-    their lines and the number of those rows."""
+    """The rows of ``keys`` (id, key, span) whose key several have, with their
+    lines and the number of those rows."""
     # Almost every key has one line only; the others go on, with their texts.
-    met = (keys.withColumn("crowd", F.count("*").over(Window.partitionBy("key"))).where("crowd > 1").distinct())
-    counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED))
-    return durable(met.join(sized, "id").withColumn("counts", counts))
+    met = keys.withColumn("crowd", F.count("*").over(Window.partitionBy("key"))).where("crowd > 1")
+    return met.join(sized, "id")
 
 
 def _meet_again(crowded: DataFrame, max_edits: int) -> DataFrame:
     """The lines that share a segment, brought together by one more segment of
     what is left of them without it."""
-    pick = lambda k: F.array(*(span[k] for span in _spans(F.col("n"), max_edits)))[F.col("span")]
-    rests = (crowded.withColumns({"start": pick(2), "length": pick(3)})
-             .select("id", F.col("key").alias("outer"), F.col("looks").alias("outer_looks"),
-                     F.concat(F.expr("substring(line, 1, start)"), F.expr("substring(line, start + length + 1)")).alias("rest")))
-    keys = (rests.select("id", "outer", "outer_looks", F.inline(_segment_keys(F.col("rest"), F.length("rest"), max_edits)))
-            .where("key is not null")
-            .select("id", F.xxhash64("outer", "key").alias("key"), "span",
-                    (F.col("outer_looks") | (F.col("span") > max_edits)).alias("looks")))
-    return _meetings(keys, crowded.select("id", "line", "n").distinct())
+    rests = crowded.select("id", F.col("key").alias("outer"), F.concat(
+        F.expr("substring(line, 1, start)"), F.expr("substring(line, start + length + 1)")).alias("rest"))
+    keys = (rests.select("id", "outer", F.inline(_segment_keys(F.col("rest"), F.length("rest"), max_edits)))
+            .where("key is not null").select("id", F.xxhash64("outer", "key").alias("key"), "span").distinct())
+    return durable(_meetings(keys, crowded.select("id", "line", "n").distinct()))
 
 
 def near_lines(lines: DataFrame, max_edits: int = 2, crowd: int = 2000) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: (id, other, distance).
 
-    ``lines`` has one row for each different line: id, line.  Where more than
-    ``crowd`` lines meet at a segment, such as a common opening, they are not
-    all compared: what is left of them without it must be within ``max_edits``
-    edits as well, so they meet again at a segment of the rest.
+    ``lines`` has the texts: id, line; rows with the same id have the same line.
+    Where more than ``crowd`` lines meet at a segment, such as a common opening,
+    they are not all compared: what is left of them without it must be within
+    ``max_edits`` edits as well, so they meet again at a segment of the rest.
     """
-    sized = lines.select("id", "line", F.length("line").alias("n"))
-    keys = (sized.select("id", F.inline(_segment_keys(F.col("line"), F.col("n"), max_edits))).where("key is not null")
-            .withColumn("looks", F.col("span") > max_edits))
-    first = _meetings(keys, sized)
+    # One row for each id, dealt out by it, so that the texts need not move again to join those that meet.
+    sized = lines.select("id", "line").dropDuplicates(["id"]).withColumn("n", F.length("line"))
+    keys = sized.select("id", F.inline(_segment_keys(F.col("line"), F.col("n"), max_edits))).where("key is not null")
+    names = ("base", "segment", "start", "length")
+    piece = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(names, p))) for p in _pieces(F.col("n"), max_edits)))[F.col("span")]
+    first = durable(_meetings(keys, sized).withColumn("piece", piece).select("id", "key", "crowd", "line", "n", "piece.*"))
     crowded = first.where(F.col("crowd") > crowd)
-    full = first if crowded.isEmpty() else first.where(F.col("crowd") <= crowd).unionByName(_meet_again(crowded, max_edits))
-    looking = full.select("key", "looks", *(F.col(c).alias(f"own_{c}") for c in ("id", "line", "n", "counts")))
-    own, other = F.col("own_id"), F.col("id")
-    apart = F.aggregate(F.zip_with("counts", "own_counts", lambda x, y: F.abs(x - y)), F.lit(0), lambda a, x: a + x)
-    # The longer line looks up the shorter; of two as long, the one with the larger id.
-    return (looking.join(full.where("not looks").drop("looks"), "key")
-            .where(F.when(F.col("own_n") == F.col("n"), own > other).otherwise(F.col("looks")))
-            .where(apart <= 2 * max_edits)
-            .groupBy(own.alias("id"), other.alias("other"))
-            .agg(F.min(edit_distance_within(F.col("line"), F.col("own_line"), max_edits)).alias("distance"))
-            .where("distance is not null"))
+    full = first.select("key", "base", "segment", "length", "id", "line", "n")
+    if not crowded.isEmpty():
+        # They count wherever they meet: no line is as long as this base.
+        again = _meet_again(crowded, max_edits).select("key", F.lit(1 << 30).alias("base"), F.lit(0).alias("segment"), F.lit(0).alias("length"), "id", "line", "n")
+        full = first.where(F.col("crowd") <= crowd).select(*full.columns).unionByName(again)
+    # Both sides have the same columns, so they are dealt out once.
+    a, b = (lambda name, side=side: F.col(f"{side}.{name}") for side in "ab")
+    met = [a(name) == b(name) for name in ("key", "base", "segment", "length")]
+    # A pair counts for the base of its shorter line; with the same beginning it met there already.
+    start = lambda side: F.substring(side("line"), F.lit(1), a("length"))
+    new = (a("base") + LENGTHS > F.least(a("n"), b("n"))) & ((a("segment") == 0) | (start(a) != start(b)))
+    distance = edit_distance_within(a("line"), b("line"), max_edits)
+    return (full.alias("a").join(full.alias("b"), met)
+            .where((a("id") > b("id")) & (F.abs(a("n") - b("n")) <= max_edits) & new & distance.isNotNull())
+            .select(a("id").alias("id"), b("id").alias("other"), distance.alias("distance")).distinct())
 
 
 def _counts(line: Column, min_chars: int) -> Column:
@@ -179,19 +141,23 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32,
     may change what they say; those that have fewer than three words as well
     never count.
     """
+    # Hashed before the lines are parted: beside them, the text would be hashed for each of its lines.
     lines = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"),
-                     F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
+             .select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.split(text_col, "\n").alias("lines"))
+             .select("doc", "body", F.posexplode("lines").alias("pos", "line"))
              .where(_counts(F.col("line"), min_chars)).withColumn("id", F.xxhash64("line")))
-    places = lines.select("doc", "body", "pos", "id")
-    near = durable(near_lines(lines.where(F.length("line") >= min_chars).select("id", "line").distinct(), max_edits))
+    places = durable(lines.select("doc", "body", "pos", "id"))
+    near = durable(near_lines(lines.where(F.length("line") >= min_chars), max_edits))
     ends = near.select("id").unionByName(near.select(F.col("other").alias("id"))).distinct()
-    order = durable(places.join(ends, "id").groupBy("id").agg(F.min(F.struct("doc", "pos", "id")).alias("place")))
+    # Of all lines, only those that several documents have or that are near others go on.
+    marked = durable(places.groupBy("id").agg(F.min(F.struct("doc", "pos", "id")).alias("place"), F.max("doc").alias("last"))
+                     .join(ends.withColumn("end", F.lit(True)), "id", "left").where("place.doc != last or end"))
+    order = marked.where("end").select("id", "place")
     placed = (near.join(order, "id").withColumnRenamed("place", "own_place")
               .join(order.withColumnRenamed("id", "other"), "other"))
     dropped = lines_to_drop(placed.select(F.least("place", "own_place")["id"].alias("early"),
                                           F.greatest("place", "own_place")["id"].alias("late")))
-    marked = (places.groupBy("id").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    marked = (marked.select("id", F.col("place.doc").alias("first"), "last")
               .join(dropped.withColumn("near", F.lit(True)), "id", "left").where("first != last or near"))
     exact = F.col("doc") != F.col("first")
     return (places.join(marked, "id").where(exact | F.col("near"))

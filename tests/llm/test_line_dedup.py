@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from demandspark.llm.line_dedup import dedup_lines, edit_distance_within, near_lines
+from demandspark.llm.line_dedup import _segment_keys, dedup_lines, edit_distance_within, near_lines
 
 
 def levenshtein(a, b):
@@ -54,6 +54,13 @@ def test_join_finds_every_pair(spark):
         assert crowded == want
 
 
+def test_few_keys_for_each_line(spark):
+    # The keys of all lines are shuffled, so their number decides what the join costs.
+    lines = spark.range(32, 112).selectExpr("repeat('x', cast(id as int)) AS line")
+    keys = lines.select(F.inline(_segment_keys(F.col("line"), F.length("line"), 2))).where("key is not null")
+    assert keys.count() <= 5 * lines.count()
+
+
 def test_documents_lose_repeats_only(spark):
     line = "The quick brown fox jumps over the lazy dog again and again."
     near = line.replace("quick", "quack")
