@@ -159,6 +159,17 @@ def test_stopped_selection_scores_only_what_is_left(spark, tmp_path, monkeypatch
     assert [r.cv_mse for r in table if r.selected] == [min(r.cv_mse for r in table)]
 
 
+def test_fits_side_by_side_get_few_tasks(spark, tmp_path, monkeypatch):
+    panel = _panel(spark, days=1100, series=1).select(F.date_add("date", 270).cast("string").alias("date"), "store", "item", "sales")
+    panel.write.parquet(str(tmp_path / "daily_sales.parquet"))
+    vectors, tasks = plans._vectors, []
+    monkeypatch.setattr(plans, "_vectors", lambda *args: vectors(*args).repartition(12))
+    monkeypatch.setattr(plans, "feature_ranking", lambda *args: models.model_columns(plans.feature_table(spark, str(tmp_path))))
+    monkeypatch.setattr(models, "log_scale_errors", lambda rows, *_: tasks.append(rows.rdd.getNumPartitions()) or [1.0])
+    assert plans.feature_selection(spark, str(tmp_path)).count() == len(tasks) == 4
+    assert max(tasks) < spark.sparkContext.defaultParallelism
+
+
 def test_contributions_follow_each_ordering_without_copies_of_the_rows(spark):
     rng = np.random.default_rng(5)
     rows = [(i, *map(float, x), float(3 * x[0] + x[1] * x[2])) for i, x in enumerate(rng.normal(size=(300, 3)))]
